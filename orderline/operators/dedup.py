@@ -32,7 +32,10 @@ def latest_per_key(
     the smallest other columns in schema order, NULLs last, so exact repeats
     collapse to one row and the result ignores input order.
     """
-    recency = F.col(recency) if isinstance(recency, str) else recency
-    order = [newest_first(recency, nulls_newest)] + tie_break(df, keys)
+    skip = list(keys)
+    if isinstance(recency, str):
+        skip.append(recency)  # already ordered on; ties on it are exact ties
+        recency = F.col(recency)
+    order = [newest_first(recency, nulls_newest)] + tie_break(df, skip)
     window = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(_RANK, F.row_number().over(window)).filter(F.col(_RANK) == 1).drop(_RANK)

@@ -12,7 +12,9 @@ hours.
 The sequence check is a small automaton over the four steps pick, pack, qc,
 ship.  Each hour is summarised by its transition table (the state reached
 from each start state), and tables compose in order, so the check never
-needs the trail text.
+needs the trail text.  How far one event advances from each state is
+computed per row before the shuffle, in generated code; the folds only add
+and look up small integers.
 """
 
 from __future__ import annotations
@@ -23,56 +25,11 @@ from pyspark.sql import functions as F
 # The steps whose order the sequence check demands.
 STEPS = ("pick", "pack", "qc", "ship")
 _DONE = len(STEPS)
+_IDENTITY = list(range(_DONE + 1))
 
 
-def _ordered_events(events: DataFrame) -> DataFrame:
-    return events.select(
-        "order_id",
-        F.date_trunc("hour", F.col("event_time")).alias("_hour"),
-        F.struct(
-            F.col("event_time").isNull().alias("t_null"),
-            F.col("event_time").alias("t"),
-            F.col("event_id").isNull().alias("id_null"),
-            F.col("event_id").alias("id"),
-            F.col("event_type").alias("type"),
-        ).alias("_e"),
-    )
-
-
-def _per_hour(events: DataFrame, summary) -> DataFrame:
-    """Level one: one row per (order, hour) with ``summary(sorted events)``."""
-    hourly = _ordered_events(events).groupBy("order_id", "_hour").agg(
-        F.array_sort(F.collect_list("_e")).alias("_events")
-    )
-    return hourly.select(
-        "order_id",
-        F.struct(F.col("_hour").isNull().alias("h_null"), F.col("_hour").alias("h"), summary(F.col("_events")).alias("v")).alias("_chunk"),
-    )
-
-
-def _per_order(hourly: DataFrame, combine) -> DataFrame:
-    """Level two: one row per order with ``combine(sorted hour summaries)``."""
-    chunks = hourly.groupBy("order_id").agg(F.array_sort(F.collect_list("_chunk")).alias("_chunks"))
-    return chunks.select("order_id", combine(F.col("_chunks")).alias("_value"))
-
-
-def event_sequences(events: DataFrame, separator: str = " -> ") -> DataFrame:
-    """``order_id, event_sequence``: each order's event types joined in trail order.
-
-    NULL order ids form one row; orders without events are absent.
-    """
-
-    def hour_text(evs: Column) -> Column:
-        return F.array_join(F.transform(evs, lambda e: e["type"]), separator)
-
-    def order_text(chunks: Column) -> Column:
-        return F.array_join(F.transform(chunks, lambda c: c["v"]), separator)
-
-    return _per_order(_per_hour(events, hour_text), order_text).withColumnRenamed("_value", "event_sequence")
-
-
-def _advance(event_type: Column, state: Column, exact: bool) -> Column:
-    """Steps gained by one trail element from ``state``.
+def _advance(event_type: Column, start: int, exact: bool) -> Column:
+    """Steps one trail element gains from state ``start``.
 
     With ``exact`` an element must equal the next step.  Otherwise it follows
     the text rule "the joined trail is LIKE '%pick%pack%qc%ship%'": the
@@ -80,46 +37,82 @@ def _advance(event_type: Column, state: Column, exact: bool) -> Column:
     match, so 'qc_failed' counts as 'qc'.  Separators hold no letters, so a
     step can never match across two elements.
     """
+    if start >= _DONE:
+        return F.lit(0)
     if exact:
-        hit = F.lit(0)
-        for i, step in enumerate(STEPS):
-            hit = F.when((state == i) & (event_type == step), 1).otherwise(hit)
-        return hit
-    gained = F.lit(0)
-    for start in range(_DONE):
-        # chained search of steps start, start+1, ... inside this element
-        pos = F.lit(1)
-        count = F.lit(0)
-        found = F.lit(True)
-        for step in STEPS[start:]:
-            where = F.call_function("locate", F.lit(step), event_type, pos)
-            found = found & F.coalesce(where > 0, F.lit(False))
-            count = count + F.when(found, 1).otherwise(0)
-            pos = where + len(step)
-        gained = F.when(state == start, count).otherwise(gained)
-    return gained
-
-
-def sequence_flags(events: DataFrame, exact_steps: bool = False) -> DataFrame:
-    """``order_id, steps_reached``: how far each order's trail gets through the steps.
-
-    A trail passes when ``steps_reached`` is 4.
+        return F.when(event_type == STEPS[start], 1).otherwise(0)
+    pos = F.lit(1)
+    count = F.lit(0)
+    found = F.lit(True)
+    for step in STEPS[start:]:
+        where = F.call_function("locate", F.lit(step), event_type, pos)
+        found = found & F.coalesce(where > 0, F.lit(False))
+        count = count + F.when(found, 1).otherwise(0)
+        pos = where + len(step)
+    return count
+
+
+def _events(events: DataFrame, text: bool, check: bool, exact: bool) -> DataFrame:
+    fields = [
+        F.col("event_time").isNull().alias("t_null"),
+        F.col("event_time").alias("t"),
+        F.col("event_id").isNull().alias("id_null"),
+        F.col("event_id").alias("id"),
+    ]
+    if text:
+        fields.append(F.col("event_type").alias("type"))
+    if check:
+        fields.append(F.array(*[_advance(F.col("event_type"), s, exact) for s in _IDENTITY]).alias("adv"))
+    return events.select("order_id", F.date_trunc("hour", F.col("event_time")).alias("_hour"), F.struct(*fields).alias("_e"))
+
+
+def trail_summaries(
+    events: DataFrame,
+    text: bool = True,
+    check: bool = True,
+    exact_steps: bool = False,
+    separator: str = " -> ",
+) -> DataFrame:
+    """One row per order id (NULL ids form one row; orders without events are absent).
+
+    ``event_sequence``: the event types joined by ``separator`` in trail
+    order.  ``steps_reached``: how far the trail gets through pick, pack,
+    qc, ship (4 means it passes the sequence check).
     """
-    identity = F.array(*[F.lit(s) for s in range(_DONE + 1)])
-
-    def hour_table(evs: Column) -> Column:
-        return F.aggregate(
-            evs,
-            identity,
-            lambda acc, e: F.transform(acc, lambda s: s + _advance(e["type"], s, exact_steps)),
-        )
-
-    def order_state(chunks: Column) -> Column:
+    per_hour = _events(events, text, check, exact_steps).groupBy("order_id", "_hour").agg(
+        F.array_sort(F.collect_list("_e")).alias("_evs")
+    )
+    chunk = [F.col("_hour").isNull().alias("h_null"), F.col("_hour").alias("h")]
+    if text:
+        chunk.append(F.array_join(F.transform("_evs", lambda e: e["type"]), separator).alias("text"))
+    if check:
         table = F.aggregate(
-            chunks,
-            identity,
-            lambda acc, c: F.transform(acc, lambda s: F.element_at(c["v"], s + 1)),
+            "_evs",
+            F.array(*[F.lit(s) for s in _IDENTITY]),
+            lambda acc, e: F.transform(acc, lambda s: s + F.element_at(e["adv"], s + 1)),
+        )
+        chunk.append(table.alias("table"))
+    per_order = per_hour.select("order_id", F.struct(*chunk).alias("_c")).groupBy("order_id").agg(
+        F.array_sort(F.collect_list("_c")).alias("_cs")
+    )
+    out = [F.col("order_id")]
+    if text:
+        out.append(F.array_join(F.transform("_cs", lambda c: c["text"]), separator).alias("event_sequence"))
+    if check:
+        composed = F.aggregate(
+            "_cs",
+            F.array(*[F.lit(s) for s in _IDENTITY]),
+            lambda acc, c: F.transform(acc, lambda s: F.element_at(c["table"], s + 1)),
         )
-        return F.element_at(table, 1)
+        out.append(F.element_at(composed, 1).alias("steps_reached"))
+    return per_order.select(*out)
+
 
-    return _per_order(_per_hour(events, hour_table), order_state).withColumnRenamed("_value", "steps_reached")
+def event_sequences(events: DataFrame, separator: str = " -> ") -> DataFrame:
+    """``order_id, event_sequence``: each order's event types joined in trail order."""
+    return trail_summaries(events, text=True, check=False, separator=separator)
+
+
+def sequence_flags(events: DataFrame, exact_steps: bool = False) -> DataFrame:
+    """``order_id, steps_reached``: how far each order's trail gets through the steps."""
+    return trail_summaries(events, text=False, check=True, exact_steps=exact_steps)

@@ -80,7 +80,7 @@ def refresh_silver(wh: Warehouse, now: dt.datetime = FIRST_NOW, run_id: str = "f
         "inventory_clean": cleaning.inventory_clean(wh.bronze("raw_inventory")),
         "events_clean": cleaning.events_clean(wh.bronze("raw_events")),
     }
-    written = {name: wh.replace("silver", name, df) for name, df in clean.items()}
+    written = wh.replace_all("silver", clean)
     orders_valid = wh.replace("silver", "orders_valid", validation.orders_valid(written["orders_clean"], written["customers_clean"]))
     events_valid = wh.replace(
         "silver",
@@ -182,8 +182,13 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = FI
     wh = _warehouse(spark, workspace, "warehouse")
     _first_load(wh, source_dir, as_of, now)
     log_exceptions(wh, now, "first-load")
-    wh.replace("dims", "dim_customers", scd.init_dim_customers(wh.current("silver", "customers_clean"), as_of))
-    wh.replace("dims", "dim_employees", scd.init_dim_employees(wh.current("silver", "employees_clean"), as_of))
+    wh.replace_all(
+        "dims",
+        {
+            "dim_customers": scd.init_dim_customers(wh.current("silver", "customers_clean"), as_of),
+            "dim_employees": scd.init_dim_employees(wh.current("silver", "employees_clean"), as_of),
+        },
+    )
     refresh_gold(wh)
     tables = {n: wh.bronze(n) for n in RAW_TABLES}
     tables.update({n: wh.current("silver", n) for n in SILVER_TABLES})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderline.operators import metrics
 from orderline.operators.quality import ORDER_ANOMALY_TYPES
-from orderline.operators.trails import STEPS, event_sequences, sequence_flags
+from orderline.operators.trails import STEPS, event_sequences, trail_summaries
 from orderline.plans import silver
 from orderline.plans.calendar import FIRST_AS_OF, FIRST_NOW
 
@@ -129,13 +129,11 @@ def order_fulfilment_status(spark: SparkSession, source_dir: str, as_of: dt.date
     events = silver.clean_events(spark, source_dir)
     status = metrics.sla_status(metrics.ship_time_per_order(orders, events))
     counts = metrics.event_count(events).filter(F.col("order_id").isNotNull())
-    trails = event_sequences(events).filter(F.col("order_id").isNotNull())
-    flags = sequence_flags(events).filter(F.col("order_id").isNotNull())
+    trails = trail_summaries(events).filter(F.col("order_id").isNotNull())
     promises = orders.select("order_id", (F.col("promised_ship_date") < F.lit(as_of)).alias("_breach"))
     joined = (
         status.join(counts, "order_id", "left")
         .join(trails, "order_id", "left")
-        .join(flags, "order_id", "left")
         .join(promises.filter(F.col("order_id").isNotNull()), "order_id", "left")
     )
     anomaly = F.col("order_id").isNotNull() & (

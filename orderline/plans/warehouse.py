@@ -8,6 +8,7 @@ bronze tables are appended per stream batch.  Stream progress lives under
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,16 @@ class Warehouse:
         replace_table(df, self.path(layer, name))
         return self.current(layer, name)
 
+    def replace_all(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several independent tables; their write jobs run concurrently.
+
+        Concurrent jobs share the executors, so small tables no longer wait
+        for each other's single-task stages.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = {name: pool.submit(self.replace, layer, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def current(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         return read_current(self.spark, self.path(layer, name), schema)
 
