@@ -176,7 +176,7 @@ def merge_dim_customers(dim: DataFrame, customers: DataFrame, as_of: dt.date, re
     """H4: snapshot merge tracking segment, city, state, email and phone by ``!=``.
 
     Without ``reopen`` a changed customer is expired and gets its successor
-    only at the next merge, as in the reference job.
+    only at the next merge.
     """
     return merge_dimension(
         dim,
