@@ -48,14 +48,18 @@ def on_time(ship_time: str = "ship_time", promise: str = "promised_ship_date", w
     return F.col(ship_time) <= midnight(promise)
 
 
-def sla_status(ship_times: DataFrame, whole_day: bool = False) -> DataFrame:
-    """V2: ``NOT SHIPPED``, ``ON TIME`` or ``LATE`` per order (a NULL promise is late)."""
-    status = (
+def status_label(whole_day: bool = False) -> F.Column:
+    """``NOT SHIPPED`` without a ship time, else ``ON TIME`` or ``LATE`` (a NULL promise is late)."""
+    return (
         F.when(F.col("ship_time").isNull(), F.lit(NOT_SHIPPED))
         .when(F.coalesce(on_time(whole_day=whole_day), F.lit(False)), F.lit(ON_TIME))
         .otherwise(F.lit(LATE))
     )
-    return ship_times.select("order_id", "ship_time", "promised_ship_date", status.alias("sla_status"))
+
+
+def sla_status(ship_times: DataFrame, whole_day: bool = False) -> DataFrame:
+    """V2: the status label of each order next to its ship time and promise."""
+    return ship_times.select("order_id", "ship_time", "promised_ship_date", status_label(whole_day).alias("sla_status"))
 
 
 def event_count(events: DataFrame) -> DataFrame:
@@ -147,19 +151,35 @@ def shipped_share(orders: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def anomaly_rate(orders: DataFrame, anomalies: DataFrame, types: tuple[str, ...] | None = None) -> DataFrame:
+def _flagged_orders(orders: DataFrame, anomalies: DataFrame, breach_before) -> DataFrame:
+    """``order_id, _hit`` per order: its id is an anomaly id, or (with
+    ``breach_before``) its promise lies before that date."""
+    ids = anomalies.select(F.expr("try_cast(id AS BIGINT)").alias("order_id")).distinct().withColumn("_flag", F.lit(True))
+    per_order = orders.select("order_id", "promised_ship_date").join(ids, "order_id", "left")
+    hit = F.col("_flag").isNotNull()
+    if breach_before is not None:
+        hit = hit | F.coalesce(F.col("promised_ship_date") < F.lit(breach_before), F.lit(False))
+    return per_order.select("order_id", (F.col("order_id").isNotNull() & hit).alias("_hit"))
+
+
+def anomaly_rate(
+    orders: DataFrame,
+    anomalies: DataFrame,
+    types: tuple[str, ...] | None = None,
+    breach_before=None,
+) -> DataFrame:
     """K6: percent of distinct order ids that appear as an anomaly id.
 
     Ids match on their integer value alone, so by default a stock id equal to
     an order id marks that order; ``types`` restricts the anomaly types.
+    When the breach rows would come from these same orders, pass
+    ``breach_before`` (the rule's as-of date) instead of the breach rows:
+    an order promised before it is exactly a breach id, and the orders are
+    then read once.
     """
     log = anomalies if types is None else anomalies.filter(F.col("anomaly_type").isin(*types))
-    ids = log.select(F.expr("try_cast(id AS BIGINT)").alias("order_id")).filter(F.col("order_id").isNotNull()).distinct()
-    flagged = ids.withColumn("_hit", F.lit(True))
-    per_order = orders.filter(F.col("order_id").isNotNull()).select("order_id").join(flagged, "order_id", "left")
-    return per_order.agg(
-        percent(F.count_if(F.col("_hit").isNotNull()), F.count(F.lit(1))).alias("anomaly_rate_percentage")
-    )
+    flagged = _flagged_orders(orders, log, breach_before)
+    return flagged.agg(percent(F.count_if("_hit"), F.count("order_id")).alias("anomaly_rate_percentage"))
 
 
 # Size of the distinct-count sketches in the approximate KPIs: 2^17 HLL
@@ -186,12 +206,10 @@ def sla_score_approx(orders: DataFrame, events: DataFrame, lg_k: int = SKETCH_LG
     )
 
 
-def anomaly_rate_approx(orders: DataFrame, anomalies: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+def anomaly_rate_approx(orders: DataFrame, anomalies: DataFrame, lg_k: int = SKETCH_LG_K, breach_before=None) -> DataFrame:
     """K6 with both distinct counts estimated by HLL sketches in one pass."""
-    ids = anomalies.select(F.expr("try_cast(id AS BIGINT)").alias("order_id")).filter(F.col("order_id").isNotNull()).distinct()
-    flagged = ids.withColumn("_hit", F.lit(True))
-    per_order = orders.select("order_id").join(flagged, "order_id", "left")
-    hit = F.when(F.col("_hit").isNotNull(), F.col("order_id"))
-    return per_order.agg(
+    flagged = _flagged_orders(orders, anomalies, breach_before)
+    hit = F.when(F.col("_hit"), F.col("order_id"))
+    return flagged.agg(
         _approx_percent(_estimate(hit, lg_k), _estimate(F.col("order_id"), lg_k)).alias("anomaly_rate_percentage")
     )

@@ -53,6 +53,7 @@ def _advance(event_type: Column, start: int, exact: bool) -> Column:
 
 
 def _events(events: DataFrame, text: bool, check: bool, exact: bool) -> DataFrame:
+    """Project each event to its order, its hour bucket and what the folds need."""
     fields = [
         F.col("event_time").isNull().alias("t_null"),
         F.col("event_time").alias("t"),
@@ -63,7 +64,12 @@ def _events(events: DataFrame, text: bool, check: bool, exact: bool) -> DataFram
         fields.append(F.col("event_type").alias("type"))
     if check:
         fields.append(F.array(*[_advance(F.col("event_type"), s, exact) for s in _IDENTITY]).alias("adv"))
-    return events.select("order_id", F.date_trunc("hour", F.col("event_time")).alias("_hour"), F.struct(*fields).alias("_e"))
+    return events.select(
+        "order_id",
+        F.date_trunc("hour", F.col("event_time")).alias("_hour"),
+        F.struct(*fields).alias("_e"),
+        F.when(F.col("event_type") == "ship", F.col("event_time")).alias("_ship_time"),
+    )
 
 
 def trail_summaries(
@@ -72,15 +78,20 @@ def trail_summaries(
     check: bool = True,
     exact_steps: bool = False,
     separator: str = " -> ",
+    facts: bool = False,
 ) -> DataFrame:
     """One row per order id (NULL ids form one row; orders without events are absent).
 
     ``event_sequence``: the event types joined by ``separator`` in trail
     order.  ``steps_reached``: how far the trail gets through pick, pack,
-    qc, ship (4 means it passes the sequence check).
+    qc, ship (4 means it passes the sequence check).  With ``facts`` also
+    ``total_events`` and ``ship_time`` (earliest ship event time), from the
+    same two aggregations.
     """
     per_hour = _events(events, text, check, exact_steps).groupBy("order_id", "_hour").agg(
-        F.array_sort(F.collect_list("_e")).alias("_evs")
+        F.array_sort(F.collect_list("_e")).alias("_evs"),
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_ship_time").alias("_ship"),
     )
     chunk = [F.col("_hour").isNull().alias("h_null"), F.col("_hour").alias("h")]
     if text:
@@ -92,8 +103,10 @@ def trail_summaries(
             lambda acc, e: F.transform(acc, lambda s: s + F.element_at(e["adv"], s + 1)),
         )
         chunk.append(table.alias("table"))
-    per_order = per_hour.select("order_id", F.struct(*chunk).alias("_c")).groupBy("order_id").agg(
-        F.array_sort(F.collect_list("_c")).alias("_cs")
+    per_order = per_hour.select("order_id", F.struct(*chunk).alias("_c"), "_n", "_ship").groupBy("order_id").agg(
+        F.array_sort(F.collect_list("_c")).alias("_cs"),
+        F.sum("_n").alias("_n"),
+        F.min("_ship").alias("_ship"),
     )
     out = [F.col("order_id")]
     if text:
@@ -105,6 +118,8 @@ def trail_summaries(
             lambda acc, c: F.transform(acc, lambda s: F.element_at(c["table"], s + 1)),
         )
         out.append(F.element_at(composed, 1).alias("steps_reached"))
+    if facts:
+        out += [F.col("_n").cast("long").alias("total_events"), F.col("_ship").alias("ship_time")]
     return per_order.select(*out)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderline.operators import metrics
-from orderline.operators.quality import ORDER_ANOMALY_TYPES
 from orderline.operators.trails import STEPS, event_sequences, trail_summaries
 from orderline.plans import silver
 from orderline.plans.calendar import FIRST_AS_OF, FIRST_NOW
@@ -79,21 +78,25 @@ def kpi_shipped_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.shipped_share(silver.clean_orders(spark, source_dir), silver.clean_events(spark, source_dir))
 
 
-def _anomalies(spark: SparkSession, source_dir: str, as_of: dt.date, now: dt.datetime) -> DataFrame:
-    from orderline.plans.quality import anomaly_rows
+def _non_breach_anomalies(spark: SparkSession, source_dir: str, now: dt.datetime, with_stock: bool = True) -> DataFrame:
+    """Stock-mismatch and sequence rows of a detection run; breaches are applied on the orders."""
+    from orderline.operators import quality
 
-    return anomaly_rows(spark, source_dir, as_of, now)
+    rows = quality.sequence_errors(silver.clean_events(spark, source_dir), now)
+    if with_stock:
+        rows = quality.inventory_mismatches(silver.clean_inventory(spark, source_dir), now).unionByName(rows)
+    return rows
 
 
 def kpi_anomaly_rate(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_AS_OF, now: dt.datetime = FIRST_NOW) -> DataFrame:
     """Percent of clean orders whose id appears among one run's anomaly ids (any type)."""
-    return metrics.anomaly_rate(silver.clean_orders(spark, source_dir), _anomalies(spark, source_dir, as_of, now))
+    return metrics.anomaly_rate(silver.clean_orders(spark, source_dir), _non_breach_anomalies(spark, source_dir, now), breach_before=as_of)
 
 
 def anomaly_rate_orders_only(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_AS_OF, now: dt.datetime = FIRST_NOW) -> DataFrame:
-    """Anomaly rate counting order anomalies only."""
+    """Anomaly rate counting order anomalies only (breaches and sequence errors)."""
     return metrics.anomaly_rate(
-        silver.clean_orders(spark, source_dir), _anomalies(spark, source_dir, as_of, now), types=ORDER_ANOMALY_TYPES
+        silver.clean_orders(spark, source_dir), _non_breach_anomalies(spark, source_dir, now, with_stock=False), breach_before=as_of
     )
 
 
@@ -104,7 +107,9 @@ def sla_score_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def anomaly_rate_approx(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_AS_OF, now: dt.datetime = FIRST_NOW) -> DataFrame:
     """Anomaly rate with sketch-estimated distinct counts."""
-    return metrics.anomaly_rate_approx(silver.clean_orders(spark, source_dir), _anomalies(spark, source_dir, as_of, now))
+    return metrics.anomaly_rate_approx(
+        silver.clean_orders(spark, source_dir), _non_breach_anomalies(spark, source_dir, now), breach_before=as_of
+    )
 
 
 def validated_sla_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -122,28 +127,23 @@ def order_fulfilment_status(spark: SparkSession, source_dir: str, as_of: dt.date
 
     The order anomalies of a detection run are a breach (promise before
     ``as_of``) or a failed sequence check, so the flag is derived from the
-    same per-order facts instead of reading the log back.  All per-order
-    inputs are keyed by order id and meet the orders in co-partitioned joins.
+    per-order facts instead of reading the log back.  Ship time, event
+    count, trail and sequence state all come from one two-level aggregation
+    of the events, which meets the orders in a single join.
     """
     orders = silver.clean_orders(spark, source_dir)
     events = silver.clean_events(spark, source_dir)
-    status = metrics.sla_status(metrics.ship_time_per_order(orders, events))
-    counts = metrics.event_count(events).filter(F.col("order_id").isNotNull())
-    trails = trail_summaries(events).filter(F.col("order_id").isNotNull())
-    promises = orders.select("order_id", (F.col("promised_ship_date") < F.lit(as_of)).alias("_breach"))
-    joined = (
-        status.join(counts, "order_id", "left")
-        .join(trails, "order_id", "left")
-        .join(promises.filter(F.col("order_id").isNotNull()), "order_id", "left")
-    )
+    facts = trail_summaries(events, facts=True).filter(F.col("order_id").isNotNull())
+    joined = orders.select("order_id", "promised_ship_date").join(facts, "order_id", "left")
     anomaly = F.col("order_id").isNotNull() & (
-        F.coalesce(F.col("_breach"), F.lit(False)) | F.coalesce(F.col("steps_reached") < len(STEPS), F.lit(False))
+        F.coalesce(F.col("promised_ship_date") < F.lit(as_of), F.lit(False))
+        | F.coalesce(F.col("steps_reached") < len(STEPS), F.lit(False))
     )
     return joined.select(
         "order_id",
         "ship_time",
         "promised_ship_date",
-        "sla_status",
+        metrics.status_label().alias("sla_status"),
         F.coalesce(F.col("total_events"), F.lit(0)).cast("long").alias("total_events"),
         "event_sequence",
         anomaly.alias("has_order_anomaly"),
