@@ -77,3 +77,14 @@ def test_gold_views_are_published(spark, source):
     assert set(counts) == set(loads.GOLD_VIEWS)
     assert counts["kpi_sla_score"] == 1
     assert spark.table("vw_sla_status").count() == counts["vw_sla_status"]
+
+
+def test_only_new_anomalies_rerun_appends_nothing(spark, source):
+    from orderline.plans import quality
+
+    log = scratch()
+    first = quality.anomaly_detection_only_new(spark, source, log_dir=log, run_id="a")
+    assert first.count() == first.select("id", "anomaly_type").distinct().count() > 0
+    assert quality.anomaly_detection_only_new(spark, source, log_dir=log, run_id="b").count() == 0
+    again = quality.anomaly_detection(spark, source, log_dir=log, run_id="c")
+    assert again.count() >= first.count()  # a plain run appends every row again
