@@ -187,6 +187,30 @@ def customer_dimension_stream(
     return current.select("customer_id", "customer_name", "email", "phone", "segment", "city", "state", "current_flag")
 
 
+def maintain_segment_merge(
+    spark: SparkSession,
+    snapshots_path: str,
+    seed: DataFrame,
+    state_dir: str,
+    as_of: dt.date,
+    trigger: dict = AVAILABLE_NOW,
+    files_per_batch: int | None = 1,
+) -> None:
+    """The scheduled customer merge: each arriving customer snapshot is cleaned
+    and merged into the dimension, tracking only the segment.
+
+    Run it with ``{"processingTime": "5 minutes"}`` to keep the dimension
+    current as snapshot files land; version ``n + 1`` is derived from ``n``.
+    """
+    dims = VersionedTable(spark, f"{state_dir}/dim_customers", DIM_CUSTOMERS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        dim = seed if batch_id == 0 else dims.read(batch_id)
+        dims.write(batch_id + 1, scd.merge_customer_segments(dim, cleaning.customers_clean(batch), as_of))
+
+    _run(_stream(spark, snapshots_path, RAW_TABLES["raw_customers"], files_per_batch), handle, f"{state_dir}/_checkpoint", trigger)
+
+
 # -- anomalies ----------------------------------------------------------------
 
 

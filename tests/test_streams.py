@@ -101,3 +101,13 @@ def test_anomaly_stream_last_batch_equals_batch_detection(spark, folder):
     )
     assert got.columns == ANOMALY_LOG.fieldNames()
     assert _rows(got) == _rows(want)
+
+
+def test_segment_merge_stream_equals_the_batch_merge(spark, folder):
+    landing = split_into_files(os.path.join(folder, "raw_customers_reload.parquet"), 1)
+    state = scratch()
+    seed = scd.init_dim_customers(cleaning.customers_clean(read_table(spark, folder, "raw_customers")), calendar.FIRST_AS_OF)
+    jobs.maintain_segment_merge(spark, landing, seed, state, calendar.RELOAD_AS_OF)
+    got = VersionedTable(spark, f"{state}/dim_customers", DIM_CUSTOMERS).latest()
+    want = scd.merge_customer_segments(seed, cleaning.customers_clean(read_table(spark, folder, "raw_customers_reload")), calendar.RELOAD_AS_OF)
+    assert _rows(got) == _rows(want)
