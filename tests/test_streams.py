@@ -111,3 +111,34 @@ def test_segment_merge_stream_equals_the_batch_merge(spark, folder):
     got = VersionedTable(spark, f"{state}/dim_customers", DIM_CUSTOMERS).latest()
     want = scd.merge_customer_segments(seed, cleaning.customers_clean(read_table(spark, folder, "raw_customers_reload")), calendar.RELOAD_AS_OF)
     assert _rows(got) == _rows(want)
+
+
+def _forget_last_commit(checkpoint: str) -> int:
+    """Make the stream replay its last batch, as after a crash before the commit."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    checksum = os.path.join(commits, f".{last}.crc")  # the local file system's checksum of it
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    return last
+
+
+def test_replayed_batches_change_nothing(spark, folder):
+    landing = split_into_files(os.path.join(folder, "raw_events.parquet"), 3)
+    state = scratch()
+    employees = cleaning.employees_clean(read_table(spark, folder, "raw_employees"))
+    jobs.maintain_clean_events(spark, landing, state, employees=employees)
+    before = _rows(VersionedTable(spark, f"{state}/throughput", jobs.THROUGHPUT).latest())
+    _forget_last_commit(f"{state}/_checkpoint")
+    jobs.maintain_clean_events(spark, landing, state, employees=employees)
+    assert _rows(VersionedTable(spark, f"{state}/throughput", jobs.THROUGHPUT).latest()) == before
+
+    changes_landing = split_into_files(os.path.join(folder, "customers_stream.parquet"), 3)
+    dim_state = scratch()
+    seed = scd.init_dim_customers(cleaning.customers_clean(read_table(spark, folder, "raw_customers")), calendar.FIRST_AS_OF)
+    jobs.maintain_customer_dimension(spark, changes_landing, seed, dim_state, calendar.RELOAD_AS_OF)
+    dim_before = _rows(VersionedTable(spark, f"{dim_state}/dim_customers", DIM_CUSTOMERS).latest())
+    _forget_last_commit(f"{dim_state}/_checkpoint")
+    jobs.maintain_customer_dimension(spark, changes_landing, seed, dim_state, calendar.RELOAD_AS_OF)
+    assert _rows(VersionedTable(spark, f"{dim_state}/dim_customers", DIM_CUSTOMERS).latest()) == dim_before
