@@ -142,6 +142,36 @@ def inventory_availability(inventory: DataFrame) -> DataFrame:
     return inventory.agg(percent(covered, F.count(F.lit(1))).alias("inventory_availability_score"))
 
 
+def reorder_alerts(inventory: DataFrame) -> DataFrame:
+    """Stock rows whose free quantity (on hand minus reserved) is below the reorder level.
+
+    ``shortfall`` is how many units bring the free quantity back to the
+    level; rows with a NULL level or quantity raise no alert.
+    """
+    free = F.col("on_hand_qty") - F.col("reserved_qty")
+    return inventory.filter(free < F.col("reorder_level")).select(
+        "inventory_id",
+        "sku_id",
+        "warehouse_id",
+        free.alias("available_qty"),
+        "reorder_level",
+        (F.col("reorder_level") - free).alias("shortfall"),
+    )
+
+
+def sla_score_by_channel(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """K1 per order channel (channel text as stored; NULL is a channel of its own)."""
+    per_order = orders.filter(F.col("order_id").isNotNull()).select("order_id", "order_channel", "promised_ship_date")
+    ships = ship_facts(events).filter(F.col("order_id").isNotNull()).select("order_id", "ship_time")
+    joined = per_order.join(ships, "order_id", "left")
+    hit = F.coalesce(on_time(), F.lit(False))
+    return joined.groupBy("order_channel").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(hit).alias("on_time_orders"),
+        percent(F.count_if(hit), F.count(F.lit(1))).alias("sla_score_percentage"),
+    )
+
+
 def shipped_share(orders: DataFrame, events: DataFrame) -> DataFrame:
     """K5: percent of distinct order ids with any ship event, whatever its time."""
     shipped = ship_facts(events).filter(F.col("order_id").isNotNull()).select("order_id", "any_ship")

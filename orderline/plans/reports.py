@@ -73,6 +73,16 @@ def kpi_inventory_availability(spark: SparkSession, source_dir: str) -> DataFram
     return metrics.inventory_availability(silver.clean_inventory(spark, source_dir))
 
 
+def reorder_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean stock rows whose free quantity fell below the reorder level."""
+    return metrics.reorder_alerts(silver.clean_inventory(spark, source_dir))
+
+
+def channel_sla_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, on-time orders and SLA score per order channel."""
+    return metrics.sla_score_by_channel(silver.clean_orders(spark, source_dir), silver.clean_events(spark, source_dir))
+
+
 def kpi_shipped_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Percent of clean orders with any ship event."""
     return metrics.shipped_share(silver.clean_orders(spark, source_dir), silver.clean_events(spark, source_dir))

@@ -137,3 +137,18 @@ ORDER_FULFILMENT_STATUS_SQL = with_ctes(
                                   AND TRY_CAST(a.id AS BIGINT) = s.order_id), false) AS has_order_anomaly
         FROM ({_status(False)}) s LEFT JOIN seq q ON q.order_id = s.order_id""",
 )
+
+REORDER_ALERTS_SQL = with_ctes(
+    clean_ctes(),
+    """SELECT inventory_id, sku_id, warehouse_id, on_hand_qty - reserved_qty AS available_qty, reorder_level,
+              reorder_level - (on_hand_qty - reserved_qty) AS shortfall
+       FROM inventory_clean WHERE on_hand_qty - reserved_qty < reorder_level""",
+)
+CHANNEL_SLA_SCORE_SQL = with_ctes(
+    {**clean_ctes(), "ship_times": _SHIP_TIMES},
+    f"""SELECT o.order_channel, CAST(count(*) AS BIGINT) AS orders,
+              CAST(count(*) FILTER (WHERE s.ship_time <= CAST(s.promised_ship_date AS TIMESTAMP)) AS BIGINT) AS on_time_orders,
+              {pct("count(*) FILTER (WHERE s.ship_time <= CAST(s.promised_ship_date AS TIMESTAMP))", "count(*)")} AS sla_score_percentage
+       FROM orders_clean o JOIN ship_times s ON s.order_id = o.order_id
+       WHERE o.order_id IS NOT NULL GROUP BY o.order_channel""",
+)

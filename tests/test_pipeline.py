@@ -88,3 +88,11 @@ def test_only_new_anomalies_rerun_appends_nothing(spark, source):
     assert quality.anomaly_detection_only_new(spark, source, log_dir=log, run_id="b").count() == 0
     again = quality.anomaly_detection(spark, source, log_dir=log, run_id="c")
     assert again.count() >= first.count()  # a plain run appends every row again
+
+
+def test_bronze_reads_tables_written_as_folders_of_parts(spark, source):
+    staged = scratch()
+    for n in RAW_TABLES:
+        spark.read.parquet(os.path.join(source, f"{n}.parquet")).repartition(3).write.parquet(os.path.join(staged, f"{n}.parquet"))
+    counts = _counts(loads.bronze_load(spark, staged, workspace=scratch()))
+    assert counts == {n: pq.ParquetFile(os.path.join(source, f"{n}.parquet")).metadata.num_rows for n in RAW_TABLES}

@@ -44,6 +44,8 @@ PAIRS = [
     (reports.event_count, reports_sql.EVENT_COUNT_SQL),
     (reports.missing_shipments, reports_sql.MISSING_SHIPMENTS_SQL),
     (reports.order_fulfilment_status, reports_sql.ORDER_FULFILMENT_STATUS_SQL),
+    (reports.reorder_alerts, reports_sql.REORDER_ALERTS_SQL),
+    (reports.channel_sla_score, reports_sql.CHANNEL_SLA_SCORE_SQL),
     (quality.sla_breaches, quality_sql.SLA_BREACHES_SQL),
     (quality.sla_breaches_unshipped_only, quality_sql.SLA_BREACHES_UNSHIPPED_ONLY_SQL),
     (quality.inventory_mismatches, quality_sql.INVENTORY_MISMATCHES_SQL),
