@@ -1,8 +1,10 @@
 """Structured Streaming versions of the continuous jobs.
 
-File streams feed ``foreachBatch`` functions.  State that Parquet cannot
-update in place lives in versioned tables: batch N reads version N and
-writes version N + 1, so a replayed batch (``foreachBatch`` is at least
-once) rewrites the same version instead of applying its rows twice, and a
-restart resumes from the stream checkpoint.
+File streams feed ``foreachBatch`` functions, and a restart resumes from
+the stream checkpoint.  ``foreachBatch`` is at least once, so every write
+is replay-safe: the newest-event state is an append-only log partitioned by
+event-id range (a batch reads only the ranges of its own keys and only
+earlier batches, and appends only rows that changed), and small derived
+tables (hourly counts, dimensions) are versioned, batch N reading version N
+and writing version N + 1.
 """

@@ -25,7 +25,7 @@ from orderline.sources.schemas import ANOMALY_LOG, CUSTOMERS_STREAM, DIM_CUSTOME
 from orderline.sources.sinks import append_rows
 from orderline.sources.tables import read_table, table_path
 from orderline.sources.workspace import new_run_dir
-from orderline.streaming.state import VersionedTable, upsert_latest
+from orderline.streaming.state import KeyedLog, VersionedTable, upsert_latest
 
 AVAILABLE_NOW = {"availableNow": True}
 THROUGHPUT = schema_of("hub_id bigint, event_hour timestamp_ntz, events_per_hour bigint")
@@ -73,6 +73,10 @@ def bronze_incremental_load(spark: SparkSession, source_dir: str, workspace: str
 # -- clean events and throughput ------------------------------------------
 
 
+# Width of the event-id ranges the newest-event log is partitioned by.
+EVENT_ID_RANGE = 1 << 20
+
+
 def maintain_clean_events(
     spark: SparkSession,
     events_path: str,
@@ -80,15 +84,19 @@ def maintain_clean_events(
     trigger: dict = AVAILABLE_NOW,
     files_per_batch: int | None = 1,
     employees: DataFrame | None = None,
+    id_range: int = EVENT_ID_RANGE,
 ) -> None:
-    """Upsert arriving raw events into the newest-row-per-event table.
-
-    With ``employees`` (clean employees, fixed) the hourly events-per-hub
-    counts are kept too: each batch adds the hours of new winners and takes
-    back the hours of rows they replaced, so late and re-sent events land in
-    the hour of their newest row.
+    """Upsert arriving raw events into the newest-row-per-event log.
+
+    Each batch ranks its rows against the previous newest rows of the same
+    event ids only, and appends the rows that became newest.  With
+    ``employees`` (clean employees, fixed) the hourly events-per-hub counts
+    are kept too: each batch adds the hours of new newest rows and takes
+    back the hours of the rows they replaced, so late and re-sent events
+    land in the hour of their newest row.  The counts table is small (hubs
+    times hours) and is written as a new version per batch.
     """
-    latest = VersionedTable(spark, f"{state_dir}/events_latest", RAW_EVENTS)
+    log = KeyedLog(spark, f"{state_dir}/events_latest", RAW_EVENTS, "event_id", id_range)
     counts = VersionedTable(spark, f"{state_dir}/throughput", THROUGHPUT)
     hubs = None if employees is None else employees.filter(F.col("employee_id").isNotNull()).select("employee_id", "hub_id")
 
@@ -99,8 +107,8 @@ def maintain_clean_events(
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = latest.read(batch_id)
-        next_state, removed, added = upsert_latest(previous, batch, ["event_id"], "event_time")
+        previous = log.before(batch_id, batch)
+        removed, added = upsert_latest(previous, batch, ["event_id"], "event_time")
         if hubs is not None:
             delta = per_hour(added, 1).unionByName(per_hour(removed, -1))
             delta = delta.groupBy("hub_id", "event_hour").agg(F.sum("delta").alias("delta"))
@@ -112,17 +120,21 @@ def maintain_clean_events(
                 (F.coalesce(old["events_per_hour"], F.lit(0)) + F.coalesce(delta["delta"], F.lit(0))).cast("long").alias("events_per_hour"),
             )
             counts.write(batch_id + 1, merged.filter(F.col("events_per_hour") != 0))
-        latest.write(batch_id + 1, next_state)
+        log.append(added, batch_id)
 
     _run(_stream(spark, events_path, RAW_EVENTS, files_per_batch), handle, f"{state_dir}/_checkpoint", trigger)
 
 
+def newest_events(spark: SparkSession, state_dir: str, id_range: int = EVENT_ID_RANGE) -> DataFrame:
+    """The newest row of every event id consumed so far (before the type rule)."""
+    return KeyedLog(spark, f"{state_dir}/events_latest", RAW_EVENTS, "event_id", id_range).current()
+
+
 def clean_events_stream(spark: SparkSession, source_dir: str, workspace: str | None = None, trigger: dict = AVAILABLE_NOW) -> DataFrame:
     """The clean event table kept current from the raw event stream."""
     state_dir = workspace or new_run_dir(spark, "clean_events_stream")
     maintain_clean_events(spark, _source(source_dir, "raw_events"), state_dir, trigger)
-    latest = VersionedTable(spark, f"{state_dir}/events_latest", RAW_EVENTS).latest()
-    return latest.filter(F.col("event_type").isin(*EVENT_TYPES))
+    return newest_events(spark, state_dir).filter(F.col("event_type").isin(*EVENT_TYPES))
 
 
 def throughput_stream(spark: SparkSession, source_dir: str, workspace: str | None = None, trigger: dict = AVAILABLE_NOW) -> DataFrame:

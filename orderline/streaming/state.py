@@ -30,28 +30,79 @@ class VersionedTable:
         return self.read(versions[-1] if versions else 0)
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        eq = left[k].eqNullSafe(right[k])
-        cond = eq if cond is None else cond & eq
-    return cond
-
-
-def upsert_latest(
-    previous: DataFrame, batch: DataFrame, keys: Sequence[str], recency: str
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Fold a batch into a newest-row-per-key table.
-
-    Returns ``(next_state, removed, added)``: the next table, the previous
-    winners that lost their place, and the new winners.  Only keys present
-    in the batch are re-ranked; NULL keys form one key.
+def upsert_latest(previous: DataFrame, batch: DataFrame, keys: Sequence[str], recency: str) -> tuple[DataFrame, DataFrame]:
+    """Rank a batch against the previous newest rows of the same keys.
+
+    ``previous`` holds the newest row of (at least) every key in ``batch``.
+    Returns ``(removed, added)``: previous rows that lost their place and the
+    new newest rows.  NULL keys form one key.
+    """
+    winners = latest_per_key(previous.unionByName(batch), keys, recency)
+    return previous.exceptAll(winners), winners.exceptAll(previous)
+
+
+class KeyedLog:
+    """Append-only log of the newest row per key, partitioned by key range.
+
+    Each batch appends only the rows that became the newest of their key,
+    tagged with the batch id; the current table is the row of the greatest
+    batch id per key.  The log is partitioned by ``key div width`` so a batch
+    that looks up the previous rows of its own keys reads only the key
+    ranges it touches (dynamic partition pruning on the range column).  A
+    replayed batch looks only at earlier batches and appends the same rows
+    again, which the read collapses.
     """
-    touched = batch.select(*keys).distinct()
-    prev_touched = previous.join(touched, _key_match(previous, touched, keys), "left_semi")
-    winners = latest_per_key(prev_touched.unionByName(batch), keys, recency)
-    untouched = previous.join(touched, _key_match(previous, touched, keys), "left_anti")
-    next_state = untouched.unionByName(winners)
-    removed = prev_touched.exceptAll(winners)
-    added = winners.exceptAll(prev_touched)
-    return next_state, removed, added
+
+    BUCKET, BATCH = "_key_range", "_batch_id"
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, width: int):
+        self.spark, self.path, self.schema, self.key, self.width = spark, path, schema, key, width
+
+    def _range(self, c: str):
+        from pyspark.sql import functions as F
+
+        return F.floor(F.col(c) / self.width).cast("long")
+
+    def _all(self) -> DataFrame:
+        full = T.StructType(list(self.schema.fields) + [T.StructField(self.BATCH, T.LongType()), T.StructField(self.BUCKET, T.LongType())])
+        if not committed_or_present(self.spark, self.path):
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(self.path)
+
+    def _newest(self, log: DataFrame) -> DataFrame:
+        return latest_per_key(log, [self.key], self.BATCH, nulls_newest=False)
+
+    def current(self) -> DataFrame:
+        """The newest row of every key."""
+        return self._newest(self._all()).select(*self.schema.fieldNames())
+
+    def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
+        """Newest rows, as of the batches before ``batch_id``, of the keys in ``keys``.
+
+        Non-NULL keys are matched with plain equality on the key range and
+        the key, which lets Spark prune the log to the ranges present in
+        ``keys``; the NULL key has its own range partition.
+        """
+        from pyspark.sql import functions as F
+
+        log = self._all().filter(F.col(self.BATCH) < batch_id)
+        wanted = keys.filter(F.col(self.key).isNotNull()).select(
+            F.col(self.key).alias("_k"), self._range(self.key).alias("_r")
+        ).distinct()
+        cond = (F.col(self.BUCKET) == F.col("_r")) & (F.col(self.key) == F.col("_k"))
+        found = log.join(wanted, cond, "left_semi")
+        if keys.filter(F.col(self.key).isNull()).take(1):
+            found = found.unionByName(log.filter(F.col(self.BUCKET).isNull() & F.col(self.key).isNull()))
+        return self._newest(found).select(*self.schema.fieldNames())
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        from pyspark.sql import functions as F
+
+        out = rows.select(*self.schema.fieldNames()).withColumn(self.BATCH, F.lit(batch_id).cast("long")).withColumn(self.BUCKET, self._range(self.key))
+        out.write.mode("append").partitionBy(self.BUCKET).parquet(self.path)
+
+
+def committed_or_present(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))

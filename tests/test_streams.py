@@ -30,10 +30,10 @@ def test_clean_events_stream_matches_batch_across_restart(spark, folder):
     source = os.path.join(folder, "raw_events.parquet")
     landing = split_into_files(source, 5, stop=2)
     state = scratch()
-    jobs.maintain_clean_events(spark, landing, state)
+    jobs.maintain_clean_events(spark, landing, state, id_range=1000)
     split_into_files(source, 5, folder=landing, start=2)
-    jobs.maintain_clean_events(spark, landing, state)  # restart: resumes with the new files
-    got = VersionedTable(spark, f"{state}/events_latest", RAW_EVENTS).latest().filter(F.col("event_type").isin(*cleaning.EVENT_TYPES))
+    jobs.maintain_clean_events(spark, landing, state, id_range=1000)  # restart: resumes with the new files
+    got = jobs.newest_events(spark, state, id_range=1000).filter(F.col("event_type").isin(*cleaning.EVENT_TYPES))
     want = cleaning.events_clean(read_table(spark, folder, "raw_events"))
     assert _rows(got) == _rows(want)
 
@@ -42,7 +42,7 @@ def test_throughput_stream_matches_batch(spark, folder):
     landing = split_into_files(os.path.join(folder, "raw_events.parquet"), 4)
     state = scratch()
     employees = cleaning.employees_clean(read_table(spark, folder, "raw_employees"))
-    jobs.maintain_clean_events(spark, landing, state, employees=employees)
+    jobs.maintain_clean_events(spark, landing, state, employees=employees, id_range=1000)
     got = VersionedTable(spark, f"{state}/throughput", jobs.THROUGHPUT).latest()
     want = metrics.throughput_rate(cleaning.events_clean(read_table(spark, folder, "raw_events")), employees)
     assert _rows(got) == _rows(want)
