@@ -21,6 +21,12 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock(value) -> Column:
+    """A Python datetime as a zone-less timestamp literal (built from text, so
+    neither the Python nor the session time zone can shift it)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def id_text(c: str | Column) -> Column:
     """An integer id written as plain decimal text; NULL stays NULL."""
     return col(c).cast("string")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderline.functions.expressions import id_text
+from orderline.functions.expressions import id_text, wall_clock
 from orderline.operators.metrics import ON_TIME
 from orderline.operators.trails import STEPS, sequence_flags
 from orderline.sources.schemas import ANOMALY_LOG
@@ -31,7 +31,7 @@ def _anomaly_rows(df: DataFrame, id_col: str, kind: tuple[str, str], now: dt.dat
         id_text(id_col).alias("id"),
         F.lit(kind[0]).alias("anomaly_type"),
         F.lit(kind[1]).alias("description"),
-        F.lit(now).cast("timestamp_ntz").alias("created_at"),
+        wall_clock(now).alias("created_at"),
     )
 
 
@@ -41,7 +41,7 @@ def _exception_rows(df: DataFrame, id_col: str, kind: tuple[str, str], now: dt.d
         id_text(id_col).alias("record_id"),
         F.lit(kind[0]).alias("error_type"),
         F.lit(kind[1]).alias("error_message"),
-        F.lit(now).cast("timestamp_ntz").alias("created_at"),
+        wall_clock(now).alias("created_at"),
     )
 
 
@@ -132,7 +132,7 @@ def lineage(table_name: str, table: DataFrame, now: dt.datetime) -> DataFrame:
     """D7: one audit row with the number of rows a load produced."""
     return table.agg(F.count(F.lit(1)).alias("records_loaded")).select(
         F.lit(table_name).alias("table_name"),
-        F.lit(now).cast("timestamp_ntz").alias("load_time"),
+        wall_clock(now).alias("load_time"),
         F.col("records_loaded"),
     )
 

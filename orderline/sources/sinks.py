@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderline.functions.expressions import wall_clock
+
 _COMMITTED = "_SUCCESS"
 
 
@@ -73,7 +75,7 @@ def append_rows(df: DataFrame, log_dir: str, run_id: str, now: dt.datetime | Non
     where it is NULL (the default creation time of log rows).
     """
     if stamp is not None and now is not None:
-        df = df.withColumn(stamp, F.coalesce(F.col(stamp), F.lit(now).cast("timestamp_ntz")))
+        df = df.withColumn(stamp, F.coalesce(F.col(stamp), wall_clock(now)))
     df.write.mode("overwrite").parquet(f"{log_dir}/run={run_id}")
 
 
