@@ -17,6 +17,25 @@ DEFAULT_CONF = {
 }
 
 
+def scale_settings(input_bytes: int, target_partition_bytes: int = 256 << 20, max_partitions: int = 200_000) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` of raw data.
+
+    Shuffles start with about one partition per ``target_partition_bytes``
+    of input (adaptive execution then merges small ones and splits skewed
+    ones), scans split files at 256 MB, and a skewed join partition is one
+    five times the median and above 512 MB.  At 100 TB this gives roughly
+    400,000 initial shuffle partitions, capped at ``max_partitions``.
+    """
+    partitions = max(200, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 << 20),
+    }
+
+
 def build_session(
     app_name: str = "orderline",
     master: str | None = None,
