@@ -153,15 +153,12 @@ def merge_dimension(
     matched = F.col("_cur").isNotNull() & F.col("_src").isNotNull()
     expire = matched & changed
 
+    expired_values = {
+        "current_flag": F.when(expire, F.lit(EXPIRED)).otherwise(flag),
+        "end_date": F.when(expire, F.lit(as_of).cast("date")).otherwise(F.col("end_date")),
+    }
     kept = joined.filter(F.col("_cur").isNotNull()).select(
-        *[
-            F.when(expire, F.lit(EXPIRED)).otherwise(flag).alias(c)
-            if c == "current_flag"
-            else F.when(expire, F.lit(as_of).cast("date")).otherwise(F.col("end_date")).alias(c)
-            if c == "end_date"
-            else F.col(c)
-            for c in columns
-        ]
+        *[expired_values.get(c, F.col(c)).alias(c) for c in columns]
     )
     adds = F.col("_src").isNotNull() & (F.col("_cur").isNull() | (F.lit(reopen) & expire))
     new_rows = _versions(

@@ -23,8 +23,8 @@ def scale_settings(input_bytes: int, target_partition_bytes: int = 256 << 20, ma
     Shuffles start with about one partition per ``target_partition_bytes``
     of input (adaptive execution then merges small ones and splits skewed
     ones), scans split files at 256 MB, and a skewed join partition is one
-    five times the median and above 512 MB.  At 100 TB this gives roughly
-    400,000 initial shuffle partitions, capped at ``max_partitions``.
+    five times the median and above 512 MB.  100 TB at 256 MB would be
+    409,600 partitions; the default cap keeps it at 200,000.
     """
     partitions = max(200, min(max_partitions, -(-input_bytes // target_partition_bytes)))
     return {
