@@ -1,13 +1,14 @@
 """Per-order process trails: the event types of an order in time order.
 
 A trail is built in two levels so that no group has to be gathered whole in
-one task.  Level one groups an order's events by clock hour and folds each
-hour's events in order (time, NULLs last, then event id).  Level two folds
-the hour summaries of an order in hour order.  Hour buckets are contiguous
+one task.  Level one groups an order's events into chunks -- one per clock
+minute, and events without a time by ranges of event ids -- and folds each
+chunk's events in trail order (time, NULLs last, then event id).  Level two
+folds the chunk summaries of an order in chunk order.  Chunks are contiguous
 in the trail order, so the two folds give the same result as one fold over
 the whole trail, but a hot group -- the events with a NULL order id, or an
 order id reused by a scanner -- is split across as many tasks as it has
-hours.
+minutes, and its untimed events across id ranges.
 
 The sequence check is a small automaton over the four steps pick, pack, qc,
 ship.  Each hour is summarised by its transition table (the state reached
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 
 # The steps whose order the sequence check demands.
 STEPS = ("pick", "pack", "qc", "ship")
+# Events without a time are chunked by ranges of this many event ids.
+UNTIMED_ID_RANGE = 1 << 16
 _DONE = len(STEPS)
 _IDENTITY = list(range(_DONE + 1))
 
@@ -64,11 +67,14 @@ def _events(events: DataFrame, text: bool, check: bool, exact: bool) -> DataFram
         fields.append(F.col("event_type").alias("type"))
     if check:
         fields.append(F.array(*[_advance(F.col("event_type"), s, exact) for s in _IDENTITY]).alias("adv"))
+    untimed_range = F.when(F.col("event_time").isNull(), F.floor(F.col("event_id") / UNTIMED_ID_RANGE))
     return events.select(
         "order_id",
-        F.date_trunc("hour", F.col("event_time")).alias("_hour"),
+        F.date_trunc("minute", F.col("event_time")).alias("_minute"),
+        untimed_range.alias("_ids"),
         F.struct(*fields).alias("_e"),
         F.when(F.col("event_type") == "ship", F.col("event_time")).alias("_ship_time"),
+        F.col("event_type").isNotNull().cast("long").alias("_typed"),
     )
 
 
@@ -83,19 +89,26 @@ def trail_summaries(
     """One row per order id (NULL ids form one row; orders without events are absent).
 
     ``event_sequence``: the event types joined by ``separator`` in trail
-    order.  ``steps_reached``: how far the trail gets through pick, pack,
-    qc, ship (4 means it passes the sequence check).  With ``facts`` also
+    order (NULL types are skipped).  ``steps_reached``: how far the trail
+    gets through pick, pack, qc, ship (4 means it passes the sequence
+    check).  Both are NULL for an order none of whose events has a type.  With ``facts`` also
     ``total_events`` and ``ship_time`` (earliest ship event time), from the
     same two aggregations.
     """
-    per_hour = _events(events, text, check, exact_steps).groupBy("order_id", "_hour").agg(
+    per_chunk = _events(events, text, check, exact_steps).groupBy("order_id", "_minute", "_ids").agg(
         F.array_sort(F.collect_list("_e")).alias("_evs"),
         F.count(F.lit(1)).alias("_n"),
         F.min("_ship_time").alias("_ship"),
+        F.sum("_typed").alias("_typed"),
     )
-    chunk = [F.col("_hour").isNull().alias("h_null"), F.col("_hour").alias("h")]
-    if text:
-        chunk.append(F.array_join(F.transform("_evs", lambda e: e["type"]), separator).alias("text"))
+    chunk = [
+        F.col("_minute").isNull().alias("m_null"),
+        F.col("_minute").alias("m"),
+        F.col("_ids").isNull().alias("i_null"),
+        F.col("_ids").alias("i"),
+    ]
+    if text:  # a chunk without any typed event contributes nothing, not an empty element
+        chunk.append(F.when(F.col("_typed") > 0, F.array_join(F.transform("_evs", lambda e: e["type"]), separator)).alias("text"))
     if check:
         table = F.aggregate(
             "_evs",
@@ -103,21 +116,24 @@ def trail_summaries(
             lambda acc, e: F.transform(acc, lambda s: s + F.element_at(e["adv"], s + 1)),
         )
         chunk.append(table.alias("table"))
-    per_order = per_hour.select("order_id", F.struct(*chunk).alias("_c"), "_n", "_ship").groupBy("order_id").agg(
+    per_order = per_chunk.select("order_id", F.struct(*chunk).alias("_c"), "_n", "_ship", "_typed").groupBy("order_id").agg(
         F.array_sort(F.collect_list("_c")).alias("_cs"),
         F.sum("_n").alias("_n"),
         F.min("_ship").alias("_ship"),
+        F.sum("_typed").alias("_typed"),
     )
+    # like a string aggregate, an order whose events all lack a type has no trail
+    has_trail = F.col("_typed") > 0
     out = [F.col("order_id")]
     if text:
-        out.append(F.array_join(F.transform("_cs", lambda c: c["text"]), separator).alias("event_sequence"))
+        out.append(F.when(has_trail, F.array_join(F.transform("_cs", lambda c: c["text"]), separator)).alias("event_sequence"))
     if check:
         composed = F.aggregate(
             "_cs",
             F.array(*[F.lit(s) for s in _IDENTITY]),
             lambda acc, c: F.transform(acc, lambda s: F.element_at(c["table"], s + 1)),
         )
-        out.append(F.element_at(composed, 1).alias("steps_reached"))
+        out.append(F.when(has_trail, F.element_at(composed, 1)).alias("steps_reached"))
     if facts:
         out += [F.col("_n").cast("long").alias("total_events"), F.col("_ship").alias("ship_time")]
     return per_order.select(*out)
