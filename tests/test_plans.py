@@ -58,3 +58,19 @@ def test_views_over_silver_prune_columns_and_push_filters(spark):
 def test_dedup_limits_rows_before_the_shuffle(spark):
     plan = _plan(silver.clean_events(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_stream_state_lookup_reads_only_touched_id_ranges(spark):
+    from pyspark.sql import functions as F
+
+    from orderline.sources.schemas import RAW_EVENTS
+    from orderline.sources.tables import read_table
+    from orderline.streaming.state import KeyedLog
+    from tests.arrivals import scratch
+
+    raw = read_table(spark, data_dir("sf0.001"), "raw_events")
+    log = KeyedLog(spark, scratch() + "/log", RAW_EVENTS, "event_id", 500)
+    log.append(raw, 0)
+    lookup = log.before(1, raw.filter(F.col("event_id").between(100, 120)))
+    lookup.collect()
+    assert "dynamicpruningexpression(_key_range" in _plan(lookup)
