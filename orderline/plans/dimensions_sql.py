@@ -15,7 +15,7 @@ _EMPLOYEE_VALUES = "employee_id, name, role, shift_start, shift_end, hub_id"
 _DIM_EMPLOYEE = f"employee_sk, {_EMPLOYEE_VALUES}, start_date, end_date, current_flag"
 
 
-def _customer_ctes() -> dict[str, str]:
+def customer_ctes() -> dict[str, str]:
     ctes = clean_ctes()
     ctes["seed"] = f"""SELECT CAST(row_number() OVER (ORDER BY customer_id ASC NULLS LAST) AS BIGINT) AS customer_sk, {_CUSTOMER_VALUES},
         DATE '2024-07-01' AS start_date, CAST(NULL AS DATE) AS end_date, 'Y' AS current_flag FROM customers_clean"""
@@ -30,7 +30,7 @@ def _customer_ctes() -> dict[str, str]:
     return ctes
 
 
-def _employee_ctes() -> dict[str, str]:
+def employee_ctes() -> dict[str, str]:
     ctes = clean_ctes()
     parsed = f"employee_id, name, role, {shift('shift_start')} AS shift_start, {shift('shift_end')} AS shift_end, hub_id"
     ctes["seed"] = f"""SELECT CAST(row_number() OVER (ORDER BY employee_id ASC NULLS LAST) AS BIGINT) AS employee_sk, {parsed},
@@ -67,8 +67,8 @@ def _blank(cols: list[str], numeric: set[str]) -> str:
     return " OR ".join(parts)
 
 
-CUSTOMER_DIMENSION_SEED_SQL = with_ctes(_customer_ctes(), "SELECT * FROM seed")
-EMPLOYEE_DIMENSION_SEED_SQL = with_ctes(_employee_ctes(), "SELECT * FROM seed")
+CUSTOMER_DIMENSION_SEED_SQL = with_ctes(customer_ctes(), "SELECT * FROM seed")
+EMPLOYEE_DIMENSION_SEED_SQL = with_ctes(employee_ctes(), "SELECT * FROM seed")
 
 _SNAPSHOT = ["segment", "city", "state", "email", "phone"]
 _CHANGE = ["customer_name", "email", "phone", "segment", "city", "state"]
@@ -83,28 +83,28 @@ def _build(ctes: dict[str, str], src: str, values: str, key: str, sk: str, dim_c
 
 
 CUSTOMER_DIMENSION_MERGE_SQL = _build(
-    _customer_ctes(), "reload_clean", _CUSTOMER_VALUES, "customer_id", "customer_sk", _DIM_CUSTOMER, _plain(_SNAPSHOT), False
+    customer_ctes(), "reload_clean", _CUSTOMER_VALUES, "customer_id", "customer_sk", _DIM_CUSTOMER, _plain(_SNAPSHOT), False
 )
 CUSTOMER_DIMENSION_MERGE_REOPEN_SQL = _build(
-    _customer_ctes(), "reload_clean", _CUSTOMER_VALUES, "customer_id", "customer_sk", _DIM_CUSTOMER, _plain(_SNAPSHOT), True
+    customer_ctes(), "reload_clean", _CUSTOMER_VALUES, "customer_id", "customer_sk", _DIM_CUSTOMER, _plain(_SNAPSHOT), True
 )
 CUSTOMER_SEGMENT_MERGE_SQL = _build(
-    _customer_ctes(), "reload_clean", _CUSTOMER_VALUES, "customer_id", "customer_sk", _DIM_CUSTOMER, _plain(["segment"]), False
+    customer_ctes(), "reload_clean", _CUSTOMER_VALUES, "customer_id", "customer_sk", _DIM_CUSTOMER, _plain(["segment"]), False
 )
 CUSTOMER_CHANGE_MERGE_SQL = _build(
-    _customer_ctes(), "changes", _CUSTOMER_VALUES, "customer_id", "customer_sk", _DIM_CUSTOMER, _blank(_CHANGE, {"phone"}), False
+    customer_ctes(), "changes", _CUSTOMER_VALUES, "customer_id", "customer_sk", _DIM_CUSTOMER, _blank(_CHANGE, {"phone"}), False
 )
 CUSTOMER_CHANGE_REOPEN_SQL = _build(
-    _customer_ctes(), "changes", _CUSTOMER_VALUES, "customer_id", "customer_sk", _DIM_CUSTOMER, _blank(_CHANGE, {"phone"}), True
+    customer_ctes(), "changes", _CUSTOMER_VALUES, "customer_id", "customer_sk", _DIM_CUSTOMER, _blank(_CHANGE, {"phone"}), True
 )
 EMPLOYEE_DIMENSION_MERGE_SQL = _build(
-    _employee_ctes(), "reload_clean", _EMPLOYEE_VALUES, "employee_id", "employee_sk", _DIM_EMPLOYEE, _plain(_EMPLOYEE), False
+    employee_ctes(), "reload_clean", _EMPLOYEE_VALUES, "employee_id", "employee_sk", _DIM_EMPLOYEE, _plain(_EMPLOYEE), False
 )
 EMPLOYEE_DIMENSION_MERGE_REOPEN_SQL = _build(
-    _employee_ctes(), "reload_clean", _EMPLOYEE_VALUES, "employee_id", "employee_sk", _DIM_EMPLOYEE, _plain(_EMPLOYEE), True
+    employee_ctes(), "reload_clean", _EMPLOYEE_VALUES, "employee_id", "employee_sk", _DIM_EMPLOYEE, _plain(_EMPLOYEE), True
 )
 MASKED_CUSTOMER_DIMENSION_SQL = with_ctes(
-    _customer_ctes(),
+    customer_ctes(),
     "SELECT customer_sk, customer_id, customer_name, 'masked@email.com' AS email, phone, segment, city, state, start_date, end_date, current_flag FROM seed",
 )
 
@@ -124,7 +124,7 @@ def _changes(before: str, after: str, key: str, columns: list[str]) -> str:
 
 
 CUSTOMER_TABLE_CHANGES_SQL = with_ctes(
-    _customer_ctes(), _changes("customers_clean", "reload_clean", "customer_id", CUSTOMER_COLUMNS)
+    customer_ctes(), _changes("customers_clean", "reload_clean", "customer_id", CUSTOMER_COLUMNS)
 )
 EMPLOYEE_TABLE_CHANGES_SQL = with_ctes(
     {
@@ -133,3 +133,10 @@ EMPLOYEE_TABLE_CHANGES_SQL = with_ctes(
     },
     _changes("employees_clean", "reload_clean", "employee_id", EMPLOYEE_COLUMNS),
 )
+
+# The current versions after the change stream, as one batch applies it.
+CUSTOMER_DIMENSION_STREAM_SQL = (
+    "SELECT customer_id, customer_name, email, phone, segment, city, state, current_flag FROM ("
+    + CUSTOMER_CHANGE_REOPEN_SQL
+    + ") WHERE current_flag = 'Y' AND customer_id IS NOT NULL"
+)

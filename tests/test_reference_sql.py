@@ -4,7 +4,22 @@ from __future__ import annotations
 
 import pytest
 
-from orderline.plans import access, access_sql, dimensions, dimensions_sql, quality, quality_sql, reports, reports_sql, silver, silver_sql
+from orderline.plans import (
+    access,
+    access_sql,
+    dimensions,
+    dimensions_sql,
+    loads,
+    loads_sql,
+    quality,
+    quality_sql,
+    reports,
+    reports_sql,
+    silver,
+    silver_sql,
+)
+from orderline.streaming import jobs as streams
+from orderline.streaming import jobs_sql
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
@@ -75,6 +90,16 @@ PAIRS = [
     (dimensions.employee_dimension_merge_reopen, dimensions_sql.EMPLOYEE_DIMENSION_MERGE_REOPEN_SQL),
     (dimensions.customer_table_changes, dimensions_sql.CUSTOMER_TABLE_CHANGES_SQL),
     (dimensions.employee_table_changes, dimensions_sql.EMPLOYEE_TABLE_CHANGES_SQL),
+    (loads.bronze_load, loads_sql.BRONZE_LOAD_SQL),
+    (loads.silver_refresh, loads_sql.SILVER_REFRESH_SQL),
+    (loads.gold_refresh, loads_sql.GOLD_REFRESH_SQL),
+    (loads.end_to_end_refresh, loads_sql.END_TO_END_REFRESH_SQL),
+    (loads.next_day_refresh, loads_sql.NEXT_DAY_REFRESH_SQL),
+    (streams.bronze_incremental_load, jobs_sql.BRONZE_INCREMENTAL_LOAD_SQL),
+    (streams.clean_events_stream, jobs_sql.CLEAN_EVENTS_STREAM_SQL),
+    (streams.throughput_stream, jobs_sql.THROUGHPUT_STREAM_SQL),
+    (streams.anomaly_stream, jobs_sql.ANOMALY_STREAM_SQL),
+    (streams.customer_dimension_stream, jobs_sql.CUSTOMER_DIMENSION_STREAM_SQL),
 ]
 
 SCALES = ["sf0.001", "odd"]
