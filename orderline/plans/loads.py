@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -180,15 +181,18 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = FI
     its own log rows, and the bronze streams skip files already loaded.
     """
     wh = _warehouse(spark, workspace, "warehouse")
-    _first_load(wh, source_dir, as_of, now)
-    log_exceptions(wh, now, "first-load")
-    wh.replace_all(
-        "dims",
-        {
-            "dim_customers": scd.init_dim_customers(wh.current("silver", "customers_clean"), as_of),
-            "dim_employees": scd.init_dim_employees(wh.current("silver", "employees_clean"), as_of),
-        },
-    )
+    wh.load_bronze(source_dir, tuple(RAW_TABLES))
+    refresh_silver(wh, now)
+    # the logs and the dimension seeds read only silver: run them side by side
+    steps = [
+        lambda: log_anomalies(wh, as_of, now, "first-load"),
+        lambda: log_exceptions(wh, now, "first-load"),
+        lambda: wh.replace("dims", "dim_customers", scd.init_dim_customers(wh.current("silver", "customers_clean"), as_of)),
+        lambda: wh.replace("dims", "dim_employees", scd.init_dim_employees(wh.current("silver", "employees_clean"), as_of)),
+    ]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
     refresh_gold(wh)
     tables = {n: wh.bronze(n) for n in RAW_TABLES}
     tables.update({n: wh.current("silver", n) for n in SILVER_TABLES})

@@ -51,6 +51,11 @@ def _batch_writer(spark: SparkSession, name: str, declared: T.StructType, bronze
     def write(batch: DataFrame, batch_id: int) -> None:
         files = [r[0] for r in batch.select(F.input_file_name()).distinct().collect()]
         check_files(spark, files, declared, fmt)
+        # a batch of few large files is spread over the cores so that later
+        # scans of bronze run in parallel; batches of many files are kept as read
+        cores = spark.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < cores:
+            batch = batch.repartition(cores)
         append_rows(batch, f"{bronze_dir}/{name}", f"batch-{batch_id:09d}")
 
     return write
