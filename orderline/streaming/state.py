@@ -33,12 +33,29 @@ class VersionedTable:
 def upsert_latest(previous: DataFrame, batch: DataFrame, keys: Sequence[str], recency: str) -> tuple[DataFrame, DataFrame]:
     """Rank a batch against the previous newest rows of the same keys.
 
-    ``previous`` holds the newest row of (at least) every key in ``batch``.
-    Returns ``(removed, added)``: previous rows that lost their place and the
-    new newest rows.  NULL keys form one key.
+    ``previous`` holds at most one row per key: the newest row of (at
+    least) every key in ``batch``.  Returns ``(removed, added)``: previous
+    rows that lost their place and the new newest rows.  Every previous key
+    has a winner, so one left join of the winners with the previous rows on
+    the key pairs them; NULL keys form one key.
     """
+    from pyspark.sql import functions as F
+
+    columns = previous.columns
     winners = latest_per_key(previous.unionByName(batch), keys, recency)
-    return previous.exceptAll(winners), winners.exceptAll(previous)
+    old = previous.select(*[F.col(c).alias(f"_p_{c}") for c in columns], F.lit(True).alias("_had"))
+    cond = None
+    for k in keys:
+        eq = F.col(k).eqNullSafe(F.col(f"_p_{k}"))
+        cond = eq if cond is None else cond & eq
+    paired = winners.join(old, cond, "left")
+    same = F.col("_had").isNotNull()
+    for c in columns:
+        same = same & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+    changed = paired.filter(~same)
+    added = changed.select(*columns)
+    removed = changed.filter(F.col("_had").isNotNull()).select(*[F.col(f"_p_{c}").alias(c) for c in columns])
+    return removed, added
 
 
 class KeyedLog:
