@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderline.operators import cleaning, metrics, quality, scd
 from orderline.plans import calendar
-from orderline.sources.schemas import ANOMALY_LOG, DIM_CUSTOMERS, RAW_EMPLOYEES, RAW_EVENTS
+from orderline.sources.schemas import ANOMALY_LOG, DIM_CUSTOMERS, RAW_EMPLOYEES
 from orderline.sources.tables import read_table
 from orderline.streaming import jobs
 from orderline.streaming.state import VersionedTable
