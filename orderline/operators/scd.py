@@ -125,6 +125,7 @@ def merge_dimension(
     as_of: dt.date,
     compare: str = "plain",
     reopen: bool = False,
+    start_key: int | None = None,
 ) -> DataFrame:
     """Keyed comparison of ``source`` (one row per key) with current versions.
 
@@ -134,9 +135,10 @@ def merge_dimension(
     * with ``reopen`` an expired version also gets its successor in the same
       run, carrying the source values.
 
-    New versions are keyed after the largest key in use, in business-key
-    order, NULLs last.  One full outer join on the business key decides
-    every row.
+    New versions are keyed after the largest key in use (or after
+    ``start_key`` when ``dim`` holds only part of the dimension), in
+    business-key order, NULLs last.  One full outer join on the business key
+    decides every row.
     """
     columns = dim.columns
     flag = F.col("current_flag")
@@ -165,7 +167,8 @@ def merge_dimension(
         joined.filter(adds).select(*[F.col(f"_s_{c}").alias(c) for c in value_columns]),
         as_of,
     )
-    keyed = assign_surrogate_keys(new_rows, [business_key], max_key(dim, surrogate_key), surrogate_key)
+    start = max_key(dim, surrogate_key) if start_key is None else start_key
+    keyed = assign_surrogate_keys(new_rows, [business_key], start, surrogate_key)
     return history.unionByName(kept).unionByName(keyed.select(*columns))
 
 
@@ -220,7 +223,9 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(upserts, ["customer_id"], "change_seq", nulls_newest=False)
 
 
-def merge_customer_changes(dim: DataFrame, changes: DataFrame, as_of: dt.date, reopen: bool = False) -> DataFrame:
+def merge_customer_changes(
+    dim: DataFrame, changes: DataFrame, as_of: dt.date, reopen: bool = False, start_key: int | None = None
+) -> DataFrame:
     """H6 (and H7 with ``reopen``): apply captured change rows to the customer dimension.
 
     The newest INSERT/UPDATE row per customer is compared with the current
@@ -238,6 +243,7 @@ def merge_customer_changes(dim: DataFrame, changes: DataFrame, as_of: dt.date, r
         as_of=as_of,
         compare="coalesce",
         reopen=reopen,
+        start_key=start_key,
     )
 
 

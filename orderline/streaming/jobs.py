@@ -30,6 +30,7 @@ from orderline.streaming.state import KeyedLog, VersionedTable, upsert_latest
 AVAILABLE_NOW = {"availableNow": True}
 THROUGHPUT = schema_of("hub_id bigint, event_hour timestamp_ntz, events_per_hour bigint")
 APPLIED_CHANGES = schema_of("customer_id bigint, change_seq bigint")
+MAX_KEY = schema_of("max_key bigint")
 
 
 def _stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -148,6 +149,16 @@ def throughput_stream(spark: SparkSession, source_dir: str, workspace: str | Non
 # -- customer dimension -----------------------------------------------------
 
 
+# Width of the customer-id ranges the dimension logs are partitioned by.
+CUSTOMER_ID_RANGE = 1 << 16
+
+
+def _customer_logs(spark: SparkSession, state_dir: str, id_range: int) -> tuple[KeyedLog, KeyedLog]:
+    versions = KeyedLog(spark, f"{state_dir}/dim_versions", DIM_CUSTOMERS, "customer_sk", id_range, lookup="customer_id")
+    applied = KeyedLog(spark, f"{state_dir}/applied_changes", APPLIED_CHANGES, "customer_id", id_range)
+    return versions, applied
+
+
 def maintain_customer_dimension(
     spark: SparkSession,
     changes_path: str,
@@ -156,30 +167,45 @@ def maintain_customer_dimension(
     as_of: dt.date,
     trigger: dict = AVAILABLE_NOW,
     files_per_batch: int | None = 1,
+    id_range: int = CUSTOMER_ID_RANGE,
 ) -> None:
     """Apply each batch of captured customer changes to the dimension, once.
 
-    A change row whose ``change_seq`` is not above the last one applied to
-    its customer is a replay (or arrived after a newer change) and is
-    skipped; so replays, batch boundaries and restarts do not change the
-    current versions.
+    The dimension is a log of version states (newest state per surrogate
+    key) partitioned by customer-id range, so a batch reads only the
+    versions of the customers it changes and appends only what it expires
+    or adds.  A change row whose ``change_seq`` is not above the last one
+    applied to its customer is a replay (or arrived after a newer change)
+    and is skipped; so replays, batch boundaries and restarts do not change
+    the current versions.  New surrogate keys continue after the largest
+    key so far, kept as a one-row table per batch.
     """
-    dims = VersionedTable(spark, f"{state_dir}/dim_customers", DIM_CUSTOMERS)
-    applied = VersionedTable(spark, f"{state_dir}/applied_changes", APPLIED_CHANGES)
+    versions, applied = _customer_logs(spark, state_dir, id_range)
+    top = VersionedTable(spark, f"{state_dir}/max_key", MAX_KEY)
+    if not versions.exists():  # first start: the seed is the state before batch 0
+        versions.append(seed, -1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dim = seed if batch_id == 0 else dims.read(batch_id)
-        done = applied.read(batch_id)
         upserts = batch.filter(F.col("action").isin("INSERT", "UPDATE"))
+        done = applied.before(batch_id, upserts)
         cond = upserts["customer_id"].eqNullSafe(done["customer_id"]) & (upserts["change_seq"] <= done["change_seq"])
         fresh = upserts.join(done, cond, "left_anti")
-        dims.write(batch_id + 1, scd.merge_customer_changes(dim, fresh, as_of, reopen=True))
-        seen = done.unionByName(fresh.select("customer_id", "change_seq"))
-        applied.write(batch_id + 1, seen.groupBy("customer_id").agg(F.max("change_seq").alias("change_seq")))
+        current = versions.before(batch_id, fresh).filter(F.col("current_flag") == scd.CURRENT)
+        start = scd.max_key(seed, "customer_sk") if batch_id == 0 else top.read(batch_id).first()[0]
+        merged = scd.merge_customer_changes(current, fresh, as_of, reopen=True, start_key=start)
+        versions.append(merged, batch_id)
+        applied.append(fresh.groupBy("customer_id").agg(F.max("change_seq").alias("change_seq")), batch_id)
+        new_top = merged.agg(F.greatest(F.coalesce(F.max("customer_sk"), F.lit(0)), F.lit(start)).alias("max_key"))
+        top.write(batch_id + 1, new_top)
 
     _run(_stream(spark, changes_path, CUSTOMERS_STREAM, files_per_batch), handle, f"{state_dir}/_checkpoint", trigger)
 
 
+def customer_versions(spark: SparkSession, state_dir: str, id_range: int = CUSTOMER_ID_RANGE) -> DataFrame:
+    """Every version of the stream-maintained customer dimension."""
+    return _customer_logs(spark, state_dir, id_range)[0].current()
+
+
 def customer_dimension_stream(
     spark: SparkSession,
     source_dir: str,
@@ -192,9 +218,7 @@ def customer_dimension_stream(
     state_dir = workspace or new_run_dir(spark, "customer_dimension_stream")
     seed = scd.init_dim_customers(cleaning.customers_clean(read_table(spark, source_dir, "raw_customers")), first_as_of)
     maintain_customer_dimension(spark, _source(source_dir, "customers_stream"), seed, state_dir, as_of, trigger)
-    dim = VersionedTable(spark, f"{state_dir}/dim_customers", DIM_CUSTOMERS).latest()
-    if not dim.take(1):
-        dim = seed
+    dim = customer_versions(spark, state_dir)
     current = dim.filter((F.col("current_flag") == "Y") & F.col("customer_id").isNotNull())
     return current.select("customer_id", "customer_name", "email", "phone", "segment", "city", "state", "current_flag")
 

@@ -72,8 +72,11 @@ class KeyedLog:
 
     BUCKET, BATCH = "_key_range", "_batch_id"
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, width: int):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, width: int, lookup: str | None = None):
+        """``key`` identifies a row's newest state; ``lookup`` (default ``key``)
+        is the column batches look rows up by and the log is partitioned on."""
         self.spark, self.path, self.schema, self.key, self.width = spark, path, schema, key, width
+        self.lookup = lookup or key
 
     def _range(self, c: str):
         from pyspark.sql import functions as F
@@ -94,28 +97,32 @@ class KeyedLog:
         return self._newest(self._all()).select(*self.schema.fieldNames())
 
     def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
-        """Newest rows, as of the batches before ``batch_id``, of the keys in ``keys``.
+        """Newest rows, as of the batches before ``batch_id``, whose lookup
+        column holds a value of ``keys``.
 
-        Non-NULL keys are matched with plain equality on the key range and
+        Non-NULL values are matched with plain equality on the key range and
         the key, which lets Spark prune the log to the ranges present in
         ``keys``; the NULL key has its own range partition.
         """
         from pyspark.sql import functions as F
 
         log = self._all().filter(F.col(self.BATCH) < batch_id)
-        wanted = keys.filter(F.col(self.key).isNotNull()).select(
-            F.col(self.key).alias("_k"), self._range(self.key).alias("_r")
+        wanted = keys.filter(F.col(self.lookup).isNotNull()).select(
+            F.col(self.lookup).alias("_k"), self._range(self.lookup).alias("_r")
         ).distinct()
-        cond = (F.col(self.BUCKET) == F.col("_r")) & (F.col(self.key) == F.col("_k"))
+        cond = (F.col(self.BUCKET) == F.col("_r")) & (F.col(self.lookup) == F.col("_k"))
         found = log.join(wanted, cond, "left_semi")
-        if keys.filter(F.col(self.key).isNull()).take(1):
-            found = found.unionByName(log.filter(F.col(self.BUCKET).isNull() & F.col(self.key).isNull()))
+        if keys.filter(F.col(self.lookup).isNull()).take(1):
+            found = found.unionByName(log.filter(F.col(self.BUCKET).isNull() & F.col(self.lookup).isNull()))
         return self._newest(found).select(*self.schema.fieldNames())
 
+    def exists(self) -> bool:
+        return committed_or_present(self.spark, self.path)
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         from pyspark.sql import functions as F
 
-        out = rows.select(*self.schema.fieldNames()).withColumn(self.BATCH, F.lit(batch_id).cast("long")).withColumn(self.BUCKET, self._range(self.key))
+        out = rows.select(*self.schema.fieldNames()).withColumn(self.BATCH, F.lit(batch_id).cast("long")).withColumn(self.BUCKET, self._range(self.lookup))
         out.write.mode("append").partitionBy(self.BUCKET).parquet(self.path)
 
 

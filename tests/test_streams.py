@@ -74,8 +74,8 @@ def test_customer_dimension_stream_ignores_replays_and_batching(spark, folder):
     landing = split_into_files(os.path.join(folder, "customers_stream.parquet"), 4)
     state = scratch()
     seed = scd.init_dim_customers(cleaning.customers_clean(read_table(spark, folder, "raw_customers")), calendar.FIRST_AS_OF)
-    jobs.maintain_customer_dimension(spark, landing, seed, state, calendar.RELOAD_AS_OF)
-    streamed = VersionedTable(spark, f"{state}/dim_customers", DIM_CUSTOMERS).latest()
+    jobs.maintain_customer_dimension(spark, landing, seed, state, calendar.RELOAD_AS_OF, id_range=50)
+    streamed = jobs.customer_versions(spark, state, id_range=50)
     batch = scd.merge_customer_changes(seed, read_table(spark, folder, "customers_stream"), calendar.RELOAD_AS_OF, reopen=True)
 
     def current(dim):
@@ -138,7 +138,7 @@ def test_replayed_batches_change_nothing(spark, folder):
     dim_state = scratch()
     seed = scd.init_dim_customers(cleaning.customers_clean(read_table(spark, folder, "raw_customers")), calendar.FIRST_AS_OF)
     jobs.maintain_customer_dimension(spark, changes_landing, seed, dim_state, calendar.RELOAD_AS_OF)
-    dim_before = _rows(VersionedTable(spark, f"{dim_state}/dim_customers", DIM_CUSTOMERS).latest())
+    dim_before = _rows(jobs.customer_versions(spark, dim_state))
     _forget_last_commit(f"{dim_state}/_checkpoint")
     jobs.maintain_customer_dimension(spark, changes_landing, seed, dim_state, calendar.RELOAD_AS_OF)
-    assert _rows(VersionedTable(spark, f"{dim_state}/dim_customers", DIM_CUSTOMERS).latest()) == dim_before
+    assert _rows(jobs.customer_versions(spark, dim_state)) == dim_before
