@@ -1,5 +1,6 @@
 """Continuous jobs: incremental bronze, clean events, hourly throughput,
-customer dimension and anomaly detection, each driven by a file stream.
+the change-fed customer dimension, the scheduled segment merge and anomaly
+detection, each driven by a file stream.
 
 Every job takes ``trigger``: ``{"availableNow": True}`` (the default)
 consumes what has arrived and stops, which is how a scheduler runs it;
