@@ -172,11 +172,15 @@ def merge_dimension(
     return history.unionByName(kept).unionByName(keyed.select(*columns))
 
 
-def merge_dim_customers(dim: DataFrame, customers: DataFrame, as_of: dt.date, reopen: bool = False) -> DataFrame:
-    """H4: snapshot merge tracking segment, city, state, email and phone by ``!=``.
+def merge_dim_customers(
+    dim: DataFrame, customers: DataFrame, as_of: dt.date, reopen: bool = False, compare: str = "plain"
+) -> DataFrame:
+    """H4: snapshot merge tracking segment, city, state, email and phone.
 
-    Without ``reopen`` a changed customer is expired and gets its successor
-    only at the next merge.
+    By default values compare with ``!=``, so a change to or from NULL is
+    missed; ``compare="null_safe"`` sees it, ``"coalesce"`` reads NULL as
+    '' or 0.  Without ``reopen`` a changed customer is expired and gets its
+    successor only at the next merge.
     """
     return merge_dimension(
         dim,
@@ -186,11 +190,14 @@ def merge_dim_customers(dim: DataFrame, customers: DataFrame, as_of: dt.date, re
         value_columns=CUSTOMER_VALUES,
         tracked=SNAPSHOT_TRACKED,
         as_of=as_of,
+        compare=compare,
         reopen=reopen,
     )
 
 
-def merge_dim_employees(dim: DataFrame, employees: DataFrame, as_of: dt.date, reopen: bool = False) -> DataFrame:
+def merge_dim_employees(
+    dim: DataFrame, employees: DataFrame, as_of: dt.date, reopen: bool = False, compare: str = "plain"
+) -> DataFrame:
     """H5: snapshot merge tracking role, parsed shift times and hub (not the name)."""
     return merge_dimension(
         dim,
@@ -200,6 +207,7 @@ def merge_dim_employees(dim: DataFrame, employees: DataFrame, as_of: dt.date, re
         value_columns=EMPLOYEE_VALUES,
         tracked=EMPLOYEE_TRACKED,
         as_of=as_of,
+        compare=compare,
         reopen=reopen,
     )
 

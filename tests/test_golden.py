@@ -151,3 +151,15 @@ def test_scd_scenario(spark, w):
     assert both.select("customer_sk").distinct().count() == 5
     segments = scd.merge_customer_segments(seed, snapshot, day2)
     assert segments.count() == 3 and _current(segments) == [1, 2, 3]
+
+
+def test_null_safe_merge_sees_a_change_from_null(spark, w):
+    day2 = dt.date(2024, 3, 11)
+    seed = scd.init_dim_customers(w["customers_clean"], golden.AS_OF)
+    snapshot = _next_snapshot(spark, w)
+    strict = scd.merge_dim_customers(seed, snapshot, day2, compare="null_safe")
+    assert strict.count() == 3 and _current(strict) == [3]  # 1 moved city, 2 gained an email
+    blank = scd.merge_dim_customers(seed, snapshot, day2, compare="coalesce")
+    assert _current(blank) == [3]
+    with pytest.raises(ValueError):
+        scd.merge_dim_customers(seed, snapshot, day2, compare="fuzzy")
