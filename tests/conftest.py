@@ -7,12 +7,12 @@ TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
 import pytest
 
 from orderline.session import build_session
+from orderline.sources.workspace import shared_root
 from orderline.sources.schemas import INPUT_TABLES
 
 
@@ -25,15 +25,10 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = build_session(
-        "orderline-tests",
-        master="local[8]",
-        shuffle_partitions=8,
-        conf={"spark.checkpoint.dir": scratch, "spark.driver.memory": "8g"},
-    )
+    session = build_session("orderline-tests", master="local[8]", shuffle_partitions=8, conf={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
+    if not session.conf.get("spark.checkpoint.dir", None):  # only where the environment sets none
+        shared_root(session)
     yield session
 
 
