@@ -152,6 +152,12 @@ def publish_views(views: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def read_view(spark: SparkSession, name: str, limit: int | None = None) -> DataFrame:
+    """A published view, whole or its first ``limit`` rows (an unordered peek)."""
+    view = spark.table(name)
+    return view if limit is None else view.limit(limit)
+
+
 def refresh_gold(wh: Warehouse) -> DataFrame:
     views = gold_views(wh)
     publish_views(views)

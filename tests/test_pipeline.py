@@ -77,6 +77,8 @@ def test_gold_views_are_published(spark, source):
     assert set(counts) == set(loads.GOLD_VIEWS)
     assert counts["kpi_sla_score"] == 1
     assert spark.table("vw_sla_status").count() == counts["vw_sla_status"]
+    assert loads.read_view(spark, "vw_sla_status", limit=5).count() == min(5, counts["vw_sla_status"])
+    assert loads.read_view(spark, "kpi_sla_score").count() == 1
 
 
 def test_only_new_anomalies_rerun_appends_nothing(spark, source):
