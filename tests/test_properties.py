@@ -71,3 +71,20 @@ def test_round_ratio_is_exact_half_away_from_zero(spark, n, d):
 def test_percent_rounds_half_up(spark):
     row = spark.range(1).select(percent(F.lit(2), F.lit(3)).alias("a"), percent(F.lit(1), F.lit(8)).alias("b"), percent(F.lit(1), F.lit(0)).alias("c")).collect()[0]
     assert (row.a, row.b, row.c) == (66.67, 12.5, None)
+
+
+def test_surrogate_keys_equal_a_global_rank_across_partitions(spark):
+    from orderline.operators.scd import assign_surrogate_keys
+
+    # made-up keys: sparse, shuffled over many partitions, one NULL
+    rows = spark.range(0, 3000).select((F.col("id") * 7919 % 100003).alias("k")).union(spark.createDataFrame([(None,)], "k long"))
+    rows = rows.repartition(13)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # keep several sorted ranges
+    try:
+        keyed_df = assign_surrogate_keys(rows, ["k"], 41, "sk")
+        keyed = keyed_df.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    ordered = sorted(keyed, key=lambda r: (r.k is None, r.k or 0))
+    assert [r.sk for r in ordered] == list(range(42, 42 + len(ordered)))
+    assert ordered[-1].k is None
