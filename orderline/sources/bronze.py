@@ -11,6 +11,7 @@ so a replayed batch rewrites its own rows instead of adding copies.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,7 +89,7 @@ def load_bronze(
             reader.load(path)
             .writeStream.foreachBatch(_batch_writer(spark, name, declared, bronze_dir, fmt))
             .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-            .queryName(f"bronze_{name}_{os.path.basename(checkpoint_dir)}")
+            .queryName(f"bronze_{name}_{uuid.uuid4().hex[:8]}")
             .trigger(**trigger)
             .start()
         )
