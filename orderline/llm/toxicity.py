@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
 import unicodedata
+import zlib
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -13,10 +13,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderline.llm.text import words_of
+from orderline.sources.workspace import ensure_checkpoint_dir
+
 SAMPLE_ROWS = 20_000  # labelled documents that the lexicon is learned from, at most
 LEXICON_ENTRIES = 2_000
 MIN_DOCS = 3  # labelled documents that an entry must occur in
 MIN_LOG_ODDS = 2.0
+MIN_EVIDENCE = 16.0  # log-likelihood by which an entry must beat chance; chance alone reaches it once in ten million entries
 STEM_LETTERS = range(4, 9)
 
 #: Characters drawn like Latin letters, and digits and signs used in their place.
@@ -49,11 +53,11 @@ def fold(text: str | None) -> str:
 
 @dataclass
 class Lexicon:
-    """Weighted entries (`` stem`` or `` word ``, folded), phrases in which an entry is harmless, and how density becomes a score."""
+    """Weighted entries (`` stem`` or `` word ``, folded), phrases in which an entry is harmless, and how weight per length and in all become a score."""
 
     weights: dict[str, float] = field(default_factory=dict)
     exceptions: list[str] = field(default_factory=list)
-    slope: float = 0.0
+    slopes: tuple[float, float] = (0.0, 0.0)
     offset: float = -4.0
 
     def automaton(self) -> ahocorasick.Automaton:
@@ -66,18 +70,27 @@ class Lexicon:
         return found
 
 
-def weigh(text: str | None, automaton: ahocorasick.Automaton) -> float:
-    """Weight of the entries in a text per hundred words; an entry inside an exception phrase does not count."""
-    folded = fold(text)
+def weigh(text: str | None, automaton: ahocorasick.Automaton) -> tuple[float, float]:
+    """Weight of the entries in a text, per hundred words and in all.
+
+    A word counts once, with its heaviest entry, and not at all inside an
+    exception phrase.
+    """
+    folded, words = fold(text), {}
     if not len(automaton):
-        return 0.0
-    hits = [(end - n + 1, end + 1, weight) for end, (n, weight) in automaton.iter(folded)]
-    if not hits:
-        return 0.0
-    harmless = [(a, b) for a, b, weight in hits if weight == 0]
-    covered = set().union(*(range(a, b) for a, b in harmless)) if harmless else ()
-    total = sum(weight for a, b, weight in hits if weight and a + 1 not in covered)
-    return 100 * total / max(len(folded.split()), 1)
+        return 0.0, 0.0
+    harmless = []
+    for end, (n, weight) in automaton.iter(folded):
+        at = end - n + 1
+        if weight:
+            words[at] = max(weight, words.get(at, 0.0))
+        else:
+            harmless.append((at, end))
+    for start, end in harmless:
+        for at in range(start, end):
+            words.pop(at, None)
+    total = sum(words.values())
+    return (100 * total / len(folded.split()), total) if total else (0.0, 0.0)
 
 
 def folded_words(text: Column) -> Column:
@@ -90,6 +103,22 @@ def folded_words(text: Column) -> Column:
     return words(text)
 
 
+def sketch(text: Column) -> Column:
+    """Smallest hash of a text's word triples, which near copies mostly share."""
+
+    @F.pandas_udf("long")
+    def smallest(texts: pd.Series) -> pd.Series:
+        def of(text: str | None) -> int:
+            words = words_of(text)
+            codes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+            mixed = (codes[:-2] * np.uint64(0x9E3779B97F4A7C15) + codes[1:-1]) * np.uint64(0xC2B2AE3D27D4EB4F) + codes[2:] if len(codes) > 2 else codes
+            return int(mixed.min() >> np.uint64(1)) if len(mixed) else 0
+
+        return pd.Series([of(t) for t in texts], dtype="int64")
+
+    return smallest(text)
+
+
 def choose_entries(counts: pd.DataFrame, toxic_docs: int, clean_docs: int) -> dict[str, float]:
     """Entries with their log-odds from ``counts(entry, toxic, clean)``.
 
@@ -97,7 +126,9 @@ def choose_entries(counts: pd.DataFrame, toxic_docs: int, clean_docs: int) -> di
     shorter one it begins with, the longer one is kept, as it says more.
     """
     odds = np.log((counts.toxic + 0.5) / (toxic_docs + 1)) - np.log((counts.clean + 0.5) / (clean_docs + 1))
-    strong = counts.assign(odds=odds)[(odds >= MIN_LOG_ODDS) & (counts.toxic >= MIN_DOCS)]
+    seen, base = counts.toxic + counts.clean, toxic_docs / (toxic_docs + clean_docs)
+    evidence = counts.toxic * np.log(counts.toxic / seen / base) + counts.clean * np.log(np.maximum(counts.clean, 1) / seen / (1 - base))
+    strong = counts.assign(odds=odds)[(odds >= MIN_LOG_ODDS) & (evidence >= MIN_EVIDENCE)]
     by = dict(zip(strong.entry, strong.toxic))
     longer = Counter()
     for entry, n in by.items():
@@ -107,26 +138,27 @@ def choose_entries(counts: pd.DataFrame, toxic_docs: int, clean_docs: int) -> di
     return dict(zip(kept.entry, kept.odds.round(4)))
 
 
-def fit_score(density: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a ridge logistic regression on the logarithm of density."""
-    x = np.column_stack([np.log1p(density), np.ones(len(density))])
-    beta = np.zeros(2)
+def fit_score(density: np.ndarray, total: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
+    """Slopes and offset of a ridge logistic regression on the logarithms of both weights."""
+    x = np.column_stack([np.log1p(density), np.log1p(total), np.ones(len(density))])
+    beta = np.zeros(3)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + 0.05 * np.eye(2), x.T @ (toxic - p) - 0.05 * beta)
+        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + 0.05 * np.eye(3), x.T @ (toxic - p) - 0.05 * beta)
         beta += step
         if np.abs(step).max() < 1e-6:
             break
-    return float(beta[0]), float(beta[1])
+    return tuple(map(float, beta))
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lexicon:
-    """Lexicon from the texts that ``labels(doc_id, toxic)`` marks, ``sample_rows`` of them at most, drawn by a hash of the id.
+    """Lexicon from the texts that ``labels(doc_id, toxic)`` marks, ``sample_rows`` of them at most, drawn by a hash of the id; near copies count once.
 
     Without both toxic and clean texts the lexicon is empty and every score low.
     """
     marked = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(sample_rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id").dropDuplicates(["text"]).select("text", (F.col("toxic") == 1).alias("toxic"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    texts = docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id").select("text", (F.col("toxic") == 1).alias("toxic"), sketch(F.col("text")).alias("sketch")).dropDuplicates(["sketch"]).checkpoint()
     n_toxic, n_clean = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not n_toxic or not n_clean:
         return Lexicon()
@@ -139,8 +171,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     top = entries.orderBy(gain.desc(), "entry").limit(LEXICON_ENTRIES).toPandas()
     lexicon = Lexicon(choose_entries(top, n_toxic, n_clean))
     lexicon.exceptions = learn_exceptions(texts.where("not toxic"), lexicon)
-    rated = texts.select("toxic", density(F.col("text"), lexicon).alias("density")).toPandas()
-    lexicon.slope, lexicon.offset = fit_score(rated.density.to_numpy(), rated.toxic.to_numpy(float))
+    rated = texts.select("toxic", toxic_weight(F.col("text"), lexicon).alias("w")).select("toxic", "w.*").toPandas()
+    *slopes, lexicon.offset = fit_score(rated.density.to_numpy(), rated.total.to_numpy(), rated.toxic.to_numpy(float))
+    lexicon.slopes = tuple(slopes)
     return lexicon
 
 
@@ -165,18 +198,19 @@ def learn_exceptions(clean: DataFrame, lexicon: Lexicon) -> list[str]:
     return [r.phrase for r in counts.orderBy(F.desc("count"), "phrase").limit(LEXICON_ENTRIES).collect()]
 
 
-def density(text: Column, lexicon: Lexicon) -> Column:
-    """``weigh`` of a text column."""
+def toxic_weight(text: Column, lexicon: Lexicon) -> Column:
+    """``weigh`` of a text column, as a struct."""
 
-    @F.pandas_udf("double")
-    def densities(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf("density double, total double")
+    def weights(texts: pd.Series) -> pd.DataFrame:
         found = lexicon.automaton()
-        return pd.Series([weigh(t, found) for t in texts], dtype=float)
+        return pd.DataFrame([weigh(t, found) for t in texts], columns=["density", "total"], dtype=float)
 
-    return densities(text)
+    return weights(text)
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``(doc_id, density, score)`` per row; null and empty texts have density 0."""
-    rated = docs.select("doc_id", density(F.col("text"), lexicon).alias("density"))
-    return rated.withColumn("score", 1 / (1 + F.exp(-(F.lit(lexicon.slope) * F.log1p("density") + F.lit(lexicon.offset)))))
+    """``(doc_id, density, total, score)`` per row; null and empty texts weigh 0."""
+    rated = docs.select("doc_id", toxic_weight(F.col("text"), lexicon).alias("w")).select("doc_id", "w.density", "w.total")
+    by_density, by_total = map(F.lit, lexicon.slopes)
+    return rated.withColumn("score", 1 / (1 + F.exp(-(by_density * F.log1p("density") + by_total * F.log1p("total") + F.lit(lexicon.offset)))))
