@@ -49,7 +49,8 @@ def next_midnight(c: str | Column) -> Column:
 
 def hour_start(c: str | Column) -> Column:
     """A timestamp truncated to the start of its clock hour, without zone."""
-    return F.date_trunc("hour", col(c)).cast("timestamp_ntz")
+    c = col(c).cast("timestamp_ntz")
+    return c.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(c))
 
 
 def parse_shift(c: str | Column, name: str = "shift") -> Column:
@@ -59,7 +60,7 @@ def parse_shift(c: str | Column, name: str = "shift") -> Column:
     return (
         F.when(c.isNull(), F.lit(None).cast("timestamp_ntz"))
         .when(parsed.isNull(), F.raise_error(F.concat(F.lit(f"unparsable {name}: "), c)).cast("timestamp_ntz"))
-        .otherwise(parsed.cast("timestamp_ntz"))
+        .otherwise(F.regexp_replace(F.trim(c), r"^(\d\d)-(\d\d)-(\d{4})", "$3-$2-$1").try_cast("timestamp_ntz"))  # no session time zone in between
     )
 
 

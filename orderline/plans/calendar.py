@@ -9,4 +9,4 @@ import datetime as dt
 FIRST_AS_OF = dt.date(2024, 7, 1)
 FIRST_NOW = dt.datetime(2024, 7, 1, 0, 0, 0)
 RELOAD_AS_OF = dt.date(2024, 7, 2)
-RELOAD_NOW = dt.datetime(2024, 7, 2, 0, 0, 0)
+EARLIER_REFRESH = dt.date(2024, 6, 1)  # a refresh before the first delivery was complete

@@ -6,6 +6,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderline.operators import changes, cleaning, metrics, quality, scd, validation
 from orderline.operators.trails import event_sequences
@@ -46,9 +47,9 @@ def _warehouse(spark: SparkSession, workspace: str | None, label: str) -> Wareho
 
 
 def raw_file_listing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The five raw master files staged in ``source_dir``: path, name, size, modification time."""
-    names = ",".join(n.removeprefix("raw_") for n in RAW_TABLES)
-    return list_files(spark, source_dir, f"raw_{{{names}}}.parquet")
+    """The five raw master files staged in ``source_dir``, with the parts of tables that are folders: path, name, size, modification time."""
+    names = "|".join(n.removeprefix("raw_") for n in RAW_TABLES)
+    return list_files(spark, source_dir).where(F.col("path").rlike(rf"/raw_({names})\.parquet(/[^/]*\.parquet)?$"))
 
 
 # -- bronze -----------------------------------------------------------------
@@ -68,7 +69,12 @@ def bronze_load(spark: SparkSession, source_dir: str, workspace: str | None = No
 # -- silver -----------------------------------------------------------------
 
 
-def refresh_silver(wh: Warehouse, now: dt.datetime = FIRST_NOW, run_id: str = "first-load") -> DataFrame:
+def run_id_of(now: dt.datetime) -> str:
+    """Run id of the pipeline run at ``now``: a restart rewrites its own log rows, another day's run appends."""
+    return f"run-{now:%Y%m%dT%H%M%S%f}"
+
+
+def refresh_silver(wh: Warehouse, now: dt.datetime = FIRST_NOW, run_id: str | None = None) -> DataFrame:
     """Rebuild the eight silver tables from bronze and log the clean order count.
 
     The clean tables are written first and the validated ones are computed
@@ -90,7 +96,8 @@ def refresh_silver(wh: Warehouse, now: dt.datetime = FIRST_NOW, run_id: str = "f
     )
     events_final = wh.replace("silver", "events_final", validation.events_final(events_valid, orders_valid))
     written.update(orders_valid=orders_valid, events_valid=events_valid, events_final=events_final)
-    wh.append("logs", "data_lineage", quality.lineage("orders_clean", written["orders_clean"], now), run_id)
+    wh.append("logs", "data_lineage", quality.lineage("orders_clean", written["orders_clean"], now), run_id or run_id_of(now))
+    republish(wh)
     return row_counts({n: written[n] for n in SILVER_TABLES})
 
 
@@ -152,6 +159,12 @@ def publish_views(views: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def republish(wh: Warehouse) -> None:
+    """Point views that this session has published at the tables as they are now."""
+    if wh.spark.catalog.tableExists(GOLD_VIEWS[0]):
+        publish_views(gold_views(wh))
+
+
 def read_view(spark: SparkSession, name: str, limit: int | None = None) -> DataFrame:
     """A published view, whole or its first ``limit`` rows (an unordered peek)."""
     view = spark.table(name)
@@ -161,13 +174,14 @@ def read_view(spark: SparkSession, name: str, limit: int | None = None) -> DataF
 def refresh_gold(wh: Warehouse) -> DataFrame:
     views = gold_views(wh)
     publish_views(views)
+    wh.after_write = lambda: republish(wh)
     return row_counts({n: wh.spark.table(n) for n in views}, name_col="view_name", count_col="row_count")
 
 
 def _first_load(wh: Warehouse, source_dir: str, as_of: dt.date, now: dt.datetime) -> None:
     wh.load_bronze(source_dir, tuple(RAW_TABLES))
     refresh_silver(wh, now)
-    log_anomalies(wh, as_of, now, "first-load")
+    log_anomalies(wh, as_of, now, run_id_of(now))
 
 
 def gold_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_AS_OF, now: dt.datetime = FIRST_NOW, workspace: str | None = None) -> DataFrame:
@@ -183,16 +197,16 @@ def gold_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_AS
 def end_to_end_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_AS_OF, now: dt.datetime = FIRST_NOW, workspace: str | None = None) -> DataFrame:
     """First-load run: bronze, silver, logs, dimensions and gold views.
 
-    Run ids of the logs are fixed for the first load, so a restart rewrites
-    its own log rows, and the bronze streams skip files already loaded.
+    The run ids of the logs follow from ``now``, so a restart rewrites its own
+    log rows and a later run appends; the bronze streams skip loaded files.
     """
     wh = _warehouse(spark, workspace, "warehouse")
     wh.load_bronze(source_dir, tuple(RAW_TABLES))
     refresh_silver(wh, now)
     # the logs and the dimension seeds read only silver: run them side by side
     steps = [
-        lambda: log_anomalies(wh, as_of, now, "first-load"),
-        lambda: log_exceptions(wh, now, "first-load"),
+        lambda: log_anomalies(wh, as_of, now, run_id_of(now)),
+        lambda: log_exceptions(wh, now, run_id_of(now)),
         lambda: wh.replace("dims", "dim_customers", scd.init_dim_customers(wh.current("silver", "customers_clean"), as_of)),
         lambda: wh.replace("dims", "dim_employees", scd.init_dim_employees(wh.current("silver", "employees_clean"), as_of)),
     ]

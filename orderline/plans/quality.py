@@ -12,7 +12,7 @@ from orderline.plans.calendar import FIRST_AS_OF, FIRST_NOW
 from orderline.plans.reports import sla_status
 from orderline.sources.schemas import ANOMALY_LOG, DATA_LINEAGE, EXCEPTION_LOG
 from orderline.sources.sinks import append_rows, read_log
-from orderline.sources.workspace import new_run_dir
+from orderline.sources.workspace import new_run_dir, new_run_id
 
 
 def sla_breaches(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_AS_OF, now: dt.datetime = FIRST_NOW) -> DataFrame:
@@ -59,14 +59,14 @@ def anomaly_detection(
     as_of: dt.date = FIRST_AS_OF,
     now: dt.datetime = FIRST_NOW,
     log_dir: str | None = None,
-    run_id: str = "detect",
+    run_id: str | None = None,
 ) -> DataFrame:
     """Run the three anomaly rules and append their rows to the anomaly log.
 
-    Returns this run's rows as written.  Each run id appends again; rerunning
-    the same run id after a stop rewrites its rows instead of adding copies.
+    Returns this run's rows as written.  Each call appends; a caller that
+    names its ``run_id`` can repeat a stopped run without adding copies.
     """
-    log_dir = log_dir or new_run_dir(spark, "anomaly_log")
+    log_dir, run_id = log_dir or new_run_dir(spark, "anomaly_log"), run_id or new_run_id("detect")
     append_rows(anomaly_rows(spark, source_dir, as_of, now), log_dir, run_id)
     return spark.read.schema(ANOMALY_LOG).parquet(f"{log_dir}/run={run_id}")
 
@@ -77,11 +77,11 @@ def anomaly_detection_only_new(
     as_of: dt.date = FIRST_AS_OF,
     now: dt.datetime = FIRST_NOW,
     log_dir: str | None = None,
-    run_id: str = "detect-new",
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Append only anomalies whose (id, type) the log does not hold yet; returns them."""
-    log_dir = log_dir or new_run_dir(spark, "anomaly_log")
-    fresh = quality.only_new_anomalies(anomaly_rows(spark, source_dir, as_of, now), read_log(spark, log_dir, ANOMALY_LOG))
+    """Append only anomalies whose (id, type) no other run of the log holds yet; returns them."""
+    log_dir, run_id = log_dir or new_run_dir(spark, "anomaly_log"), run_id or new_run_id("detect-new")
+    fresh = quality.only_new_anomalies(anomaly_rows(spark, source_dir, as_of, now), read_log(spark, log_dir, ANOMALY_LOG, without=run_id))
     append_rows(fresh, log_dir, run_id)
     return spark.read.schema(ANOMALY_LOG).parquet(f"{log_dir}/run={run_id}")
 
@@ -116,10 +116,10 @@ def exception_logging(
     source_dir: str,
     now: dt.datetime = FIRST_NOW,
     log_dir: str | None = None,
-    run_id: str = "exceptions",
+    run_id: str | None = None,
 ) -> DataFrame:
     """Append missing-customer and timeline rows to the exception log; returns them."""
-    log_dir = log_dir or new_run_dir(spark, "exception_log")
+    log_dir, run_id = log_dir or new_run_dir(spark, "exception_log"), run_id or new_run_id("exceptions")
     append_rows(exception_rows(spark, source_dir, now), log_dir, run_id)
     return spark.read.schema(EXCEPTION_LOG).parquet(f"{log_dir}/run={run_id}")
 
@@ -134,9 +134,9 @@ def lineage_audit(
     source_dir: str,
     now: dt.datetime = FIRST_NOW,
     log_dir: str | None = None,
-    run_id: str = "lineage",
+    run_id: str | None = None,
 ) -> DataFrame:
     """Append the audit row of the clean order count to the lineage log; returns it."""
-    log_dir = log_dir or new_run_dir(spark, "data_lineage")
+    log_dir, run_id = log_dir or new_run_dir(spark, "data_lineage"), run_id or new_run_id("lineage")
     append_rows(quality.lineage("orders_clean", silver.clean_orders(spark, source_dir), now), log_dir, run_id)
     return spark.read.schema(DATA_LINEAGE).parquet(f"{log_dir}/run={run_id}")

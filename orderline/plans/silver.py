@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from orderline.operators import cleaning, validation
 from orderline.sources.schemas import RAW_KEYS
+from orderline.sources.sinks import read_current, replace_table
 from orderline.sources.tables import read_table
+from orderline.sources.workspace import new_run_dir
 
 
 def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -54,30 +56,26 @@ def clean_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.events_clean(_raw(spark, source_dir, "raw_events"))
 
 
-def rejected_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def _quarantine(rows: DataFrame, name: str, folder: str | None) -> DataFrame:
+    """Write rejected rows as the next version of their quarantine table under ``folder``; the rows as stored."""
+    table = f"{folder or new_run_dir(rows.sparkSession, 'quarantine')}/{name}"
+    replace_table(rows, table)
+    return read_current(rows.sparkSession, table, rows.schema)
+
+
+def rejected_orders(spark: SparkSession, source_dir: str, quarantine: str | None = None) -> DataFrame:
     """Newest order rows failing a rule, flagged per rule."""
-    return cleaning.orders_rejected(_raw(spark, source_dir, "raw_orders"))
+    return _quarantine(cleaning.orders_rejected(_raw(spark, source_dir, "raw_orders")), "rejected_orders", quarantine)
 
 
-def rejected_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+def rejected_inventory(spark: SparkSession, source_dir: str, quarantine: str | None = None) -> DataFrame:
     """Newest stock rows with a NULL or negative quantity."""
-    return cleaning.inventory_rejected(_raw(spark, source_dir, "raw_inventory"))
+    return _quarantine(cleaning.inventory_rejected(_raw(spark, source_dir, "raw_inventory")), "rejected_inventory", quarantine)
 
 
-def rejected_events(spark: SparkSession, source_dir: str) -> DataFrame:
+def rejected_events(spark: SparkSession, source_dir: str, quarantine: str | None = None) -> DataFrame:
     """Events whose newest row carries a type outside the six steps."""
-    return cleaning.events_rejected(_raw(spark, source_dir, "raw_events"))
-
-
-def silver_inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The five clean tables, lazily, keyed by silver table name."""
-    return {
-        "customers_clean": clean_customers(spark, source_dir),
-        "employees_clean": clean_employees(spark, source_dir),
-        "orders_clean": clean_orders(spark, source_dir),
-        "inventory_clean": clean_inventory(spark, source_dir),
-        "events_clean": clean_events(spark, source_dir),
-    }
+    return _quarantine(cleaning.events_rejected(_raw(spark, source_dir, "raw_events")), "rejected_events", quarantine)
 
 
 def valid_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ bronze tables are appended per stream batch.  Stream progress lives under
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -25,6 +26,11 @@ from orderline.sources.tables import table_path
 class Warehouse:
     spark: SparkSession
     root: str
+    after_write: Callable[[], None] | None = None  # set where published views must follow the tables
+
+    def _written(self) -> None:
+        if self.after_write:
+            self.after_write()
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -41,6 +47,7 @@ class Warehouse:
     # replaced tables (silver, dimensions)
     def replace(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         replace_table(df, self.path(layer, name))
+        self._written()
         return self.current(layer, name)
 
     def replace_all(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -59,6 +66,7 @@ class Warehouse:
     # appended tables (logs, change tables)
     def append(self, layer: str, name: str, df: DataFrame, run_id: str) -> DataFrame:
         append_rows(df, self.path(layer, name), run_id)
+        self._written()
         return self.spark.read.schema(df.schema).parquet(f"{self.path(layer, name)}/run={run_id}")
 
     def log(self, layer: str, name: str, schema: T.StructType) -> DataFrame:

@@ -17,16 +17,15 @@ DEFAULT_CONF = {
 }
 
 
-def scale_settings(input_bytes: int, target_partition_bytes: int = 256 << 20, max_partitions: int = 200_000) -> dict[str, str]:
+def scale_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Partition settings for a run over ``input_bytes`` of raw data.
 
     Shuffles start with about one partition per ``target_partition_bytes``
     of input (adaptive execution then merges small ones and splits skewed
     ones), scans split files at 256 MB, and a skewed join partition is one
-    five times the median and above 512 MB.  100 TB at 256 MB would be
-    409,600 partitions; the default cap keeps it at 200,000.
+    five times the median and above 512 MB.
     """
-    partitions = max(200, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(256 << 20),

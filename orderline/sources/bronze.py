@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,13 +51,8 @@ def check_files(spark: SparkSession, files: list[str], declared: T.StructType, f
 
 def _batch_writer(spark: SparkSession, name: str, declared: T.StructType, bronze_dir: str, fmt: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        files = [r[0] for r in batch.select(F.input_file_name()).distinct().collect()]
+        files = [unquote(r[0]) for r in batch.select(F.input_file_name()).distinct().collect()]
         check_files(spark, files, declared, fmt)
-        # a batch of few large files is spread over the cores so that later
-        # scans of bronze run in parallel; batches of many files are kept as read
-        cores = spark.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() < cores:
-            batch = batch.repartition(cores)
         append_rows(batch, f"{bronze_dir}/{name}", f"batch-{batch_id:09d}")
 
     return write
@@ -113,17 +109,3 @@ def run_bronze_load(
 def read_bronze(spark: SparkSession, bronze_dir: str, name: str, schemas: Mapping[str, T.StructType] = RAW_TABLES) -> DataFrame:
     """A bronze table: the rows of every committed load batch."""
     return read_log(spark, f"{bronze_dir}/{name}", schemas[name])
-
-
-def bronze_counts(spark: SparkSession, bronze_dir: str, names, schemas: Mapping[str, T.StructType] = RAW_TABLES) -> DataFrame:
-    """``table_name, records_loaded`` per bronze table."""
-    parts = [
-        read_bronze(spark, bronze_dir, n, schemas).agg(F.count(F.lit(1)).alias("records_loaded")).select(
-            F.lit(n).alias("table_name"), "records_loaded"
-        )
-        for n in names
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -79,9 +79,15 @@ def append_rows(df: DataFrame, log_dir: str, run_id: str, now: dt.datetime | Non
     df.write.mode("overwrite").parquet(f"{log_dir}/run={run_id}")
 
 
-def read_log(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFrame:
-    """Every committed run of a log; an absent log reads as empty."""
+def last_run(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFrame:
+    """The committed run of a log whose id sorts last; empty for an absent log."""
     runs = [n for n in _children(spark, log_dir) if n.startswith("run=") and _exists(spark, f"{log_dir}/{n}/{_COMMITTED}")]
+    return spark.read.schema(schema).parquet(f"{log_dir}/{max(runs)}") if runs else spark.createDataFrame([], schema)
+
+
+def read_log(spark: SparkSession, log_dir: str, schema: T.StructType, without: str | None = None) -> DataFrame:
+    """Every committed run of a log but ``without``; an absent log reads as empty."""
+    runs = [n for n in _children(spark, log_dir) if n.startswith("run=") and n != f"run={without}" and _exists(spark, f"{log_dir}/{n}/{_COMMITTED}")]
     if not runs:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{log_dir}/{n}" for n in sorted(runs)])

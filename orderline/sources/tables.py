@@ -61,13 +61,14 @@ def check_declared_schema(actual: T.StructType, declared: T.StructType, what: st
 
 
 def list_files(spark: SparkSession, directory: str, pattern: str = "*") -> DataFrame:
-    """Files waiting in a staging directory: path, size and modification time.
+    """Files waiting in a staging directory and the folders in it: path, size and modification time.
 
     Reads only file metadata (the binary content column is pruned).
     """
     return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
         .load(directory)
         .select(
             F.col("path"),

@@ -20,7 +20,7 @@ def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
     When none is configured and Spark runs in local mode (tests, a laptop),
-    a private temporary folder is created and set.  On a cluster an unset
+    a private temporary folder becomes the checkpoint folder.  On a cluster an unset
     folder is an error: a machine-local folder would not survive the loss
     of an executor.
     """
@@ -34,7 +34,6 @@ def shared_root(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    spark.conf.set(CHECKPOINT_CONF, root)
     sc.setCheckpointDir(root)
     return root
 
@@ -46,6 +45,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_root(spark) + "/checkpoints")
 
 
+def new_run_id(label: str) -> str:
+    """A run id that no earlier run of a log has."""
+    return f"{label}-{uuid.uuid4().hex[:12]}"
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, under the shared root."""
-    return f"{shared_root(spark)}/orderline/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_root(spark)}/orderline/{new_run_id(label)}"

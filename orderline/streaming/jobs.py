@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from orderline.plans.loads import load_bronze_tables
 from orderline.plans.warehouse import Warehouse
 from orderline.sources.bronze import single_file_glob
 from orderline.sources.schemas import ANOMALY_LOG, CUSTOMERS_STREAM, DIM_CUSTOMERS, RAW_EVENTS, RAW_TABLES, schema_of
-from orderline.sources.sinks import append_rows
+from orderline.sources.sinks import append_rows, committed_versions, last_run
 from orderline.sources.tables import read_table, table_path
 from orderline.sources.workspace import new_run_dir
 from orderline.streaming.state import KeyedLog, VersionedTable, upsert_latest
@@ -84,7 +85,7 @@ def maintain_clean_events(
     events_path: str,
     state_dir: str,
     trigger: dict = AVAILABLE_NOW,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     employees: DataFrame | None = None,
     id_range: int = EVENT_ID_RANGE,
 ) -> None:
@@ -104,9 +105,8 @@ def maintain_clean_events(
 
     def per_hour(rows: DataFrame, sign: int) -> DataFrame:
         clean = rows.filter(F.col("event_type").isin(*EVENT_TYPES))
-        return clean.join(hubs, "employee_id").groupBy("hub_id", hour_start("event_time").alias("event_hour")).agg(
-            (F.count(F.lit(1)) * sign).alias("delta")
-        )
+        counted = clean.groupBy("employee_id", hour_start("event_time").alias("event_hour")).agg((F.count(F.lit(1)) * sign).alias("delta"))
+        return counted.join(hubs, "employee_id").groupBy("hub_id", "event_hour").agg(F.sum("delta").alias("delta"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         previous = log.before(batch_id, batch)
@@ -167,7 +167,7 @@ def maintain_customer_dimension(
     state_dir: str,
     as_of: dt.date,
     trigger: dict = AVAILABLE_NOW,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     id_range: int = CUSTOMER_ID_RANGE,
 ) -> None:
     """Apply each batch of captured customer changes to the dimension, once.
@@ -183,8 +183,9 @@ def maintain_customer_dimension(
     """
     versions, applied = _customer_logs(spark, state_dir, id_range)
     top = VersionedTable(spark, f"{state_dir}/max_key", MAX_KEY)
-    if not versions.exists():  # first start: the seed is the state before batch 0
+    if not committed_versions(spark, top.path):  # the seed is the state before batch 0; its key is written last, so a stop in between seeds again
         versions.append(seed, -1)
+        top.write(0, seed.agg(F.max("customer_sk").alias("max_key")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upserts = batch.filter(F.col("action").isin("INSERT", "UPDATE"))
@@ -229,21 +230,23 @@ def maintain_segment_merge(
     snapshots_path: str,
     seed: DataFrame,
     state_dir: str,
-    as_of: dt.date,
+    as_of: dt.date | Callable[[], dt.date],
     trigger: dict = AVAILABLE_NOW,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """The scheduled customer merge: each arriving customer snapshot is cleaned
     and merged into the dimension, tracking only the segment.
 
     Run it with ``{"processingTime": "5 minutes"}`` to keep the dimension
-    current as snapshot files land; version ``n + 1`` is derived from ``n``.
+    current as snapshots land; version ``n + 1`` is derived from ``n``.  A
+    batch takes all files that have arrived, so a snapshot in several files is
+    cleaned as one table.  ``as_of`` may be a function that is asked per batch.
     """
     dims = VersionedTable(spark, f"{state_dir}/dim_customers", DIM_CUSTOMERS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         dim = seed if batch_id == 0 else dims.read(batch_id)
-        dims.write(batch_id + 1, scd.merge_customer_segments(dim, cleaning.customers_clean(batch), as_of))
+        dims.write(batch_id + 1, scd.merge_customer_segments(dim, cleaning.customers_clean(batch), as_of() if callable(as_of) else as_of))
 
     _run(_stream(spark, snapshots_path, RAW_TABLES["raw_customers"], files_per_batch), handle, f"{state_dir}/_checkpoint", trigger)
 
@@ -258,39 +261,39 @@ def anomaly_stream(
     now: dt.datetime = FIRST_NOW,
     workspace: str | None = None,
     trigger: dict = AVAILABLE_NOW,
+    clock: Callable[[], dt.datetime] | None = None,
 ) -> DataFrame:
-    """Re-run anomaly detection over the whole clean tables after each arriving batch.
-
-    Orders, stock rows and events arrive as three file streams.  Each batch
-    is appended to its bronze table, then the three rules run over the clean
-    tables as they then stand and append to the anomaly log under the
-    batch's own run id.  Returns the rows of the last run, which cover the
-    complete tables.
+    """Re-run anomaly detection over the whole clean tables whenever files have arrived.
+
+    Orders, stock rows and events are three file sources of one stream.  Each
+    trigger appends what is new to the bronze tables, then runs the three
+    rules once over the clean tables as they then stand and appends to the
+    anomaly log under the batch's own run id.  A long-running job passes a
+    ``clock``, which dates each batch.  Returns the rows of the last logged
+    run, also after a restart that finds nothing new.
     """
     wh = Warehouse(spark, workspace or new_run_dir(spark, "anomaly_stream"))
     log_dir = wh.path("logs", "anomaly_log")
     names = ("raw_orders", "raw_inventory", "raw_events")
-    last_run: list[str] = []
-
-    def handler(name: str):
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            append_rows(batch, f"{wh.root}/bronze/{name}", f"batch-{batch_id:09d}")
-            tables = {n: wh.bronze(n) for n in names}
-            rows = quality.detect_anomalies(
-                cleaning.orders_clean(tables["raw_orders"]),
-                cleaning.inventory_clean(tables["raw_inventory"]),
-                cleaning.events_clean(tables["raw_events"]),
-                as_of,
-                now,
-            )
-            run_id = f"{name}-batch-{batch_id:09d}"
-            append_rows(rows, log_dir, run_id)
-            last_run.append(run_id)
 
-        return handle
+    def tagged(name: str) -> DataFrame:
+        rows = _stream(spark, _source(source_dir, name), RAW_TABLES[name])
+        own = [F.struct(*rows.columns) if n == name else F.lit(None).cast(RAW_TABLES[n]) for n in names]
+        return rows.select(F.lit(name).alias("table_name"), *[c.alias(n) for c, n in zip(own, names)])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        for name in names:
+            append_rows(batch.where(F.col("table_name") == name).select(f"{name}.*"), f"{wh.root}/bronze/{name}", f"batch-{batch_id:09d}")
+        time = clock() if clock else now
+        rows = quality.detect_anomalies(
+            cleaning.orders_clean(wh.bronze("raw_orders")),
+            cleaning.inventory_clean(wh.bronze("raw_inventory")),
+            cleaning.events_clean(wh.bronze("raw_events")),
+            time.date() if clock else as_of,
+            time,
+        )
+        append_rows(rows, log_dir, f"batch-{batch_id:09d}")
 
-    for name in names:
-        _run(_stream(spark, _source(source_dir, name), RAW_TABLES[name], 1), handler(name), f"{wh.root}/_streams/{name}", trigger)
-    if not last_run:
-        return spark.createDataFrame([], ANOMALY_LOG)
-    return spark.read.schema(ANOMALY_LOG).parquet(f"{log_dir}/run={last_run[-1]}")
+    arrivals = tagged(names[0]).union(tagged(names[1])).union(tagged(names[2]))
+    _run(arrivals, handle, f"{wh.root}/_streams/anomalies", trigger)
+    return last_run(spark, log_dir, ANOMALY_LOG)

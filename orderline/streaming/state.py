@@ -123,7 +123,8 @@ class KeyedLog:
         from pyspark.sql import functions as F
 
         out = rows.select(*self.schema.fieldNames()).withColumn(self.BATCH, F.lit(batch_id).cast("long")).withColumn(self.BUCKET, self._range(self.lookup))
-        out.write.mode("append").partitionBy(self.BUCKET).parquet(self.path)
+        # rows of a key range meet before the write, so that a batch adds a few files per range
+        out.hint("rebalance", self.BUCKET).write.mode("append").partitionBy(self.BUCKET).parquet(self.path)
 
 
 def committed_or_present(spark: SparkSession, path: str) -> bool:

@@ -35,7 +35,7 @@ def test_bronze_load_once(spark, source):
 def test_bronze_rejects_a_file_with_other_types(spark, source):
     staged = scratch()
     for n in RAW_TABLES:
-        shutil.copy(os.path.join(source, f"{n}.parquet"), staged)
+        shutil.copyfile(os.path.join(source, f"{n}.parquet"), os.path.join(staged, f"{n}.parquet"))
     # a copy of the order file whose item_count is text instead of an integer
     orders = pq.read_table(os.path.join(source, "raw_orders.parquet"))
     idx = orders.schema.get_field_index("item_count")
