@@ -1,4 +1,4 @@
-"""Change capture between two versions of a keyed table (T1).
+"""Change capture between two versions of a keyed table.
 
 Rows pair by key with NULL pairing with NULL.  A key only in ``after`` is an
 ``INSERT``, a key only in ``before`` a ``DELETE``; a key whose rows differ

@@ -1,4 +1,4 @@
-"""Silver cleaning of the five master files (C2-C6) and their quarantines.
+"""Silver cleaning of the five master files and their quarantines.
 
 Business rules are applied after deduplication: when the newest row of a key
 fails a rule the key disappears, even if an older row would pass.  A NULL in

@@ -1,4 +1,4 @@
-"""Newest row per business key (C1).
+"""Newest row per business key.
 
 Expressed as ``row_number() == 1`` over a key window.  Catalyst turns this
 shape into a ``WindowGroupLimit`` on both sides of the shuffle, so each map

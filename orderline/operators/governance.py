@@ -1,4 +1,4 @@
-"""Role-dependent views of tables: email masking (G1) and hub restriction (G2).
+"""Role-dependent views of tables: email masking and hub restriction.
 
 These transforms give a role its view of a table; they are applied when a
 table is read, before any aggregation, so stored tables keep true values.

@@ -1,4 +1,4 @@
-"""Per-order shipping facts, analytical views (V1-V6) and KPIs (K1-K6).
+"""Per-order shipping facts, analytical views and KPIs.
 
 Events are reduced to one row per order before they meet the orders, so the
 join moves one row per order instead of every scan event, and partial
@@ -34,7 +34,7 @@ def ship_facts(events: DataFrame) -> DataFrame:
 
 
 def ship_time_per_order(orders: DataFrame, events: DataFrame) -> DataFrame:
-    """V1: every order with its earliest ship event time (NULL when none)."""
+    """Every order with its earliest ship event time (NULL when none)."""
     facts = ship_facts(events).filter(F.col("order_id").isNotNull()).select("order_id", "ship_time")
     return orders.select("order_id", "promised_ship_date").join(facts, "order_id", "left").select(
         "order_id", "ship_time", "promised_ship_date"
@@ -58,23 +58,23 @@ def status_label(whole_day: bool = False) -> F.Column:
 
 
 def sla_status(ship_times: DataFrame, whole_day: bool = False) -> DataFrame:
-    """V2: the status label of each order next to its ship time and promise."""
+    """The status label of each order next to its ship time and promise."""
     return ship_times.select("order_id", "ship_time", "promised_ship_date", status_label(whole_day).alias("sla_status"))
 
 
 def event_count(events: DataFrame) -> DataFrame:
-    """V4: clean events per order id (NULL ids form one row)."""
+    """Clean events per order id (NULL ids form one row)."""
     return events.groupBy("order_id").agg(F.count(F.lit(1)).alias("total_events"))
 
 
 def missing_shipments(orders: DataFrame, events: DataFrame) -> DataFrame:
-    """V5: orders without any ship event (a NULL order id never matches)."""
+    """Orders without any ship event (a NULL order id never matches)."""
     shipped = ship_facts(events).select("order_id")
     return orders.select("order_id").join(shipped, "order_id", "left_anti").distinct()
 
 
 def sla_breakdown(ship_times: DataFrame, whole_day: bool = False) -> DataFrame:
-    """V6: one row with all orders and those shipped on time."""
+    """One row with all orders and those shipped on time."""
     return ship_times.agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(F.coalesce(on_time(whole_day=whole_day), F.lit(False))).alias("on_time_orders"),
@@ -82,7 +82,7 @@ def sla_breakdown(ship_times: DataFrame, whole_day: bool = False) -> DataFrame:
 
 
 def sla_score(orders: DataFrame, events: DataFrame, whole_day: bool = False) -> DataFrame:
-    """K1: percent of distinct order ids shipped on time.
+    """Percent of distinct order ids shipped on time.
 
     Clean orders hold one row per id, so distinct counts are plain counts.
     """
@@ -92,7 +92,7 @@ def sla_score(orders: DataFrame, events: DataFrame, whole_day: bool = False) ->
 
 
 def throughput_rate(events: DataFrame, employees: DataFrame) -> DataFrame:
-    """K2: events per (hub, clock hour), counting events of known employees only.
+    """Events per (hub, clock hour), counting events of known employees only.
 
     Events are first counted per (employee, hour) -- partial aggregation
     collapses a hot employee on the map side -- and only those counts are
@@ -112,7 +112,7 @@ def throughput_rate(events: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def employee_productivity(employees: DataFrame, events: DataFrame) -> DataFrame:
-    """K3: all-time events per employee divided by the hours of the shift.
+    """All-time events per employee divided by the hours of the shift.
 
     Shift hours count clock-hour boundaries (08:59 to 09:01 is one hour) and
     may be negative; zero or NULL hours give a NULL index.
@@ -137,7 +137,7 @@ def employee_productivity(employees: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def inventory_availability(inventory: DataFrame) -> DataFrame:
-    """K4: percent of stock rows whose on-hand covers the reserved quantity."""
+    """Percent of stock rows whose on-hand covers the reserved quantity."""
     covered = F.count_if(F.col("on_hand_qty") >= F.col("reserved_qty"))
     return inventory.agg(percent(covered, F.count(F.lit(1))).alias("inventory_availability_score"))
 
@@ -160,7 +160,7 @@ def reorder_alerts(inventory: DataFrame) -> DataFrame:
 
 
 def sla_score_by_channel(orders: DataFrame, events: DataFrame) -> DataFrame:
-    """K1 per order channel (channel text as stored; NULL is a channel of its own)."""
+    """SLA score per order channel (channel text as stored; NULL is a channel of its own)."""
     per_order = orders.filter(F.col("order_id").isNotNull()).select("order_id", "order_channel", "promised_ship_date")
     ships = ship_facts(events).filter(F.col("order_id").isNotNull()).select("order_id", "ship_time")
     joined = per_order.join(ships, "order_id", "left")
@@ -173,7 +173,7 @@ def sla_score_by_channel(orders: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def shipped_share(orders: DataFrame, events: DataFrame) -> DataFrame:
-    """K5: percent of distinct order ids with any ship event, whatever its time."""
+    """Percent of distinct order ids with any ship event, whatever its time."""
     shipped = ship_facts(events).filter(F.col("order_id").isNotNull()).select("order_id", "any_ship")
     per_order = orders.filter(F.col("order_id").isNotNull()).select("order_id").join(shipped, "order_id", "left")
     return per_order.agg(
@@ -198,7 +198,7 @@ def anomaly_rate(
     types: tuple[str, ...] | None = None,
     breach_before=None,
 ) -> DataFrame:
-    """K6: percent of distinct order ids that appear as an anomaly id.
+    """Percent of distinct order ids that appear as an anomaly id.
 
     Ids match on their integer value alone, so by default a stock id equal to
     an order id marks that order; ``types`` restricts the anomaly types.
@@ -228,7 +228,7 @@ def _approx_percent(n: F.Column, d: F.Column) -> F.Column:
 
 
 def sla_score_approx(orders: DataFrame, events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """K1 with both distinct counts estimated by HLL sketches in one pass."""
+    """The SLA score with both distinct counts estimated by HLL sketches in one pass."""
     per_order = ship_time_per_order(orders, events)
     hit = F.when(F.coalesce(on_time(), F.lit(False)), F.col("order_id"))
     return per_order.agg(
@@ -237,7 +237,7 @@ def sla_score_approx(orders: DataFrame, events: DataFrame, lg_k: int = SKETCH_LG
 
 
 def anomaly_rate_approx(orders: DataFrame, anomalies: DataFrame, lg_k: int = SKETCH_LG_K, breach_before=None) -> DataFrame:
-    """K6 with both distinct counts estimated by HLL sketches in one pass."""
+    """The anomaly rate with both distinct counts estimated by HLL sketches in one pass."""
     flagged = _flagged_orders(orders, anomalies, breach_before)
     hit = F.when(F.col("_hit"), F.col("order_id"))
     return flagged.agg(

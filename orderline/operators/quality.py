@@ -1,4 +1,4 @@
-"""Anomaly and exception rules (D1-D7).
+"""Anomaly and exception rules.
 
 Anomaly rows are ``(id, anomaly_type, description, created_at)`` and
 exception rows ``(table_name, record_id, error_type, error_message,
@@ -51,7 +51,7 @@ def sla_breaches(
     now: dt.datetime,
     sla_statuses: DataFrame | None = None,
 ) -> DataFrame:
-    """D1: every order promised before ``as_of``, shipped or not.
+    """Every order promised before ``as_of``, shipped or not.
 
     Pass ``sla_statuses`` (order_id, sla_status) to spare orders that shipped
     on time, the evident intent of the rule.
@@ -64,13 +64,13 @@ def sla_breaches(
 
 
 def inventory_mismatches(inventory: DataFrame, now: dt.datetime) -> DataFrame:
-    """D2: stock rows that reserve more than is on hand."""
+    """Stock rows that reserve more than is on hand."""
     over = inventory.filter(F.col("reserved_qty") > F.col("on_hand_qty"))
     return _anomaly_rows(over, "inventory_id", INVENTORY_MISMATCH, now)
 
 
 def sequence_errors(events: DataFrame, now: dt.datetime, exact_steps: bool = False) -> DataFrame:
-    """D3: orders whose time-ordered trail lacks pick, pack, qc, ship in that order.
+    """Orders whose time-ordered trail lacks pick, pack, qc, ship in that order.
 
     By default the text rule of the joined trail applies, so 'qc_failed'
     stands for 'qc'; ``exact_steps`` demands the whole step names.  Orders in
@@ -88,7 +88,7 @@ def detect_anomalies(
     as_of: dt.date,
     now: dt.datetime,
 ) -> DataFrame:
-    """D4: the three anomaly rules together, duplicates kept."""
+    """The three anomaly rules together, duplicates kept."""
     return (
         sla_breaches(orders, as_of, now)
         .unionByName(inventory_mismatches(inventory, now))
@@ -108,13 +108,13 @@ def only_new_anomalies(candidates: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def missing_customers(orders: DataFrame, customers: DataFrame, now: dt.datetime) -> DataFrame:
-    """D5: orders whose customer id is NULL or unknown."""
+    """Orders whose customer id is NULL or unknown."""
     missing = orders.join(customers.select("customer_id"), "customer_id", "left_anti")
     return _exception_rows(missing, "order_id", MISSING_CUSTOMER, now)
 
 
 def timeline_errors(orders: DataFrame, now: dt.datetime) -> DataFrame:
-    """D6: orders promised strictly before they were placed.
+    """Orders promised strictly before they were placed.
 
     Feed it the newest order rows before the business rules; on clean
     orders the rule can never fire.
@@ -124,12 +124,12 @@ def timeline_errors(orders: DataFrame, now: dt.datetime) -> DataFrame:
 
 
 def exceptions(orders_clean: DataFrame, orders_latest: DataFrame, customers: DataFrame, now: dt.datetime) -> DataFrame:
-    """D5 and D6 together, duplicates kept."""
+    """Missing customers and timeline errors together, duplicates kept."""
     return missing_customers(orders_clean, customers, now).unionByName(timeline_errors(orders_latest, now))
 
 
 def lineage(table_name: str, table: DataFrame, now: dt.datetime) -> DataFrame:
-    """D7: one audit row with the number of rows a load produced."""
+    """One audit row with the number of rows a load produced."""
     return table.agg(F.count(F.lit(1)).alias("records_loaded")).select(
         F.lit(table_name).alias("table_name"),
         wall_clock(now).alias("load_time"),

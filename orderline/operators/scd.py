@@ -1,4 +1,4 @@
-"""Type-2 slowly changing dimensions (H1-H8).
+"""Type-2 slowly changing dimensions.
 
 A dimension holds every version of a business key.  The current version has
 ``current_flag = 'Y'`` and a NULL ``end_date``; to expire it is to set the
@@ -36,7 +36,7 @@ _PART_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33
 
 
 def assign_surrogate_keys(rows: DataFrame, order_by: Sequence[str], start: int, key: str) -> DataFrame:
-    """H1: number ``rows`` ``start + 1, start + 2, ...`` in ascending ``order_by`` (NULLs last).
+    """Number ``rows`` ``start + 1, start + 2, ...`` in ascending ``order_by`` (NULLs last).
 
     Equal to a global rank, without funnelling the rows through one task:
     a range-partitioned sort spreads them, each row takes its partition id
@@ -93,13 +93,13 @@ def _employee_values(employees: DataFrame) -> DataFrame:
 
 
 def init_dim_customers(customers: DataFrame, as_of: dt.date) -> DataFrame:
-    """H2: first version of every clean customer, keyed 1.. in customer id order."""
+    """First version of every clean customer, keyed 1.. in customer id order."""
     rows = _versions(_customer_values(customers), as_of)
     return assign_surrogate_keys(rows, ["customer_id"], 0, "customer_sk").select(*DIM_CUSTOMERS.fieldNames())
 
 
 def init_dim_employees(employees: DataFrame, as_of: dt.date) -> DataFrame:
-    """H3: first version of every clean employee with shift times parsed."""
+    """First version of every clean employee with shift times parsed."""
     rows = _versions(_employee_values(employees), as_of)
     return assign_surrogate_keys(rows, ["employee_id"], 0, "employee_sk").select(*DIM_EMPLOYEES.fieldNames())
 
@@ -175,7 +175,7 @@ def merge_dimension(
 def merge_dim_customers(
     dim: DataFrame, customers: DataFrame, as_of: dt.date, reopen: bool = False, compare: str = "plain"
 ) -> DataFrame:
-    """H4: snapshot merge tracking segment, city, state, email and phone.
+    """Snapshot merge tracking segment, city, state, email and phone.
 
     By default values compare with ``!=``, so a change to or from NULL is
     missed; ``compare="null_safe"`` sees it, ``"coalesce"`` reads NULL as
@@ -198,7 +198,7 @@ def merge_dim_customers(
 def merge_dim_employees(
     dim: DataFrame, employees: DataFrame, as_of: dt.date, reopen: bool = False, compare: str = "plain"
 ) -> DataFrame:
-    """H5: snapshot merge tracking role, parsed shift times and hub (not the name)."""
+    """Snapshot merge tracking role, parsed shift times and hub (not the name)."""
     return merge_dimension(
         dim,
         _employee_values(employees),
@@ -213,7 +213,7 @@ def merge_dim_employees(
 
 
 def merge_customer_segments(dim: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
-    """H8: the scheduled merge that tracks only the segment."""
+    """The scheduled merge that tracks only the segment."""
     return merge_dimension(
         dim,
         _customer_values(customers),
@@ -234,7 +234,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def merge_customer_changes(
     dim: DataFrame, changes: DataFrame, as_of: dt.date, reopen: bool = False, start_key: int | None = None
 ) -> DataFrame:
-    """H6 (and H7 with ``reopen``): apply captured change rows to the customer dimension.
+    """Apply captured change rows to the customer dimension.
 
     The newest INSERT/UPDATE row per customer is compared with the current
     version, reading NULL text as '' and a NULL phone as 0; DELETE rows
@@ -256,7 +256,7 @@ def merge_customer_changes(
 
 
 def reopen_changed(dim: DataFrame, changes: DataFrame, as_of: dt.date) -> DataFrame:
-    """H7: add the new current version of customers expired on ``as_of``.
+    """Add the new current version of customers expired on ``as_of``.
 
     For a dimension already merged without ``reopen``: each customer with a
     version expired on ``as_of``, no current version and a kept change row

@@ -1,4 +1,4 @@
-"""Referential-integrity checks between silver tables (J1-J3).
+"""Referential-integrity checks between silver tables.
 
 Right-hand keys are unique after cleaning, so semi and anti joins are exact
 and never multiply rows.  Equality never matches NULL keys.

@@ -1,4 +1,4 @@
-"""Bronze loads (S3): raw files into bronze tables, each file exactly once.
+"""Bronze loads: raw files into bronze tables, each file exactly once.
 
 Each master file set is read as a file stream with its declared schema.  The
 stream's checkpoint records which files were consumed, so a rerun or a

@@ -1,4 +1,4 @@
-"""Table sinks (S4, S5): versioned replacement and idempotent appends.
+"""Table sinks: versioned replacement and idempotent appends.
 
 Parquet has no transactions, so tables are folders of versions:
 

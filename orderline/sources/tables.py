@@ -1,4 +1,4 @@
-"""Typed readers for the input tables (S1) and the staged-file listing (S2)."""
+"""Typed readers for the input tables and the staged-file listing."""
 
 from __future__ import annotations
 
