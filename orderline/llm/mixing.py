@@ -12,7 +12,7 @@ from orderline.operators.scd import assign_surrogate_keys
 from orderline.sources.workspace import ensure_checkpoint_dir
 
 MAX_REPEATS = 3
-GROUP_ROWS = 10_000  # documents that one task rounds against each other, about
+GROUP_ROWS = 1_000  # documents that one task rounds against each other, about
 FAN_IN = 1_000  # groups whose remainders meet at the next level of the tree
 
 _ROUNDED = "doc_id long, size long, source_no long, source_size long, target double, whole long, part double, size_class int, block long"
