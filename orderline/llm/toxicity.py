@@ -134,7 +134,7 @@ def choose_entries(counts: pd.DataFrame, toxic_docs: int, clean_docs: int) -> di
     for entry, n in by.items():
         for k in range(1, len(entry)):
             longer[entry[:k]] = max(longer[entry[:k]], n)
-    kept = strong[[longer[e] < 0.9 * n for e, n in zip(strong.entry, strong.toxic)]]
+    kept = strong[np.array([longer[e] < 0.9 * n for e, n in zip(strong.entry, strong.toxic)], bool)]
     return dict(zip(kept.entry, kept.odds.round(4)))
 
 
