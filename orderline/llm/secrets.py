@@ -19,6 +19,8 @@ MIN_VALUE = 8
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}+"
 #: Ordinary identifiers and words, from which the models learn how names are spelled.
 IDENTIFIER = r"[A-Za-z0-9+/_=-]{12,}+"
+#: Strings of letters and digits: any may be a key of unknown format, so they teach neither model.
+UNLABELLED = r"[A-Za-z][^A-Za-z0-9]*[0-9]|[0-9][^A-Za-z0-9]*[A-Za-z]"
 FIRST_CODE, CODES = 43, 80  # '+' to 'z', the characters of the two patterns
 
 MASK = "[SECRET]"
@@ -31,12 +33,12 @@ def known_secrets(text: Column) -> dict[str, Column]:
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """``(token, random, n)`` with every string of ``docs`` that is known to be a secret, and every other long identifier."""
+    """``(token, random, n)`` with every string of ``docs`` known to be a secret, and every other long identifier that can't be a key."""
     text = F.coalesce(F.col("text"), F.lit(""))
     known = docs.select(text.alias("text"), F.concat(*known_secrets(text).values()).alias("known"))
     values = F.transform("known", lambda s: F.struct(s["value"].alias("token"), F.lit(True).alias("random")))
     strings = F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0))
-    names = F.transform(F.filter(strings, lambda t: ~F.exists("known", lambda s: s["value"].contains(t) | t.contains(s["value"]))), lambda t: F.struct(t.alias("token"), F.lit(False).alias("random")))
+    names = F.transform(F.filter(strings, lambda t: ~t.rlike(UNLABELLED) & ~F.exists("known", lambda s: s["value"].contains(t) | t.contains(s["value"]))), lambda t: F.struct(t.alias("token"), F.lit(False).alias("random")))
     return known.select(F.explode(F.concat(values, names)).alias("s")).groupBy("s.token", "s.random").agg(F.count(F.lit(1)).alias("n"))
 
 
