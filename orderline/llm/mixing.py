@@ -69,12 +69,12 @@ def _round_group(group: pd.DataFrame, seed: int) -> pd.DataFrame:
     return group.assign(part=_pivot(group["size"].to_numpy(float), group.part.to_numpy(float), abs(hash((first, len(group), seed)))))
 
 
-def _settle(group: pd.DataFrame) -> pd.DataFrame:
-    """Round what is left of one source, largest first; each rounding error is carried to the smaller ones."""
+def _settle(group: pd.DataFrame, max_repeats: int) -> pd.DataFrame:
+    """Round what is left of one source down, largest first; smaller documents make up for it, ``max_repeats`` times at most."""
     group, carry, parts = group.sort_values(["size", "doc_id"], ascending=False, ignore_index=True), 0.0, []
-    for size, part in zip(group["size"], group.part):
+    for size, part, whole in zip(group["size"], group.part, group.whole):
         wanted = size * part + carry
-        parts.append(float(wanted > size / 2))
+        parts.append(float(min(wanted // size, max_repeats - whole)))
         carry = wanted - size * parts[-1]
     return group.assign(part=parts)
 
@@ -115,7 +115,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
             break
         blocks = -(-blocks // FAN_IN)
         rows = rows.withColumn("block", F.pmod("block", F.lit(blocks)))
-    done.append(rows.groupBy("source_no").applyInPandas(_settle, _ROUNDED).checkpoint())
+    done.append(rows.groupBy("source_no").applyInPandas(lambda g: _settle(g, max_repeats), _ROUNDED).checkpoint())
     rounded = done[0]
     for more in done[1:]:
         rounded = rounded.union(more)
