@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderline.llm.text import words_of
+from orderline.llm.text import with_identity, words_of
 from orderline.sources.workspace import ensure_checkpoint_dir
 
 SYMBOLS = "#*$%&|<>"
@@ -134,7 +134,7 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, max_rejected: float =
 
 
 def assess_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_rejected: float = 0.02, error: float = 0.05) -> DataFrame:
-    """Per row of ``docs`` its ``doc_id``, counts, ``base_failed``, the ``failed_rules`` and ``kept``.
+    """Per row of ``docs`` its ``doc_id``, identity, counts, ``base_failed``, the ``failed_rules`` and ``kept``.
 
     ``base_failed`` marks texts under twenty words or with over 30 % of their
     words repeated in long windows.  The others are kept unless they reach a
@@ -144,8 +144,8 @@ def assess_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", ma
     """
     ensure_checkpoint_dir(docs.sparkSession)
     measured = (
-        docs.select("doc_id", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), measures(F.col("text")).alias("m"))
-        .select("doc_id", "stratum", "m.*")
+        with_identity(docs, "doc_id", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), measures(F.col("text")).alias("m"))
+        .select("_id", "_hash", "doc_id", "stratum", "m.*")
         .withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"))
         .checkpoint()
     )
@@ -156,6 +156,7 @@ def assess_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", ma
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """``docs`` without the rows whose document is rejected."""
-    gone = assess_quality(docs, labels, **options).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows that are rejected; of several texts under one id, or none, each is judged by itself."""
+    gone = assess_quality(docs, labels, **options).where("not kept").select("_id", "_hash").distinct()
+    rows = with_identity(docs, F.struct(*docs.columns).alias("_row"))
+    return rows.join(gone, ["_id", "_hash"], "left_anti").select("_row.*")

@@ -69,3 +69,10 @@ def test_one_document_of_a_group_stays(docs, no_docs):
     kept = drop_near_duplicates(docs.union(docs))
     assert sorted(r.doc_id for r in kept.collect()) == sorted(groups) and kept.columns == docs.columns
     assert drop_near_duplicates(no_docs).count() == 0
+
+
+def test_different_texts_under_one_id_or_none_all_stay(spark):
+    texts = ["one two three four", "five six seven eight nine", "ten eleven twelve thirteen"]
+    table = spark.createDataFrame([(3, texts[0]), (5, texts[0]), (5, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2])], "doc_id long, text string")
+    kept = {tuple(r) for r in drop_near_duplicates(table).collect()}
+    assert kept == {(3, texts[0]), (5, texts[1]), (None, texts[2])}

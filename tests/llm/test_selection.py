@@ -41,6 +41,8 @@ def test_quality_rules_reject_junk_and_keep_good_texts(spark, no_docs, docs, lab
     marks = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(0, 3000, 2)], "doc_id long, quality int")
     kept = {r.doc_id for r in quality_rules.keep_good(table, marks).collect()}
     assert kept == {i for i in range(3000) if i % 5}
+    shared = spark.createDataFrame([(None, "word", "en"), (7, "word", "en"), (7, " ".join(f"w{i}" for i in range(50)), "en")], table.schema)
+    assert [r.doc_id for r in quality_rules.keep_good(shared, marks).collect()] == [7]
     assert quality_rules.assess_quality(docs, labels).count() == docs.count()
     assert quality_rules.assess_quality(no_docs, labels).count() == 0
     assert quality_rules.assess_quality(docs, labels.limit(0)).where("kept = base_failed").count() == 0
