@@ -138,14 +138,16 @@ def merge_dimension(
     New versions are keyed after the largest key in use (or after
     ``start_key`` when ``dim`` holds only part of the dimension), in
     business-key order, NULLs last.  One full outer join on the business key
-    decides every row.
+    decides every row; it is checkpointed, so that kept and new versions are
+    both read from it and the source is cleaned once.
     """
     columns = dim.columns
     flag = F.col("current_flag")
     current = dim.filter(flag == CURRENT).withColumn("_cur", F.lit(True))
     history = dim.filter(~F.coalesce(flag == CURRENT, F.lit(False)))
     src = source.select(*[F.col(c).alias(f"_s_{c}") for c in value_columns]).withColumn("_src", F.lit(True))
-    joined = current.join(src, current[business_key] == src[f"_s_{business_key}"], "full_outer")
+    ensure_checkpoint_dir(dim.sparkSession)
+    joined = current.join(src, current[business_key] == src[f"_s_{business_key}"], "full_outer").checkpoint()
 
     schema = dict(dim.dtypes)
     changed = F.lit(False)
