@@ -14,6 +14,7 @@ from orderline.sources.workspace import ensure_checkpoint_dir
 PROJECTIONS = 128
 MISSED = 1.65  # standard deviations below the expected collisions at which a vector still counts: about 5 % of neighbours are missed
 GROWTH = 1.15  # of the radius from one round to the next
+HEAD_START = 0.8  # of the last query's final radius, where the next one begins
 SHARD_ROWS = 20_000
 QUERY_ROWS = 1_000
 
@@ -41,6 +42,7 @@ class ProjectionIndex:
         self.order = np.argsort(places, axis=0).T.astype(np.int32).copy()
         self.sorted = np.sort(places, axis=0).T.copy()
         self.threshold = collision_threshold(projections)
+        self.first_radius = 0.0
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, float]]:
         """The ``k`` nearest found, with their distances.
@@ -48,7 +50,9 @@ class ProjectionIndex:
         Windows around the query grow together over all arrays, and each
         round counts only the rows that they newly take in.  Vectors in
         enough windows are measured.  The search ends when ``k`` measured
-        ones lie within the radius, or all have been.
+        ones lie within the radius, or all have been.  The radius starts near
+        the one that the query before ended with, which saves most rounds; a
+        start too wide only measures more vectors.
         """
         n = len(self.ids)
         centre = query @ self.directions
@@ -56,7 +60,7 @@ class ProjectionIndex:
         left = np.array([np.searchsorted(row, c) for row, c in zip(self.sorted, centre)])
         right, distance = left.copy(), np.full(n, np.inf)
         known[self.ids == query_id] = True
-        radius = max(np.abs(self.sorted[:, [0, -1]] - centre[:, None]).max() / 64, 1e-12)
+        radius = self.first_radius or max(np.abs(self.sorted[:, [0, -1]] - centre[:, None]).max() / 64, 1e-12)
         while True:
             for row, order, at, c in zip(self.sorted, self.order, range(len(centre)), centre):
                 a, b = np.searchsorted(row, [c - radius, np.nextafter(c + radius, np.inf)])
@@ -70,6 +74,7 @@ class ProjectionIndex:
             if known.all() or (distance <= radius).sum() >= k:
                 break
             radius *= GROWTH
+        self.first_radius = radius * HEAD_START
         near = np.flatnonzero(np.isfinite(distance))
         near = near[np.lexsort((self.ids[near], distance[near]))[:k]]
         return [(int(self.ids[i]), float(distance[i])) for i in near]
@@ -104,6 +109,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
         found = []
         if len(data) and len(wanted):
             index = ProjectionIndex(data.vec_id.to_numpy(), np.stack(data.embedding.to_numpy()))
+            wanted = wanted.sort_values("vec_id")  # the order bears on where each search starts
             for query_id, query in zip(wanted.vec_id, wanted.embedding):
                 found += [(query_id, vec_id, score) for vec_id, score in index.search(query_id, query, k)]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
