@@ -80,27 +80,29 @@ def links_within(nodes: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` and its identity per row of ``docs``; fingerprints as signed longs.
+    """``(doc_id, fingerprint, component, component_id)`` and its identity per row of ``docs``; fingerprints as signed longs.
 
     Documents are linked when their fingerprints differ in at most
-    ``max_bits`` bits; ``component_id`` is the smallest ``doc_id`` reachable
-    over links.  Copies share a fingerprint and enter the search once, so a
-    group of copies costs one row however large it is.  Null and empty texts
-    have fingerprint 0 and are linked like any other.  Where no copy has an
-    id, neither has the group, and only equal fingerprints form it.
+    ``max_bits`` bits.  ``component`` is the smallest fingerprint reachable
+    over links and tells groups apart; ``component_id`` is the smallest
+    ``doc_id`` of the group, null where none has an id, and the same for
+    groups that share that id.  Copies share a fingerprint and enter the
+    search once, so a group of copies costs one row however large it is.
+    Null and empty texts have fingerprint 0 and are linked like any other.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     prints = with_identity(docs, "doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
-    found = connected_components(links_within(nodes.where("node is not null"), max_bits))
-    named = nodes.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id")).checkpoint()
-    return prints.join(named, "fingerprint").select("_id", "_hash", "doc_id", "fingerprint", "component_id")
+    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).withColumn("node", F.col("fingerprint")).checkpoint()
+    found = connected_components(links_within(nodes, max_bits))
+    grouped = nodes.join(found, "node", "left").select("fingerprint", "first_id", F.coalesce("component", "node").alias("component")).checkpoint()
+    ids = grouped.groupBy("component").agg(F.min("first_id").alias("component_id")).checkpoint()
+    named = grouped.join(ids, "component").select("fingerprint", "component", "component_id").checkpoint()
+    return prints.join(named, "fingerprint").select("_id", "_hash", "doc_id", "fingerprint", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``; different texts under one id, or none, are different documents."""
-    group = ["component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint"))]
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_id", "_hash"))
-    kept = near_duplicates(docs, shingle_words, max_bits).groupBy(*group).agg(first.alias("first")).select("first._id", "first._hash")
+    kept = near_duplicates(docs, shingle_words, max_bits).groupBy("component").agg(first.alias("first")).select("first._id", "first._hash")
     rows = with_identity(docs, F.struct(*docs.columns).alias("_row"))
     return rows.join(kept, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).select("_row.*")

@@ -76,3 +76,13 @@ def test_different_texts_under_one_id_or_none_all_stay(spark):
     table = spark.createDataFrame([(3, texts[0]), (5, texts[0]), (5, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2])], "doc_id long, text string")
     kept = {tuple(r) for r in drop_near_duplicates(table).collect()}
     assert kept == {(3, texts[0]), (5, texts[1]), (None, texts[2])}
+    alone = spark.createDataFrame([(5, texts[0]), (5, texts[1])], table.schema)
+    assert {tuple(r) for r in drop_near_duplicates(alone).collect()} == {(5, texts[0]), (5, texts[1])}
+    assert {r.component_id for r in near_duplicates(alone).collect()} == {5}
+
+
+def test_near_copies_without_ids_are_one_group(spark):
+    texts = [" ".join(f"w{j}" for j in range(n)) for n in range(100, 400)]
+    close = next(pair for pair in zip(texts, texts[1:]) if 0 < (fingerprint_of(pair[0]) ^ fingerprint_of(pair[1])).bit_count() <= 2)
+    table = spark.createDataFrame([(None, t) for t in close], "doc_id long, text string")
+    assert drop_near_duplicates(table).count() == 1
