@@ -16,7 +16,7 @@ HEX = r"[0-9a-f]{32,}+"
 MIN_VALUE = 8
 
 #: Unbroken strings long enough to hold a key; the models judge them.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}+"
+CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}+"
 #: Ordinary identifiers and words, from which the models learn how names are spelled.
 IDENTIFIER = r"[A-Za-z0-9+/_=-]{12,}+"
 #: Strings of letters and digits: any may be a key of unknown format, so they teach neither model.
