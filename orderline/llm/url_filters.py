@@ -28,6 +28,12 @@ def list_keys(url: Column) -> Column:
     return F.array_distinct(F.concat(domains, paths))
 
 
+def entry_key(key: Column) -> Column:
+    """A list key as ``list_keys`` writes it: the host in lower case, folders as they are."""
+    host = F.substring_index(key, "/", 1)
+    return F.concat(F.lower(host), F.substring(key, F.length(host) + 1, F.length(key)))
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """``(list_key, action, valid_from, valid_to)`` from dated ``entries(list_key, action, listed_at)``.
 
@@ -39,7 +45,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """
     strict = F.when(F.col("action") == "block", 2).when(F.col("action") == "allow", 1).otherwise(0)
     dated = entries.where("list_key is not null and action is not null and listed_at is not null")
-    daily = dated.groupBy(F.lower("list_key").alias("list_key"), F.col("listed_at").alias("valid_from")).agg(F.max_by("action", strict).alias("action"))
+    daily = dated.groupBy(entry_key(F.col("list_key")).alias("list_key"), F.col("listed_at").alias("valid_from")).agg(F.max_by("action", strict).alias("action"))
     by_key = Window.partitionBy("list_key").orderBy("valid_from")
     changed = daily.withColumn("before", F.lag("action").over(by_key)).where(~F.col("action").eqNullSafe(F.col("before"))).drop("before")
     return changed.withColumn("valid_to", F.lead("valid_from").over(by_key)).where("action <> 'remove'").select("list_key", "action", "valid_from", "valid_to")

@@ -125,3 +125,11 @@ def test_captures_meet_the_entries_of_their_day(spark):
     assert len(found) == len(captures)
     assert {r.page_id for r in found if not r.kept} == {2, 3}
     assert {r.page_id: r.action for r in found}[5] == "allow"
+
+
+def test_folders_of_entries_keep_their_case(spark):
+    day = dt.date(2024, 1, 1)
+    entries = spark.createDataFrame([("Example.com/Ads", "block", day)], "list_key string, action string, listed_at date")
+    urls = ["http://example.com/Ads/x", "http://EXAMPLE.com/Ads", "http://example.com/ads/x"]
+    found = judge_captures(spark.createDataFrame([(i, u, day) for i, u in enumerate(urls)], "page_id long, url string, fetched_at date"), entries)
+    assert {r.page_id: r.list_key for r in found.collect()} == {0: "example.com/Ads", 1: "example.com/Ads", 2: None}
