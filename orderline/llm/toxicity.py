@@ -21,6 +21,7 @@ LEXICON_ENTRIES = 2_000
 MIN_DOCS = 3  # labelled documents that an entry must occur in
 MIN_LOG_ODDS = 2.0
 MIN_EVIDENCE = 16.0  # log-likelihood by which an entry must beat chance; chance alone reaches it once in ten million entries
+MIN_CLEAN_ODDS = 1.0  # log of how many times as often clean texts as toxic ones must use a harmless phrase
 STEM_LETTERS = range(4, 9)
 
 #: Characters drawn like Latin letters, and digits and signs used in their place.
@@ -170,15 +171,15 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     gain = F.col("toxic") * F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * F.lit(n_clean / n_toxic))
     top = entries.orderBy(gain.desc(), "entry").limit(LEXICON_ENTRIES).toPandas()
     lexicon = Lexicon(choose_entries(top, n_toxic, n_clean))
-    lexicon.exceptions = learn_exceptions(texts.where("not toxic"), lexicon)
+    lexicon.exceptions = learn_exceptions(texts, lexicon, n_toxic, n_clean)
     rated = texts.select("toxic", toxic_weight(F.col("text"), lexicon).alias("w")).select("toxic", "w.*").toPandas()
     *slopes, lexicon.offset = fit_score(rated.density.to_numpy(), rated.total.to_numpy(), rated.toxic.to_numpy(float))
     lexicon.slopes = tuple(slopes)
     return lexicon
 
 
-def learn_exceptions(clean: DataFrame, lexicon: Lexicon) -> list[str]:
-    """Pairs of words, one of them an entry, that several clean texts use."""
+def learn_exceptions(texts: DataFrame, lexicon: Lexicon, toxic_docs: int, clean_docs: int) -> list[str]:
+    """Pairs of words, one of them an entry, that several clean ``texts(text, toxic)`` use, and clean ones clearly more often than toxic ones."""
     found = lexicon.automaton()
 
     @F.pandas_udf("array<string>")
@@ -194,8 +195,10 @@ def learn_exceptions(clean: DataFrame, lexicon: Lexicon) -> list[str]:
 
         return pd.Series([of(t) for t in texts], dtype=object)
 
-    counts = clean.select(F.explode(phrases("text")).alias("phrase")).groupBy("phrase").count().where(F.col("count") >= MIN_DOCS)
-    return [r.phrase for r in counts.orderBy(F.desc("count"), "phrase").limit(LEXICON_ENTRIES).collect()]
+    counts = texts.select("toxic", F.explode(phrases("text")).alias("phrase")).groupBy("phrase").agg(F.count_if(~F.col("toxic")).alias("clean"), F.count_if("toxic").alias("toxic"))
+    odds = F.log((F.col("clean") + 0.5) / F.lit(clean_docs + 1)) - F.log((F.col("toxic") + 0.5) / F.lit(toxic_docs + 1))
+    harmless = counts.where((F.col("clean") >= MIN_DOCS) & (odds >= MIN_CLEAN_ODDS))
+    return [r.phrase for r in harmless.orderBy(F.desc("clean"), "phrase").limit(LEXICON_ENTRIES).collect()]
 
 
 def toxic_weight(text: Column, lexicon: Lexicon) -> Column:

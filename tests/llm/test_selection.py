@@ -75,6 +75,15 @@ def test_exception_phrases_do_not_count():
     assert toxicity.weigh(None, found) == (0.0, 0.0)
 
 
+def test_phrases_of_toxic_texts_stay_toxic_when_clean_ones_quote_them(spark):
+    # made-up insult: toxic texts use it in one phrase that a few clean ones quote, and clean texts have a phrase of their own
+    rng = random.Random(10)
+    phrase = lambda i: "you grumblort" if i < 104 else "grumblort fish" if i < 110 else "plain words"
+    texts = spark.createDataFrame([(f"{prose(rng, 20)} . {phrase(i)} . {prose(rng, 20)}", i < 100) for i in range(200)], "text string, toxic boolean")
+    lexicon = toxicity.Lexicon({" grumblort ": 3.0})
+    assert toxicity.learn_exceptions(texts, lexicon, 100, 100) == ["grumblort flsh"]
+
+
 def test_mix_meets_targets_and_repeats(spark, docs, no_docs):
     rng = random.Random(8)
     sources = {"a": 900, "b": 400, None: 20}
