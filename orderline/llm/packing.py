@@ -37,28 +37,38 @@ class _Memo(dict):
         return value
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordTokenizer:
     """Token ids of whole texts, as packed little-endian 32-bit numbers, from a tokenizer that drops white space.
 
     Such a tokenizer never joins characters across white space, so a text's
     ids are those of its words in turn, and each distinct word is tokenised
     once.  Plain ASCII words skip the normaliser: for them it only lower-cases.
+    Words that hold the name of an added token, such as ``<|endoftext|>``, go
+    through the whole tokenizer, which gives that token's own id.
     """
 
     def __init__(self, definition: str):
         tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self._normalize, self._split, self._merge = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        self._encode, self._normalize, self._split, self._merge = tokenizer.encode, tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        names = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self._added = {*names, *map(self._normalize, names)}
         self._piece = _Memo(self._piece_ids)
         self._word = _Memo(self._word_ids)
 
     def _piece_ids(self, piece: str) -> bytes:
-        ids = [t.id for t in self._merge(piece)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _packed([t.id for t in self._merge(piece)])
 
     def _word_ids(self, word: bytes) -> bytes:
         text = word.decode()
-        pieces = _PIECES.findall(text.lower()) if text.isascii() and text.isprintable() else [p for p, _ in self._split(self._normalize(text))]
+        plain = text.isascii() and text.isprintable()
+        normal = text.lower() if plain else self._normalize(text)
+        if any(name in text or name in normal for name in self._added):
+            return _packed(self._encode(text, add_special_tokens=False).ids)
+        pieces = _PIECES.findall(normal) if plain else [p for p, _ in self._split(normal)]
         return b"".join([self._piece[p] for p in pieces])
 
     def ids(self, text: str | None) -> bytes:

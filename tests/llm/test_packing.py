@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from orderline.llm.neighbours import nearest_neighbours
-from orderline.llm.packing import pack_documents, plan_best_fit
+from orderline.llm.packing import WordTokenizer, pack_documents, plan_best_fit
 
 
 def test_packed_pieces_are_the_documents(docs, rows, no_docs):
@@ -35,6 +35,16 @@ def test_packed_pieces_are_the_documents(docs, rows, no_docs):
     assert pack_documents(no_docs, f"file://{path}").count() == 0
 
 
+def test_names_of_added_tokens_get_their_own_ids():
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "word_bpe_49k.json"))
+    words = WordTokenizer(tokenizer.to_str())
+    for text in ("foo <|endoftext|> bar", "Don't<|startoftext|><|endoftext|>é", "<|ENDOFTEXT|> <|endoftext| >", "ÀÉ<|endoftext|>\n7"):
+        assert np.frombuffer(words.ids(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_equals_best_fit_piece_by_piece():
     rng = random.Random(7)
     for _ in range(30):
