@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderline.llm.text import word_count
+from orderline.llm.text import with_identity, word_count
 from orderline.operators.scd import assign_surrogate_keys
 from orderline.sources.workspace import ensure_checkpoint_dir
 
@@ -15,7 +15,7 @@ MAX_REPEATS = 3
 GROUP_ROWS = 10_000  # documents that one task rounds against each other, about
 FAN_IN = 1_000  # groups whose remainders meet at the next level of the tree
 
-_ROUNDED = "doc_id long, size long, source_no long, source_size long, target double, whole long, part double, size_class int, block long"
+_ROUNDED = "_id string, _hash long, doc_id long, size long, source_no long, source_size long, target double, whole long, part double, size_class int, block long"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -64,14 +64,14 @@ def _pivot(size: np.ndarray, part: np.ndarray, seed: int) -> np.ndarray:
 
 
 def _round_group(group: pd.DataFrame, seed: int) -> pd.DataFrame:
-    group = group.sort_values(["doc_id", "size"], ignore_index=True)
+    group = group.sort_values(["doc_id", "size", "_hash"], ignore_index=True)
     first = 0 if group.doc_id.isna().all() else int(group.doc_id.min())
     return group.assign(part=_pivot(group["size"].to_numpy(float), group.part.to_numpy(float), abs(hash((first, len(group), seed)))))
 
 
 def _settle(group: pd.DataFrame, max_repeats: int) -> pd.DataFrame:
     """Round what is left of one source down, largest first; smaller documents make up for it, ``max_repeats`` times at most."""
-    group, carry, parts = group.sort_values(["size", "doc_id"], ascending=False, ignore_index=True), 0.0, []
+    group, carry, parts = group.sort_values(["size", "doc_id", "_hash"], ascending=False, ignore_index=True), 0.0, []
     for size, part, whole in zip(group["size"], group.part, group.whole):
         wanted = size * part + carry
         parts.append(float(min(wanted // size, max_repeats - whole)))
@@ -80,7 +80,7 @@ def _settle(group: pd.DataFrame, max_repeats: int) -> pd.DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_repeats: int = MAX_REPEATS, seed: int = 7) -> DataFrame:
-    """``(doc_id, size, source_size, target, copies, taken)`` per row of ``docs``.
+    """``(doc_id, size, source_size, target, copies, taken)`` and its identity per row of ``docs``.
 
     A document's expected number of copies is its source's target over its
     source's size.  Its whole part is taken as it is.  The fractional parts
@@ -92,7 +92,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
     weigh nothing and are taken once for each whole copy that is due.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
+    sized = with_identity(docs, "doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats).withColumnRenamed("source", "_source")
     blocks = 1 + sized.count() // GROUP_ROWS
     due = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
@@ -101,7 +101,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
         .withColumn("whole", F.floor(due + 1e-12))
         .withColumn("part", F.when(F.col("size") > 0, F.greatest(F.lit(0.0), due - F.col("whole"))).otherwise(0.0))
         .withColumn("size_class", F.floor(F.log2(F.greatest("size", F.lit(1)))).cast("int"))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+        .withColumn("block", F.pmod(F.xxhash64("_id", "_hash"), F.lit(blocks)))
         .select(*[x.split()[0] for x in _ROUNDED.split(", ")])
     )
     is_open = (F.col("part") > 0) & (F.col("part") < 1)
@@ -120,13 +120,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
     for more in done[1:]:
         rounded = rounded.union(more)
     copies = (F.col("whole") + F.col("part")).cast("long")
-    return rounded.select("doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
+    return rounded.select("doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"), "_id", "_hash")
 
 
 def take_mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), **options) -> DataFrame:
-    """``docs`` with every row repeated as often as the mix takes it; rows that share an id are taken equally often."""
-    copies = mix_sources(docs, weights, **options).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    names = docs.columns
-    row = docs.select(F.col("doc_id").alias("_id"), F.struct(*names).alias("_row"))
-    taken = row.join(copies.withColumnRenamed("doc_id", "_key"), F.col("_id").eqNullSafe(F.col("_key")))
+    """``docs`` with every row repeated as often as the mix takes it; rows that share both id and text are taken equally often."""
+    copies = mix_sources(docs, weights, **options).where("copies > 0").groupBy("_id", "_hash").agg(F.max("copies").alias("copies"))
+    taken = with_identity(docs, F.struct(*docs.columns).alias("_row")).join(copies, ["_id", "_hash"])
     return taken.select("_row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("_row.*")

@@ -106,6 +106,17 @@ def test_mix_meets_targets_and_repeats(spark, docs, no_docs):
     assert mixing.take_mix(table).count() == sum(r.copies for r in mix)
 
 
+def test_mix_takes_texts_without_or_under_one_id_by_themselves(spark):
+    rng = random.Random(11)
+    rows = [(None if i % 2 else 7, prose(rng, rng.randint(1, 60)), "ab"[i % 4 > 1]) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = Counter()
+    for r in mixing.take_mix(table).collect():
+        taken[r.source] += len(r.text.split())
+    total = sum(len(t.split()) for _, t, _ in rows)
+    assert abs(taken["a"] - total / 3) <= 60 and abs(taken["b"] - total * 2 / 3) <= 60
+
+
 def test_rounding_keeps_the_weighted_sum():
     rng = np.random.default_rng(1)
     size, part = rng.integers(1, 50, 400).astype(float), rng.random(400)
