@@ -10,11 +10,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderline.llm.text import words_of
+from orderline.llm.text import with_identity, words_of
 from orderline.operators.scd import assign_surrogate_keys
 from orderline.sources.workspace import ensure_checkpoint_dir
 
 BUCKETS = 10_000
+TARGET_ROWS = 20_000  # rated texts that the target's model is counted from, at most
 
 
 def ngram_counts(text: str | None, buckets: int = BUCKETS) -> np.ndarray:
@@ -62,22 +63,30 @@ def importance(text: Column, ratio: np.ndarray) -> Column:
     return weights(text)
 
 
-def resample(docs: DataFrame, labels: DataFrame, keep_share: float = 0.8, seed: int = 11) -> DataFrame:
+def target_ids(labels: DataFrame, target_rows: int) -> DataFrame:
+    """Ids of at most ``target_rows`` texts that ``labels`` rates 1 for quality, drawn by a hash of the id."""
+    return labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(target_rows)
+
+
+def resample(docs: DataFrame, labels: DataFrame, keep_share: float = 0.8, seed: int = 11, target_rows: int = TARGET_ROWS) -> DataFrame:
     """``(doc_id, log_weight, priority, kept)`` per row of ``docs``.
 
-    The target are the texts that ``labels`` rates 1 for quality.  A Gumbel
-    number, drawn from the id, is added to each log-weight; the rows with the
-    largest sums are a sample without replacement in proportion to weight.
-    ``keep_share`` of the rows is its size.  Ranks come from a range-partitioned
-    sort.  Without rated texts every weight is 0 and the sample is uniform.
+    The target are the texts that ``labels`` rates 1 for quality, of which a
+    sample of ``target_rows`` shapes its model; the model of raw text counts
+    every document.  A Gumbel number, drawn from id and text, is added to each
+    log-weight; the rows with the largest sums are a sample without
+    replacement in proportion to weight, and ``keep_share`` of the rows is its
+    size.  Rows equal in id and text share their draw.  Ranks come from a
+    range-partitioned sort of the scores.  Without rated texts every weight is
+    0 and the sample is uniform.  Texts themselves are never shuffled.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    good = labels.where("quality = 1").select("doc_id").distinct().withColumn("target", F.lit(True))
-    marked = docs.select("doc_id", "text").join(good, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
-    totals = bucket_totals(marked)
+    good = F.broadcast(target_ids(labels, target_rows).withColumn("target", F.lit(True)))  # at most target_rows ids
+    totals = bucket_totals(docs.select("doc_id", "text").join(good, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target")))
     ratio = log_ratio(totals) if totals[1].any() else np.zeros(totals.shape[1])
-    uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
-    weighed = docs.select("doc_id", importance(F.col("text"), ratio).alias("log_weight")).withColumn("priority", F.col("log_weight") - F.log(-F.log(uniform))).withColumn("behind", -F.col("priority"))
-    ranked = assign_surrogate_keys(weighed, ["behind", "doc_id"], 0, "place")
-    size = ranked.count()
+    scored = with_identity(docs, "doc_id", importance(F.col("text"), ratio).alias("log_weight")).checkpoint()  # the sort reads it twice
+    uniform = (F.pmod(F.xxhash64("_id", "_hash", F.lit(seed)), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
+    weighed = scored.withColumn("priority", F.col("log_weight") - F.log(-F.log(uniform))).withColumn("behind", -F.col("priority"))
+    ranked = assign_surrogate_keys(weighed, ["behind", "_id", "_hash"], 0, "place")
+    size = scored.count()
     return ranked.select("doc_id", "log_weight", "priority", (F.col("place") <= F.ceil(F.lit(keep_share * size))).alias("kept"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderline.llm import importance, mixing, neighbours, packing, personal_data, quality_rules, secrets, simhash, toxicity
+from orderline.llm import importance, languages, mixing, neighbours, packing, personal_data, quality_rules, secrets, simhash, toxicity, whitening
 from orderline.llm.spans import listed
 
 
@@ -83,3 +83,17 @@ def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = _table(spark, source_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding along the four strongest components, each scaled to unit variance; a deviation too large for a long is null."""
+    found = whitening.whiten(_table(spark, source_dir, "embeddings"), components=4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those that name one; the rest is held out."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    filters = languages.learn_languages(docs.where(~held_out))
+    return languages.identify_languages(docs, filters).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -153,3 +155,34 @@ def test_folders_of_entries_keep_their_case(spark):
     urls = ["http://example.com/Ads/x", "http://EXAMPLE.com/Ads", "http://example.com/ads/x"]
     found = judge_captures(spark.createDataFrame([(i, u, day) for i, u in enumerate(urls)], "page_id long, url string, fetched_at date"), entries)
     assert {r.page_id: r.list_key for r in found.collect()} == {0: "example.com/Ads", 1: "example.com/Ads", 2: None}
+
+
+def test_importance_equals_a_plain_count(spark):
+    """Weights from counts in plain dictionaries, and the sample as the rows with the largest priorities."""
+    rng = random.Random(21)
+    rows = [(i if i % 5 else None, prose(rng, rng.randint(0, 30))) for i in range(300)]
+    rated = {i for i in range(300) if i % 5 and i % 3 == 0}
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    marks = spark.createDataFrame([(i, int(i in rated)) for i in range(300)] + [(None, 1)], "doc_id long, quality int")
+    found = importance.resample(table, marks, keep_share=0.4).collect()
+
+    def grams(text: str) -> Counter:
+        codes = [zlib.crc32(w.lower().encode()) for w in text.split()]
+        pairs = [((a * 0x9E3779B97F4A7C15 + b) % 2**64) >> 20 for a, b in zip(codes, codes[1:])]
+        return Counter(c % importance.BUCKETS for c in codes + pairs)
+
+    every, target = Counter(), Counter()
+    for doc_id, text in rows:
+        every += grams(text)
+        if doc_id in rated:
+            target += grams(text)
+    share = lambda counts, g: math.log((counts[g] + 1) / (counts.total() + importance.BUCKETS))
+    expected = Counter(round(sum(n * (share(target, g) - share(every, g)) for g, n in grams(text).items()), 6) + 0.0 for _, text in rows)
+    assert Counter(round(r.log_weight, 6) + 0.0 for r in found) == expected
+    best = sorted(found, key=lambda r: -r.priority)[:120]
+    assert {r.priority for r in found if r.kept} == {r.priority for r in best}
+    assert len({r.priority - r.log_weight for r in found if r.doc_id is None}) > 50  # texts without an id draw for themselves
+
+
+def test_importance_target_is_bounded(spark, labels):
+    assert importance.target_ids(labels, 3).count() == 3
