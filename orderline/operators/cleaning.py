@@ -59,9 +59,14 @@ def _passes_order_rules() -> F.Column:
     )
 
 
+def passing_orders(orders: DataFrame) -> DataFrame:
+    """Order rows with items >= 1, value >= 0 and promise >= order date."""
+    return orders.filter(_passes_order_rules())
+
+
 def orders_clean(raw: DataFrame) -> DataFrame:
-    """Newest row per order, kept when items >= 1, value >= 0 and promise >= order date."""
-    return orders_latest(raw).filter(_passes_order_rules())
+    """Newest row per order, kept when it passes the order rules."""
+    return passing_orders(orders_latest(raw))
 
 
 def orders_rejected(raw: DataFrame) -> DataFrame:

@@ -145,3 +145,8 @@ def type_counts(rows: DataFrame, type_col: str, id_col: str, count_name: str, di
     )
 
 
+def follow_up(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """``(id, anomaly_type, state)`` per anomaly of two detection runs: ``new``, ``open`` in both, or ``resolved`` since the earlier one; NULL ids are equal."""
+    runs = earlier.select("id", "anomaly_type", F.lit(1).alias("run")).union(later.select("id", "anomaly_type", F.lit(2).alias("run")))
+    state = F.when(F.min("run") == 2, "new").when(F.max("run") == 2, "open").otherwise("resolved")
+    return runs.groupBy("id", "anomaly_type").agg(state.alias("state"))

@@ -270,3 +270,18 @@ def reopen_changed(dim: DataFrame, changes: DataFrame, as_of: dt.date) -> DataFr
     successors = latest.join(expired_ids.distinct(), "customer_id", "left_semi").join(current_ids, "customer_id", "left_anti")
     keyed = assign_surrogate_keys(_versions(successors, as_of), ["customer_id"], max_key(dim, "customer_sk"), "customer_sk")
     return dim.unionByName(keyed.select(*dim.columns))
+
+
+def version_on(dates: DataFrame, dim: DataFrame, business_key: str, date: str) -> DataFrame:
+    """The version of each key that was valid on each day of ``dates(business_key, date)``: the distinct pairs and the version's columns.
+
+    A version is valid from its ``start_date`` on until before its
+    ``end_date``; days before a key's first version take that one.  Pairs
+    without a version, or without a key, are absent.  Looking up each day of a
+    key once keeps a key that is used very often from filling one task.
+    """
+    versions = dim.where(F.col(business_key).isNotNull()).withColumn("_first", F.min("start_date").over(Window.partitionBy(business_key)) == F.col("start_date"))
+    asked = dates.select(business_key, date).where(F.col(business_key).isNotNull()).distinct()
+    valid = (F.col("_first") | (F.col("start_date") <= F.col(date))) & (F.col("end_date").isNull() | (F.col("end_date") > F.col(date)))
+    values = F.struct("start_date", *[c for c in dim.columns if c not in (business_key, "start_date")])
+    return asked.join(versions, business_key).where(valid).groupBy(business_key, date).agg(F.max(values).alias("_v")).select(business_key, date, "_v.*")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderline.operators import metrics
+from orderline.operators import metrics, replenishment, waits
 from orderline.operators.trails import STEPS, event_sequences, trail_summaries
 from orderline.plans import silver
 from orderline.plans.calendar import FIRST_AS_OF, FIRST_NOW
@@ -158,3 +158,18 @@ def order_fulfilment_status(spark: SparkSession, source_dir: str, as_of: dt.date
         "event_sequence",
         anomaly.alias("has_order_anomaly"),
     )
+
+
+def stock_transfer_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transfers of free stock to warehouses that reserve more than is on hand."""
+    return replenishment.stock_transfers(silver.clean_inventory(spark, source_dir))
+
+
+def process_step_waits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each process step follows another in every hub, and how long orders wait in between."""
+    return waits.step_waits(silver.clean_events(spark, source_dir), silver.clean_employees(spark, source_dir))
+
+
+def packing_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each employee's packing and rework that failed the quality check behind it."""
+    return waits.packing_quality(silver.clean_events(spark, source_dir), silver.clean_employees(spark, source_dir))

@@ -152,3 +152,45 @@ CHANNEL_SLA_SCORE_SQL = with_ctes(
        FROM orders_clean o JOIN ship_times s ON s.order_id = o.order_id
        WHERE o.order_id IS NOT NULL GROUP BY o.order_channel""",
 )
+
+# Units one by one: the n-th free unit of a SKU goes to its n-th lacking unit.
+STOCK_TRANSFER_PLAN_SQL = with_ctes(
+    {
+        **clean_ctes(),
+        "units": """SELECT sku_id, warehouse_id, on_hand_qty < reserved_qty AS lacks,
+              row_number() OVER (PARTITION BY sku_id, on_hand_qty < reserved_qty ORDER BY warehouse_id) AS place
+            FROM (SELECT *, unnest(range(abs(on_hand_qty - reserved_qty))) FROM inventory_clean WHERE sku_id IS NOT NULL AND warehouse_id IS NOT NULL)""",
+    },
+    """SELECT g.sku_id, g.warehouse_id AS from_warehouse_id, t.warehouse_id AS to_warehouse_id, count(*) AS quantity
+       FROM units g JOIN units t ON t.sku_id = g.sku_id AND t.place = g.place AND t.lacks AND NOT g.lacks GROUP BY ALL""",
+)
+
+_TRAIL = "PARTITION BY order_id ORDER BY event_time, event_id ASC NULLS LAST"
+PROCESS_STEP_WAITS_SQL = with_ctes(
+    {
+        **clean_ctes(),
+        "steps": f"""SELECT employee_id, event_type AS to_step, lag(event_type) OVER ({_TRAIL}) AS from_step,
+              epoch_us(event_time) - epoch_us(lag(event_time) OVER ({_TRAIL})) AS wait
+            FROM events_clean WHERE order_id IS NOT NULL AND event_time IS NOT NULL""",
+        "waits": """SELECT m.hub_id, s.from_step, s.to_step, s.wait,
+              row_number() OVER (PARTITION BY m.hub_id, s.from_step, s.to_step ORDER BY s.wait) AS place,
+              count(*) OVER (PARTITION BY m.hub_id, s.from_step, s.to_step) AS n
+            FROM steps s LEFT JOIN employees_clean m ON m.employee_id = s.employee_id WHERE s.wait IS NOT NULL""",
+    },
+    """SELECT hub_id, from_step, to_step, count(*) AS waits, avg(wait) / 6e7 AS mean_minutes,
+         min(wait) FILTER (WHERE place * 100 >= n * 50) / 6e7 AS median_minutes, min(wait) FILTER (WHERE place * 100 >= n * 95) / 6e7 AS p95_minutes
+       FROM waits GROUP BY hub_id, from_step, to_step""",
+)
+
+PACKING_QUALITY_SQL = with_ctes(
+    {
+        **clean_ctes(),
+        "trail": f"SELECT *, row_number() OVER ({_TRAIL}) AS place FROM events_clean WHERE order_id IS NOT NULL AND event_time IS NOT NULL",
+        "work": """SELECT w.employee_id, (SELECT e.event_type FROM trail e WHERE e.order_id = w.order_id AND e.place > w.place
+              AND e.event_type IN ('pack', 'rework', 'qc', 'qc_failed') ORDER BY e.place LIMIT 1) AS next_step
+            FROM trail w WHERE w.event_type IN ('pack', 'rework')""",
+    },
+    f"""SELECT m.employee_id, m.hub_id, count(*) AS checked_work, count(*) FILTER (WHERE next_step = 'qc_failed') AS failed_work,
+          {pct("count(*) FILTER (WHERE next_step = 'qc_failed')", 'count(*)')} AS failed_percentage
+        FROM work w JOIN employees_clean m ON m.employee_id = w.employee_id WHERE next_step IN ('qc', 'qc_failed') GROUP BY m.employee_id, m.hub_id""",
+)

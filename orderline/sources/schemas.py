@@ -59,6 +59,10 @@ RAW_EVENTS = schema_of(
     "event_id bigint, order_id bigint, employee_id bigint, event_type string, "
     "event_time timestamp_ntz, remarks string"
 )
+# Later deliveries also say when each row reached the warehouse.
+ARRIVED_AT = T.StructField("arrived_at", T.TimestampNTZType())
+RAW_ORDERS_NEXT = T.StructType([*RAW_ORDERS.fields, ARRIVED_AT])
+RAW_EVENTS_NEXT = T.StructType([*RAW_EVENTS.fields, ARRIVED_AT])
 EMPLOYEE_ROLE_MAP = schema_of("role_name string, hub_id bigint")
 
 # Change rows captured on the clean customer table, in capture order.
@@ -102,6 +106,8 @@ INPUT_TABLES = {
     **RAW_TABLES,
     "raw_customers_reload": RAW_CUSTOMERS,
     "raw_employees_reload": RAW_EMPLOYEES,
+    "raw_orders_next": RAW_ORDERS_NEXT,
+    "raw_events_next": RAW_EVENTS_NEXT,
     "customers_stream": CUSTOMERS_STREAM,
     "employee_role_map": EMPLOYEE_ROLE_MAP,
 }

@@ -7,6 +7,8 @@ import pytest
 from orderline.plans import (
     access,
     access_sql,
+    deliveries,
+    deliveries_sql,
     dimensions,
     dimensions_sql,
     loads,
@@ -61,6 +63,12 @@ PAIRS = [
     (reports.order_fulfilment_status, reports_sql.ORDER_FULFILMENT_STATUS_SQL),
     (reports.reorder_alerts, reports_sql.REORDER_ALERTS_SQL),
     (reports.channel_sla_score, reports_sql.CHANNEL_SLA_SCORE_SQL),
+    (reports.stock_transfer_plan, reports_sql.STOCK_TRANSFER_PLAN_SQL),
+    (reports.process_step_waits, reports_sql.PROCESS_STEP_WAITS_SQL),
+    (reports.packing_quality, reports_sql.PACKING_QUALITY_SQL),
+    (deliveries.kpi_daily_close, deliveries_sql.KPI_DAILY_CLOSE_SQL),
+    (deliveries.customer_version_at_order, deliveries_sql.CUSTOMER_VERSION_AT_ORDER_SQL),
+    (deliveries.anomaly_follow_up, deliveries_sql.ANOMALY_FOLLOW_UP_SQL),
     (quality.sla_breaches, quality_sql.SLA_BREACHES_SQL),
     (quality.sla_breaches_unshipped_only, quality_sql.SLA_BREACHES_UNSHIPPED_ONLY_SQL),
     (quality.inventory_mismatches, quality_sql.INVENTORY_MISMATCHES_SQL),
