@@ -53,6 +53,18 @@ def hour_start(c: str | Column) -> Column:
     return c.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(c))
 
 
+def minute_start(c: str | Column) -> Column:
+    """A timestamp truncated to the start of its clock minute, without zone."""
+    return hour_start(c) + F.make_dt_interval(mins=F.minute(col(c).cast("timestamp_ntz")))
+
+
+def clock_micros(c: str | Column) -> Column:
+    """Microseconds on the clock since 1970, without zone."""
+    c = col(c).cast("timestamp_ntz")
+    seconds = F.unix_date(c.cast("date")).cast("long") * 86_400 + F.hour(c) * 3_600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
 def parse_shift(c: str | Column, name: str = "shift") -> Column:
     """Parse shift text; NULL stays NULL, unknown layouts raise an error."""
     c = col(c)
@@ -66,7 +78,8 @@ def parse_shift(c: str | Column, name: str = "shift") -> Column:
 
 def whole_hours_between(start: str | Column, end: str | Column) -> Column:
     """Clock-hour boundaries crossed from ``start`` to ``end`` (08:59 to 09:01 is 1)."""
-    return F.timestamp_diff("HOUR", hour_start(start), hour_start(end))
+    start, end = col(start).cast("timestamp_ntz"), col(end).cast("timestamp_ntz")
+    return F.datediff(end, start).cast("long") * 24 + F.hour(end) - F.hour(start)
 
 
 def round_ratio(numerator: str | Column, denominator: str | Column, scale: int = 2) -> Column:

@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderline.functions.expressions import minute_start
+
 # The steps whose order the sequence check demands.
 STEPS = ("pick", "pack", "qc", "ship")
 # Events without a time are chunked by ranges of this many event ids.
@@ -70,7 +72,7 @@ def _events(events: DataFrame, text: bool, check: bool, exact: bool) -> DataFram
     untimed_range = F.when(F.col("event_time").isNull(), F.floor(F.col("event_id") / UNTIMED_ID_RANGE))
     return events.select(
         "order_id",
-        F.date_trunc("minute", F.col("event_time")).alias("_minute"),
+        minute_start("event_time").alias("_minute"),
         untimed_range.alias("_ids"),
         F.struct(*fields).alias("_e"),
         F.when(F.col("event_type") == "ship", F.col("event_time")).alias("_ship_time"),

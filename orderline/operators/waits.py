@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderline.functions.expressions import percent
+from orderline.functions.expressions import clock_micros, percent
 
 MICROS_PER_MINUTE = 60_000_000
 WORK = ("pack", "rework")
@@ -62,7 +62,7 @@ def step_waits(events: DataFrame, employees: DataFrame) -> DataFrame:
     """
     hubs = employees.where("employee_id is not null").select("employee_id", "hub_id")
     waits = with_previous(events, "event_type", "event_time").where("previous is not null")
-    length = F.timestamp_diff("MICROSECOND", F.col("previous.event_time"), F.col("event_time"))
+    length = clock_micros("event_time") - clock_micros("previous.event_time")
     waits = waits.select("employee_id", F.col("previous.event_type").alias("from_step"), F.col("event_type").alias("to_step"), length.alias("wait"))
     # one row per employee and length first, so that an employee with very many events meets the hubs as few rows
     known = waits.groupBy("employee_id", "from_step", "to_step", "wait").agg(F.count(F.lit(1)).alias("times")).join(hubs, "employee_id", "left")

@@ -109,7 +109,8 @@ MASKED_CUSTOMER_DIMENSION_SQL = with_ctes(
 )
 
 
-def _changes(before: str, after: str, key: str, columns: list[str]) -> str:
+def changes(before: str, after: str, key: str, columns: list[str]) -> str:
+    """Change rows between two tables, named or in brackets."""
     cols = ", ".join(columns)
     same = " AND ".join(f"b.{c} IS NOT DISTINCT FROM a.{c}" for c in columns)
     b_cols = ", ".join(f"b.{c}" for c in columns)
@@ -124,14 +125,14 @@ def _changes(before: str, after: str, key: str, columns: list[str]) -> str:
 
 
 CUSTOMER_TABLE_CHANGES_SQL = with_ctes(
-    customer_ctes(), _changes("customers_clean", "reload_clean", "customer_id", CUSTOMER_COLUMNS)
+    customer_ctes(), changes("customers_clean", "reload_clean", "customer_id", CUSTOMER_COLUMNS)
 )
 EMPLOYEE_TABLE_CHANGES_SQL = with_ctes(
     {
         **clean_ctes(),
         "reload_clean": latest("raw_employees_reload", EMPLOYEE_COLUMNS, ["employee_id"], "join_date"),
     },
-    _changes("employees_clean", "reload_clean", "employee_id", EMPLOYEE_COLUMNS),
+    changes("employees_clean", "reload_clean", "employee_id", EMPLOYEE_COLUMNS),
 )
 
 # The current versions after the change stream, as one batch applies it.

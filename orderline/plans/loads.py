@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from orderline.operators import changes, cleaning, metrics, quality, scd, validation
 from orderline.operators.trails import event_sequences
 from orderline.plans.calendar import FIRST_AS_OF, FIRST_NOW, RELOAD_AS_OF
-from orderline.plans.warehouse import Warehouse, row_counts
-from orderline.sources.schemas import ANOMALY_LOG, DATA_LINEAGE, EXCEPTION_LOG, RAW_TABLES
+from orderline.plans.warehouse import Warehouse, column_profile, row_counts
+from orderline.sources.schemas import ANOMALY_LOG, DATA_LINEAGE, EXCEPTION_LOG, MASTER_FILES, RAW_TABLES
+from orderline.sources.sinks import committed_runs
 from orderline.sources.tables import list_files
 from orderline.sources.workspace import new_run_dir
 
@@ -41,6 +42,10 @@ GOLD_VIEWS = [
     "vw_sla_breakdown",
 ]
 
+# Session settings that remember whose views are published, and over which versions of its tables.
+VIEWS_ROOT = "orderline.views.root"
+VIEWS_STATE = "orderline.views.state"
+
 
 def _warehouse(spark: SparkSession, workspace: str | None, label: str) -> Warehouse:
     return Warehouse(spark, workspace or new_run_dir(spark, label))
@@ -66,6 +71,13 @@ def bronze_load(spark: SparkSession, source_dir: str, workspace: str | None = No
     return load_bronze_tables(_warehouse(spark, workspace, "warehouse"), source_dir)
 
 
+def master_file_load(spark: SparkSession, landing_dir: str, workspace: str | None = None) -> DataFrame:
+    """Load the five CSV master files of ``landing_dir`` into bronze, each once; per column, how much was loaded."""
+    wh = _warehouse(spark, workspace, "warehouse")
+    wh.load_bronze(landing_dir, tuple(RAW_TABLES), fmt="csv", files=MASTER_FILES)
+    return column_profile({n: wh.bronze(n) for n in RAW_TABLES})
+
+
 # -- silver -----------------------------------------------------------------
 
 
@@ -159,23 +171,41 @@ def publish_views(views: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def republish(wh: Warehouse) -> None:
-    """Point views that this session has published at the tables as they are now."""
-    if wh.spark.catalog.tableExists(GOLD_VIEWS[0]):
+def _tables_behind_views(wh: Warehouse) -> str:
+    """Names the versions of the tables that the views read."""
+    versions = [f"{n}={wh.version('silver', n)}" for n in ("orders_clean", "events_clean", "employees_clean", "inventory_clean")]
+    return ",".join([*versions, *committed_runs(wh.spark, wh.path("logs", "anomaly_log"))])
+
+
+def open_views(spark: SparkSession, workspace: str) -> None:
+    """Publish the views of the warehouse at ``workspace`` in this session, or bring them up to date; they take the place of another warehouse's."""
+    wh = Warehouse(spark, workspace)
+    behind = _tables_behind_views(wh)
+    if (spark.conf.get(VIEWS_ROOT, None), spark.conf.get(VIEWS_STATE, None)) != (workspace, behind):
         publish_views(gold_views(wh))
+        spark.conf.set(VIEWS_ROOT, workspace)
+        spark.conf.set(VIEWS_STATE, behind)
+
+
+def republish(wh: Warehouse) -> None:
+    """Point the views at the tables as they are now, if this session's views are those of this warehouse."""
+    if wh.spark.conf.get(VIEWS_ROOT, None) == wh.root:
+        open_views(wh.spark, wh.root)
 
 
 def read_view(spark: SparkSession, name: str, limit: int | None = None) -> DataFrame:
-    """A published view, whole or its first ``limit`` rows (an unordered peek)."""
+    """A published view, whole or its first ``limit`` rows (an unordered peek), over the tables as they are now, also where another session has refreshed them."""
+    if root := spark.conf.get(VIEWS_ROOT, None):
+        open_views(spark, root)
     view = spark.table(name)
     return view if limit is None else view.limit(limit)
 
 
 def refresh_gold(wh: Warehouse) -> DataFrame:
-    views = gold_views(wh)
-    publish_views(views)
+    """Publish the views and keep them current as this warehouse object writes; their row counts."""
+    open_views(wh.spark, wh.root)
     wh.after_write = lambda: republish(wh)
-    return row_counts({n: wh.spark.table(n) for n in views}, name_col="view_name", count_col="row_count")
+    return row_counts({n: wh.spark.table(n) for n in GOLD_VIEWS}, name_col="view_name", count_col="row_count")
 
 
 def _first_load(wh: Warehouse, source_dir: str, as_of: dt.date, now: dt.datetime) -> None:
@@ -194,6 +224,13 @@ def gold_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_AS
 # -- full runs --------------------------------------------------------------
 
 
+def all_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    """Bronze, silver, logs and dimensions as they are now."""
+    tables = {n: wh.bronze(n) for n in RAW_TABLES} | {n: wh.current("silver", n) for n in SILVER_TABLES}
+    tables |= {n: wh.log("logs", n, schema) for n, schema in (("anomaly_log", ANOMALY_LOG), ("exception_log", EXCEPTION_LOG), ("data_lineage", DATA_LINEAGE))}
+    return tables | {n: wh.current("dims", n) for n in ("dim_customers", "dim_employees")}
+
+
 def end_to_end_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = FIRST_AS_OF, now: dt.datetime = FIRST_NOW, workspace: str | None = None) -> DataFrame:
     """First-load run: bronze, silver, logs, dimensions and gold views.
 
@@ -214,14 +251,7 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = FI
         for future in [pool.submit(step) for step in steps]:
             future.result()
     refresh_gold(wh)
-    tables = {n: wh.bronze(n) for n in RAW_TABLES}
-    tables.update({n: wh.current("silver", n) for n in SILVER_TABLES})
-    tables["anomaly_log"] = wh.log("logs", "anomaly_log", ANOMALY_LOG)
-    tables["exception_log"] = wh.log("logs", "exception_log", EXCEPTION_LOG)
-    tables["data_lineage"] = wh.log("logs", "data_lineage", DATA_LINEAGE)
-    tables["dim_customers"] = wh.current("dims", "dim_customers")
-    tables["dim_employees"] = wh.current("dims", "dim_employees")
-    return row_counts(tables)
+    return row_counts(all_tables(wh))
 
 
 def next_day_refresh(

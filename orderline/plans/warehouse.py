@@ -2,15 +2,16 @@
 
 Every table lives under ``root``.  Silver tables and dimensions are replaced
 by writing a new version; logs and change tables are appended per run id;
-bronze tables are appended per stream batch.  Stream progress lives under
-``_streams``.
+bronze tables are appended per stream batch, or replaced by a full delivery.
+Stream progress lives under ``_streams``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from orderline.sources.bronze import read_bronze, run_bronze_load, single_file_glob
 from orderline.sources.schemas import INPUT_TABLES
-from orderline.sources.sinks import append_rows, read_current, read_log, replace_table
+from orderline.sources.sinks import append_rows, committed_versions, read_current, read_log, replace_table
 from orderline.sources.tables import table_path
 
 
@@ -36,12 +37,15 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}"
 
     # bronze
-    def load_bronze(self, source_dir: str, names, fmt: str = "parquet") -> None:
-        """Load each named raw file of ``source_dir`` into bronze, once."""
-        sources = {n: single_file_glob(table_path(source_dir, n, fmt)) for n in names}
-        run_bronze_load(self.spark, sources, f"{self.root}/bronze", f"{self.root}/_streams/bronze", fmt, INPUT_TABLES)
+    def load_bronze(self, source_dir: str, names, fmt: str = "parquet", files: Mapping[str, str] | None = None, **options) -> None:
+        """Load each named raw file of ``source_dir`` into bronze, once; ``files`` gives the names of files called otherwise."""
+        sources = {n: single_file_glob(f"{source_dir.rstrip('/')}/{files[n]}" if files else table_path(source_dir, n, fmt)) for n in names}
+        run_bronze_load(self.spark, sources, f"{self.root}/bronze", f"{self.root}/_streams/bronze", fmt, INPUT_TABLES, **options)
 
     def bronze(self, name: str) -> DataFrame:
+        """A bronze table: its newest full delivery where it was replaced by one, else all that was loaded."""
+        if committed_versions(self.spark, self.path("bronze", name)):
+            return self.current("bronze", name, INPUT_TABLES[name])
         return read_bronze(self.spark, f"{self.root}/bronze", name, INPUT_TABLES)
 
     # replaced tables (silver, dimensions)
@@ -63,6 +67,10 @@ class Warehouse:
     def current(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         return read_current(self.spark, self.path(layer, name), schema)
 
+    def version(self, layer: str, name: str) -> int:
+        """Number of the newest version of a replaced table; 0 before the first."""
+        return max(committed_versions(self.spark, self.path(layer, name)), default=0)
+
     # appended tables (logs, change tables)
     def append(self, layer: str, name: str, df: DataFrame, run_id: str) -> DataFrame:
         append_rows(df, self.path(layer, name), run_id)
@@ -80,3 +88,22 @@ def row_counts(tables: dict[str, DataFrame], name_col: str = "table_name", count
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, column_name, records_loaded, filled, distinct_values)`` of every column: rows, non-NULL values and different ones.
+
+    Each row gives one value per column; equal values are added up before
+    they are shuffled.
+    """
+    names, parts = [(t, c) for t, df in tables.items() for c in df.columns], []
+    for table, df in tables.items():
+        values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])
+        counted = df.select(F.explode(values).alias("v")).groupBy("v.column_name", "v.value").agg(F.count(F.lit(1)).alias("n"))
+        there = F.col("value").isNotNull()
+        totals = counted.groupBy("column_name").agg(F.sum("n").alias("records"), F.sum(F.when(there, F.col("n"))).alias("filled"), F.count_if(there).alias("different"))
+        parts.append(totals.select(F.lit(table).alias("table_name"), "*"))
+    found = reduce(DataFrame.union, parts)
+    listed = found.sparkSession.createDataFrame(names, "table_name string, column_name string")  # columns of an empty table have no values
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return listed.join(found, ["table_name", "column_name"], "left").select("table_name", "column_name", zero(F.col("records")).alias("records_loaded"), zero(F.col("filled")).alias("filled"), zero(F.col("different")).alias("distinct_values"))

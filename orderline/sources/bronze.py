@@ -30,30 +30,17 @@ def single_file_glob(path: str) -> str:
     return f"{head}/{tail[:-1]}[{tail[-1]}]"
 
 
-def _file_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType:
-    if fmt == "csv":
-        header = spark.read.option("header", "true").csv(path).columns
-        return T.StructType([T.StructField(c, T.StringType()) for c in header])
-    return spark.read.format(fmt).load(path).schema
-
-
 def check_files(spark: SparkSession, files: list[str], declared: T.StructType, fmt: str) -> None:
-    """Fail when any file's own columns (and, for typed formats, types) differ."""
+    """Fail when any file's own columns or types differ."""
     for f in files:
-        actual = _file_schema(spark, f, fmt)
-        if fmt == "csv":
-            want = [c.name for c in declared.fields]
-            if actual.fieldNames() != want:
-                raise ValueError(f"{f}: header {actual.fieldNames()} differs from the declared {want}")
-        else:
-            check_declared_schema(actual, declared, f)
+        check_declared_schema(spark.read.format(fmt).load(f).schema, declared, f)
 
 
-def _batch_writer(spark: SparkSession, name: str, declared: T.StructType, bronze_dir: str, fmt: str):
+def _batch_writer(spark: SparkSession, declared: T.StructType, table_dir: str, fmt: str, label: str, drop: tuple[str, ...]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        files = [unquote(r[0]) for r in batch.select(F.input_file_name()).distinct().collect()]
-        check_files(spark, files, declared, fmt)
-        append_rows(batch, f"{bronze_dir}/{name}", f"batch-{batch_id:09d}")
+        if fmt != "csv":  # the CSV reader compares each header with the declaration itself
+            check_files(spark, [unquote(r[0]) for r in batch.select(F.input_file_name()).distinct().collect()], declared, fmt)
+        append_rows(batch.drop(*drop), table_dir, f"{label}-{batch_id:09d}")
 
     return write
 
@@ -66,6 +53,8 @@ def load_bronze(
     fmt: str = "parquet",
     schemas: Mapping[str, T.StructType] = RAW_TABLES,
     trigger: dict | None = None,
+    into: Mapping[str, str] | None = None,
+    drop: tuple[str, ...] = (),
 ) -> dict[str, object]:
     """Start one file stream per bronze table; returns the started queries.
 
@@ -77,13 +66,13 @@ def load_bronze(
     trigger = trigger or {"availableNow": True}
     started = {}
     for name, path in sources.items():
-        declared = schemas[name]
+        declared, table = schemas[name], (into or {}).get(name, name)
         reader = spark.readStream.schema(declared).format(fmt)
         if fmt == "csv":
             reader = reader.options(**CSV_OPTIONS)
         query = (
             reader.load(path)
-            .writeStream.foreachBatch(_batch_writer(spark, name, declared, bronze_dir, fmt))
+            .writeStream.foreachBatch(_batch_writer(spark, declared, f"{bronze_dir}/{table}", fmt, "batch" if table == name else name, drop))
             .option("checkpointLocation", f"{checkpoint_dir}/{name}")
             .queryName(f"bronze_{name}_{uuid.uuid4().hex[:8]}")
             .trigger(**trigger)
@@ -100,9 +89,10 @@ def run_bronze_load(
     checkpoint_dir: str,
     fmt: str = "parquet",
     schemas: Mapping[str, T.StructType] = RAW_TABLES,
+    **options,
 ) -> None:
     """Load every file not yet loaded and wait until all streams have finished."""
-    for query in load_bronze(spark, sources, bronze_dir, checkpoint_dir, fmt, schemas).values():
+    for query in load_bronze(spark, sources, bronze_dir, checkpoint_dir, fmt, schemas, **options).values():
         query.awaitTermination()
 
 

@@ -101,6 +101,9 @@ RAW_TABLES = {
     "raw_events": RAW_EVENTS,
 }
 
+# The master files as they are delivered in CSV form.
+MASTER_FILES = {name: f"{name.removeprefix('raw_')}_master.csv" for name in RAW_TABLES}
+
 # Every input the jobs read, with its declared schema.
 INPUT_TABLES = {
     **RAW_TABLES,

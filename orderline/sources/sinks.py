@@ -59,13 +59,18 @@ def replace_table(df: DataFrame, table_dir: str) -> int:
     return version
 
 
+def read_version(spark: SparkSession, table_dir: str, version: int, schema: T.StructType | None = None) -> DataFrame:
+    """One version of a replaced table."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{table_dir}/v={version}")
+
+
 def read_current(spark: SparkSession, table_dir: str, schema: T.StructType | None = None) -> DataFrame:
     """The newest committed version of a replaced table."""
     versions = committed_versions(spark, table_dir)
     if not versions:
         raise FileNotFoundError(f"no committed version under {table_dir}")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{table_dir}/v={versions[-1]}")
+    return read_version(spark, table_dir, versions[-1], schema)
 
 
 def append_rows(df: DataFrame, log_dir: str, run_id: str, now: dt.datetime | None = None, stamp: str | None = None) -> None:
@@ -79,15 +84,20 @@ def append_rows(df: DataFrame, log_dir: str, run_id: str, now: dt.datetime | Non
     df.write.mode("overwrite").parquet(f"{log_dir}/run={run_id}")
 
 
+def committed_runs(spark: SparkSession, log_dir: str) -> list[str]:
+    """Ids of the runs of a log whose write completed."""
+    return sorted(n[4:] for n in _children(spark, log_dir) if n.startswith("run=") and _exists(spark, f"{log_dir}/{n}/{_COMMITTED}"))
+
+
 def last_run(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFrame:
     """The committed run of a log whose id sorts last; empty for an absent log."""
-    runs = [n for n in _children(spark, log_dir) if n.startswith("run=") and _exists(spark, f"{log_dir}/{n}/{_COMMITTED}")]
-    return spark.read.schema(schema).parquet(f"{log_dir}/{max(runs)}") if runs else spark.createDataFrame([], schema)
+    runs = committed_runs(spark, log_dir)
+    return spark.read.schema(schema).parquet(f"{log_dir}/run={runs[-1]}") if runs else spark.createDataFrame([], schema)
 
 
 def read_log(spark: SparkSession, log_dir: str, schema: T.StructType, without: str | None = None) -> DataFrame:
     """Every committed run of a log but ``without``; an absent log reads as empty."""
-    runs = [n for n in _children(spark, log_dir) if n.startswith("run=") and n != f"run={without}" and _exists(spark, f"{log_dir}/{n}/{_COMMITTED}")]
+    runs = [run for run in committed_runs(spark, log_dir) if run != without]
     if not runs:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{log_dir}/{n}" for n in sorted(runs)])
+    return spark.read.schema(schema).parquet(*[f"{log_dir}/run={run}" for run in runs])

@@ -8,17 +8,21 @@ from pyspark.sql import types as T
 
 from orderline.sources.schemas import INPUT_TABLES
 
-# Options of the master CSV files: one header line, optional double quotes
-# with doubled quotes inside, day-first dates, and a bad row fails the load.
-CSV_OPTIONS = {
+# Options of the master CSV files: one header line, which must name the declared
+# columns; optional double quotes with doubled quotes inside, around line breaks
+# too; day-first dates; NULL as an empty field and empty text as "".  A bad row
+# fails the load.  As lines may break inside quotes, one task reads a whole file:
+# deliver large tables in several files.
+CSV_FORMAT = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "dateFormat": "dd-MM-yyyy",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "mode": "FAILFAST",
-    "enforceSchema": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+CSV_OPTIONS = {**CSV_FORMAT, "multiLine": "true", "emptyValue": "", "nullValue": None, "mode": "FAILFAST", "enforceSchema": "false"}
 
 
 def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -26,13 +30,18 @@ def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options: str | None) -> DataFrame:
     """Typed CSV scan with the master-file options; the header must match ``schema``."""
     opts = dict(CSV_OPTIONS)
     opts.update(options)
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV files that ``read_csv`` reads back unchanged."""
+    df.write.options(**CSV_FORMAT, emptyValue='""').csv(path)
+
+
 def read_table(
     spark: SparkSession,
     source_dir: str,

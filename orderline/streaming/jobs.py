@@ -234,19 +234,24 @@ def maintain_segment_merge(
     trigger: dict = AVAILABLE_NOW,
     files_per_batch: int | None = None,
 ) -> None:
-    """The scheduled customer merge: each arriving customer snapshot is cleaned
-    and merged into the dimension, tracking only the segment.
+    """The scheduled customer merge: arriving customer rows update the clean
+    customer table, which is then merged into the dimension, tracking only the
+    segment.
 
     Run it with ``{"processingTime": "5 minutes"}`` to keep the dimension
-    current as snapshots land; version ``n + 1`` is derived from ``n``.  A
-    batch takes all files that have arrived, so a snapshot in several files is
-    cleaned as one table.  ``as_of`` may be a function that is asked per batch.
+    current as files land.  A batch adds its rows to the clean table of all
+    earlier ones, so that a late file with an older row changes nothing.
+    Version ``n + 1`` of both tables is derived from ``n``.  ``as_of`` may be
+    a function that is asked per batch.
     """
     dims = VersionedTable(spark, f"{state_dir}/dim_customers", DIM_CUSTOMERS)
+    clean = VersionedTable(spark, f"{state_dir}/customers_clean", RAW_TABLES["raw_customers"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        known = batch if batch_id == 0 else clean.read(batch_id).unionByName(batch)
+        clean.write(batch_id + 1, cleaning.customers_clean(known))
         dim = seed if batch_id == 0 else dims.read(batch_id)
-        dims.write(batch_id + 1, scd.merge_customer_segments(dim, cleaning.customers_clean(batch), as_of() if callable(as_of) else as_of))
+        dims.write(batch_id + 1, scd.merge_customer_segments(dim, clean.read(batch_id + 1), as_of() if callable(as_of) else as_of))
 
     _run(_stream(spark, snapshots_path, RAW_TABLES["raw_customers"], files_per_batch), handle, f"{state_dir}/_checkpoint", trigger)
 

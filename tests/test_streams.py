@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderline.operators import cleaning, metrics, quality, scd
 from orderline.plans import calendar
-from orderline.sources.schemas import ANOMALY_LOG, DIM_CUSTOMERS, RAW_EMPLOYEES
+from orderline.sources.schemas import ANOMALY_LOG, DIM_CUSTOMERS, RAW_EMPLOYEES, RAW_TABLES
 from orderline.sources.tables import read_table
 from orderline.streaming import jobs
 from orderline.streaming.state import VersionedTable
@@ -113,6 +113,19 @@ def test_segment_merge_stream_equals_the_batch_merge(spark, folder):
     assert _rows(got) == _rows(want)
 
 
+def test_late_older_customer_row_keeps_the_newer_segment(spark):
+    """Two made-up files: the second one brings an older row of the same customer."""
+    row = lambda segment, date: (1, "Ann", None, None, None, None, segment, date)
+    table = lambda *rows: spark.createDataFrame(rows, RAW_TABLES["raw_customers"])
+    landing, state = scratch(), scratch()
+    seed = scd.init_dim_customers(table(row("retail", "01-01-2024")), calendar.FIRST_AS_OF)
+    for rows in (table(row("corporate", "09-01-2024")), table(row("retail", "01-01-2024"))):
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        jobs.maintain_segment_merge(spark, landing, seed, state, calendar.RELOAD_AS_OF)
+    dim = VersionedTable(spark, f"{state}/dim_customers", DIM_CUSTOMERS).latest().collect()
+    assert sorted((r.segment, r.current_flag) for r in dim) == [("corporate", "Y"), ("retail", "N")]
+
+
 def _forget_last_commit(checkpoint: str) -> int:
     """Make the stream replay its last batch, as after a crash before the commit."""
     commits = os.path.join(checkpoint, "commits")

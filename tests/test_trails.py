@@ -8,7 +8,11 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
+from orderline.functions.expressions import wall_clock, whole_hours_between
 from orderline.operators import trails
+from orderline.operators.waits import step_waits
 from orderline.sources.schemas import RAW_EVENTS
 
 # made-up events: few orders so groups are hot, times in a few minutes or NULL
@@ -62,3 +66,20 @@ def test_chunked_trails_match_brute_force(spark, monkeypatch, rows):
             continue
         assert (text[order][1] == 4) == like
         assert (exact[order] == 4) == whole
+
+
+def test_trails_do_not_depend_on_the_session_zone(spark):
+    """Made-up events around the hour that a New York clock skips."""
+    at = lambda hour, minute: dt.datetime(2024, 3, 10, hour, minute)
+    rows = [(1, 1, "pick", at(2, 30)), (2, 1, "pack", at(3, 10)), (3, 1, "qc", at(3, 40))]
+    events = spark.createDataFrame(rows, "event_id long, order_id long, event_type string, event_time timestamp_ntz").withColumn("employee_id", F.lit(1))
+    staff = spark.createDataFrame([(1, 9)], "employee_id long, hub_id long")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert trails.event_sequences(events).first().event_sequence == "pick -> pack -> qc"
+        assert {r.from_step: r.mean_minutes for r in step_waits(events, staff).collect()} == {"pick": 40.0, "pack": 30.0}
+        shift = spark.range(1).select(whole_hours_between(wall_clock(at(1, 59)), wall_clock(at(4, 0))))
+        assert shift.first()[0] == 3
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
