@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderline.llm.spans import SPANS, masked, matches, of_kind, overlaps
+from orderline.llm.spans import SPANS, clear_of, masked, matches, of_kind
 
 KINDS = ["assign", "access", "hex", "random"]
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -76,14 +76,11 @@ def likelihood_ratio(token: Column, model: list[float]) -> Column:
     return F.aggregate(pairs, F.lit(0.0), lambda total, x: total + x)
 
 
-def find_secrets(text: Column, model: list[float] | None, min_ratio: float = 12.0) -> tuple[dict[str, Column], Column]:
-    """Spans of the fixed formats by kind, and the strings besides them whose log-likelihood ratio reaches ``min_ratio``."""
-    known = known_secrets(text)
+def random_strings(text: Column, known: Column, model: list[float] | None, min_ratio: float) -> Column:
+    """Spans of strings outside ``known`` spans whose log-likelihood ratio reaches ``min_ratio``."""
     if model is None:
-        return known, F.array().cast(SPANS)
-    taken = F.concat(*known.values())
-    free = F.filter(matches(text, CANDIDATE), lambda s: ~overlaps(s, taken))
-    return known, F.filter(free, lambda s: likelihood_ratio(s["value"], model) >= min_ratio)
+        return F.array().cast(SPANS)
+    return F.filter(clear_of(matches(text, CANDIDATE), known), lambda s: likelihood_ratio(s["value"], model) >= min_ratio)
 
 
 def scan_secrets(docs: DataFrame, min_ratio: float = 12.0) -> DataFrame:
@@ -96,11 +93,10 @@ def scan_secrets(docs: DataFrame, min_ratio: float = 12.0) -> DataFrame:
     gather anywhere.
     """
     model = train_markov(labelled_samples(docs))
-    row, text = F.struct(*docs.columns), F.coalesce(F.col("text"), F.lit(""))
-    known, added = find_secrets(text, model, min_ratio)
-    ranked = [of_kind(spans, i) for i, spans in enumerate(known.values())]
-    found = docs.select(row.alias("row"), F.array_sort(F.concat(*ranked)).alias("known"), of_kind(added, len(ranked)).alias("added"))
-    return found.select("row", "known", F.array_sort(F.concat("known", "added")).alias("spans"))
+    ranked = [of_kind(spans, i) for i, spans in enumerate(known_secrets(F.col("_text")).values())]
+    found = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col("text"), F.lit("")).alias("_text")).withColumn("known", F.array_sort(F.concat(*ranked)))
+    added = of_kind(random_strings(F.col("_text"), F.col("known"), model, min_ratio), len(ranked))
+    return found.select("row", "known", F.array_sort(F.concat("known", added)).alias("spans"))
 
 
 def mask_secrets(docs: DataFrame, **options) -> DataFrame:
