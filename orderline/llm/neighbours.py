@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderline.sources.workspace import ensure_checkpoint_dir
-
 PROJECTIONS = 128
 MISSED = 1.65  # standard deviations below the expected collisions at which a vector still counts: about 5 % of neighbours are missed
 GROWTH = 1.15  # of the radius from one round to the next
 HEAD_START = 0.8  # of the last query's final radius, where the next one begins
 SHARD_ROWS = 20_000
-QUERY_ROWS = 1_000
 
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -50,7 +48,7 @@ class ProjectionIndex:
         Windows around the query grow together over all arrays, and each
         round counts only the rows that they newly take in.  Vectors in
         enough windows are measured.  The search ends when ``k`` measured
-        ones lie within the radius, or all have been.  The radius starts near
+        ones with different ids lie within the radius, or all have been.  The radius starts near
         the one that the query before ended with, which saves most rounds; a
         start too wide only measures more vectors.
         """
@@ -71,12 +69,13 @@ class ProjectionIndex:
             fresh = np.flatnonzero((counts >= self.threshold) & ~known)
             distance[fresh] = np.sqrt(((self.vectors[fresh] - query) ** 2).sum(axis=1))
             known[fresh] = True
-            if known.all() or (distance <= radius).sum() >= k:
+            if known.all() or len(np.unique(self.ids[distance <= radius])) >= k:
                 break
             radius *= GROWTH
         self.first_radius = radius * HEAD_START
         near = np.flatnonzero(np.isfinite(distance))
-        near = near[np.lexsort((self.ids[near], distance[near]))[:k]]
+        near = near[np.lexsort((self.ids[near], distance[near]))]
+        near = near[np.sort(np.unique(self.ids[near], return_index=True)[1])[:k]]  # an id counts once, by its nearest vector
         return [(int(self.ids[i]), float(distance[i])) for i in near]
 
 
@@ -86,35 +85,44 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.where("vec_id is not null").where(F.coalesce(fine, F.lit(False)) & F.exists("embedding", lambda x: x != 0)).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
 
 
+def _search_shards(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Search of sorted rows ``(length, shard, asks, vec_id, embedding)``: the vectors of a shard come first, then its queries, batch by batch."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, stored, index = None, [], None
+        for batch in batches:
+            found = []
+            for (length, number, asks), rows in batch.groupby(["length", "shard", "asks"], sort=False):
+                if (length, number) != shard:
+                    shard, stored, index = (length, number), [], None
+                if not asks:
+                    stored.append(rows)
+                elif stored:
+                    if index is None:
+                        data = pd.concat(stored)
+                        index = ProjectionIndex(data.vec_id.to_numpy(), np.stack(data.embedding.to_numpy()))
+                    found += [(query_id, *near) for query_id, query in zip(rows.vec_id, rows.embedding) for near in index.search(query_id, query, k)]
+            yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
+
+    return search
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for each of ``queries`` the ``k`` nearest rows of ``vectors`` found, by Euclidean distance.
 
     Both hold ``(vec_id, embedding)``.  Vectors are dealt to shards of bounded
-    size, queries to blocks; each block searches each shard, and the nearest
-    of all shards remain.  A row is no neighbour of the query with its own
+    size, each once, and every query passes through every shard; the nearest
+    of all shards remain.  Repeated rows count once.  Where different vectors
+    share an id, it is as near as the nearest of them, for queries and
+    neighbours alike.  A row is no neighbour of the query with its own
     ``vec_id``, and vectors of another length than the query's are none
     either.  Unusable vectors take no part.
     """
-    ensure_checkpoint_dir(vectors.sparkSession)
-    rows, asked = usable(vectors), usable(queries)
-    n_rows, n_asked = rows.count(), asked.count()
-    shards, blocks = 1 + n_rows // SHARD_ROWS, 1 + n_asked // QUERY_ROWS
-    deal = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    length = F.size("embedding").alias("length")
-    left = rows.select("vec_id", "embedding", length, deal(shards, 1).alias("shard"), every(blocks).alias("block"))
-    right = asked.select("vec_id", "embedding", length, deal(blocks, 2).alias("block"), every(shards).alias("shard"))
-
-    def search(data: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(data) and len(wanted):
-            index = ProjectionIndex(data.vec_id.to_numpy(), np.stack(data.embedding.to_numpy()))
-            wanted = wanted.sort_values("vec_id")  # the order bears on where each search starts
-            for query_id, query in zip(wanted.vec_id, wanted.embedding):
-                found += [(query_id, vec_id, score) for vec_id, score in index.search(query_id, query, k)]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
-
-    keys = ["length", "shard", "block"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, _FOUND)
+    shards = 1 + vectors.count() // SHARD_ROWS
+    stored = usable(vectors).distinct().select("*", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"))
+    asked = usable(queries).distinct().select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"))
+    rows = stored.union(asked).select(F.size("embedding").alias("length"), "shard", "asks", "vec_id", "embedding")
+    sorted_rows = rows.repartition("length", "shard").sortWithinPartitions("length", "shard", "asks", "vec_id")  # the order bears on where each search starts
+    found = sorted_rows.mapInPandas(_search_shards(k), _FOUND).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -87,3 +87,12 @@ def test_neighbours_reach_nine_tenths_of_the_true_ones(spark):
     assert hits >= 0.9 * 120 and found[0][0] == (10, 0.0)
     few = nearest_neighbours(table.where("vec_id < 4"), table.where("vec_id = 0"))
     assert few.count() == 3 and nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_repeated_vectors_cost_no_neighbour(spark):
+    """Made-up points on a line: the query's row and its nearest neighbours come many times, and one id has two places."""
+    points = [(i, [1.0 + i, 1.0]) for i in range(40)]
+    rows = points + [points[0]] * 3 + [points[1]] * 30 + [(39, [1.5, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    found = nearest_neighbours(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(39, 0.5)] + [(i, float(i)) for i in range(1, 10)]
