@@ -17,7 +17,6 @@ from orderline.llm.text import words_of
 from orderline.sources.workspace import ensure_checkpoint_dir
 
 SAMPLE_ROWS = 20_000  # labelled documents that the lexicon is learned from, at most
-LEXICON_ENTRIES = 2_000
 MIN_DOCS = 3  # labelled documents that an entry must occur in
 MIN_LOG_ODDS = 2.0
 MIN_EVIDENCE = 16.0  # log-likelihood by which an entry must beat chance; chance alone reaches it once in ten million entries
@@ -168,8 +167,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     stems = [F.when(F.length("word") > k, F.concat(F.lit(" "), F.substring("word", 1, k))) for k in STEM_LETTERS]
     entry = F.explode(F.array_compact(F.array(F.concat(F.lit(" "), "word", F.lit(" ")), *stems))).alias("entry")
     entries = words.select(entry, "toxic", "clean").groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(F.col("toxic") >= MIN_DOCS)
-    gain = F.col("toxic") * F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * F.lit(n_clean / n_toxic))
-    top = entries.orderBy(gain.desc(), "entry").limit(LEXICON_ENTRIES).toPandas()
+    seen, base = F.col("toxic") + F.col("clean"), n_toxic / (n_toxic + n_clean)
+    evidence = F.col("toxic") * F.log(F.col("toxic") / seen / base) + F.col("clean") * F.log(F.greatest("clean", F.lit(1)) / seen / (1 - base))
+    top = entries.where(evidence >= MIN_EVIDENCE).orderBy("entry").toPandas()  # few words of a bounded sample can have such evidence
     lexicon = Lexicon(choose_entries(top, n_toxic, n_clean))
     lexicon.exceptions = learn_exceptions(texts, lexicon, n_toxic, n_clean)
     rated = texts.select("toxic", toxic_weight(F.col("text"), lexicon).alias("w")).select("toxic", "w.*").toPandas()
@@ -198,7 +198,7 @@ def learn_exceptions(texts: DataFrame, lexicon: Lexicon, toxic_docs: int, clean_
     counts = texts.select("toxic", F.explode(phrases("text")).alias("phrase")).groupBy("phrase").agg(F.count_if(~F.col("toxic")).alias("clean"), F.count_if("toxic").alias("toxic"))
     odds = F.log((F.col("clean") + 0.5) / F.lit(clean_docs + 1)) - F.log((F.col("toxic") + 0.5) / F.lit(toxic_docs + 1))
     harmless = counts.where((F.col("clean") >= MIN_DOCS) & (odds >= MIN_CLEAN_ODDS))
-    return [r.phrase for r in harmless.orderBy(F.desc("clean"), "phrase").limit(LEXICON_ENTRIES).collect()]
+    return [r.phrase for r in harmless.orderBy(F.desc("clean"), "phrase").collect()]
 
 
 def toxic_weight(text: Column, lexicon: Lexicon) -> Column:
