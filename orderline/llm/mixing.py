@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderline.llm.text import with_identity, word_count
+from orderline.llm.text import id_of, with_identity, word_count
 from orderline.operators.scd import assign_surrogate_keys
 from orderline.sources.workspace import ensure_checkpoint_dir
 
@@ -15,7 +17,7 @@ MAX_REPEATS = 3
 GROUP_ROWS = 10_000  # documents that one task rounds against each other, about
 FAN_IN = 1_000  # groups whose remainders meet at the next level of the tree
 
-_ROUNDED = "_id string, _hash long, doc_id long, size long, source_no long, source_size long, target double, whole long, part double, size_class int, block long"
+_ROUNDED = "_id string, _hash long, size long, source_no long, source_size long, target double, whole long, part double, size_class int, block long"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -64,14 +66,14 @@ def _pivot(size: np.ndarray, part: np.ndarray, seed: int) -> np.ndarray:
 
 
 def _round_group(group: pd.DataFrame, seed: int) -> pd.DataFrame:
-    group = group.sort_values(["doc_id", "size", "_hash"], ignore_index=True)
-    first = 0 if group.doc_id.isna().all() else int(group.doc_id.min())
-    return group.assign(part=_pivot(group["size"].to_numpy(float), group.part.to_numpy(float), abs(hash((first, len(group), seed)))))
+    group = group.sort_values(["_id", "size", "_hash"], ignore_index=True)
+    draw = zlib.crc32(f"{group._id.iloc[0]} {len(group)} {seed}".encode())
+    return group.assign(part=_pivot(group["size"].to_numpy(float), group.part.to_numpy(float), draw))
 
 
 def _settle(group: pd.DataFrame, max_repeats: int) -> pd.DataFrame:
     """Round what is left of one source down, largest first; smaller documents make up for it, ``max_repeats`` times at most."""
-    group, carry, parts = group.sort_values(["size", "doc_id", "_hash"], ascending=False, ignore_index=True), 0.0, []
+    group, carry, parts = group.sort_values(["size", "_id", "_hash"], ascending=False, ignore_index=True), 0.0, []
     for size, part, whole in zip(group["size"], group.part, group.whole):
         wanted = size * part + carry
         parts.append(float(min(wanted // size, max_repeats - whole)))
@@ -92,7 +94,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
     weigh nothing and are taken once for each whole copy that is due.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    sized = with_identity(docs, "doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
+    sized = with_identity(docs, "source", word_count(F.col("text")).alias("size")).checkpoint()
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats).withColumnRenamed("source", "_source")
     blocks = 1 + sized.count() // GROUP_ROWS
     due = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
@@ -120,7 +122,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
     for more in done[1:]:
         rounded = rounded.union(more)
     copies = (F.col("whole") + F.col("part")).cast("long")
-    return rounded.select("doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"), "_id", "_hash")
+    return rounded.select(id_of(F.col("_id"), docs).alias("doc_id"), "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"), "_id", "_hash")
 
 
 def take_mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), **options) -> DataFrame:

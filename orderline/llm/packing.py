@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderline.llm.text import words_of
+from orderline.llm.text import id_of, words_of
 from orderline.sources.workspace import ensure_checkpoint_dir
 
 CAPACITY = 4096
@@ -23,7 +23,7 @@ END_ID = 1
 RANKS = 1 << 44  # above any number of pieces of one length
 MEMO_ENTRIES = 400_000  # per memo; a full memo starts anew
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
-_PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PIECE_SCHEMA = "doc_id string, piece int, start long, length long, ids_crc32 long"
 
 
 class _Memo(dict):
@@ -101,7 +101,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPAC
                     rows.append((doc_id, i // (4 * capacity), i // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, _PIECE_SCHEMA)
+    return docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(cut, _PIECE_SCHEMA).withColumn("doc_id", id_of(F.col("doc_id"), docs))
 
 
 def plan_best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> pd.DataFrame:

@@ -18,6 +18,11 @@ def with_identity(docs: DataFrame, *columns: str | Column) -> DataFrame:
     return docs.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), F.xxhash64("text").alias("_hash"), *columns)
 
 
+def id_of(text: Column, docs: DataFrame) -> Column:
+    """``doc_id`` of ``docs`` from its text form, in which it passes through pandas: numbers beside nulls would lose digits there."""
+    return F.when(text != "", text).cast(docs.schema["doc_id"].dataType)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text column; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
