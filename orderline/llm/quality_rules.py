@@ -29,6 +29,7 @@ RULES = {
     "capitals": "n_upper / word_chars",
     "marks": "n_marks / word_chars",
 }
+FEW_STRATA = 10_000
 STEPS = 50  # cutoffs tried per rule: 1, 0.98 ... 0.02
 
 _UPPER = re.compile("[A-Z]")
@@ -89,48 +90,80 @@ def binomial_tail(failures: int, n: int, rate: float) -> float:
     return min(1.0, sum(map(math.exp, logs)))
 
 
-def choose_cutoff(levels: pd.DataFrame, max_rejected: float, error: float) -> float | None:
-    """Cutoff of one rule in one stratum from ``levels(level, good_held, good, bad)``, documents counted by the last step that still rejects them.
+def choose_cutoff(levels: pd.DataFrame) -> tuple[float, int, int] | None:
+    """Cutoff of one rule in one stratum, and the good and bad documents that it rejects, from ``levels(level, good, bad)``.
 
-    Cutoffs are tested from the most lenient on: one is certified when an
-    exact binomial test on the held-out good documents shows, with
-    probability ``1 - error``, that it rejects at most ``max_rejected`` of
-    such documents.  The first failure ends the sequence, so that one error
-    budget covers all steps.  Of the certified cutoffs, the one that rejects
-    most bad documents net of good ones on the other half is taken, the more
-    lenient at a tie; none when no bad document would go.
+    Documents are counted by the most lenient step that rejects them.  The
+    step that rejects most bad documents net of five times the good ones is
+    taken, the more lenient at a tie; none when no bad document would go.
     """
-    by = levels.groupby("level")[["good_held", "good", "bad"]].sum().reindex(range(STEPS + 1), fill_value=0)
-    total, caught = int(by.good_held.sum()), by.cumsum()
-    best, gain = None, 0
-    for level in range(STEPS):
-        row = caught.loc[level]
-        if total == 0 or binomial_tail(int(row.good_held), total, max_rejected) > error:
-            break
-        if row.bad - 5 * row.good > gain:
-            best, gain = 1 - level / STEPS, row.bad - 5 * row.good
-    return best
+    caught = levels.groupby("level")[["good", "bad"]].sum().reindex(range(STEPS), fill_value=0).cumsum()
+    gain = caught.bad - 5 * caught.good
+    best = int(gain.to_numpy().argmax())
+    return (1 - best / STEPS, int(caught.good[best]), int(caught.bad[best])) if gain[best] > 0 else None
+
+
+def certified(failures: list[int], total: int, max_rejected: float, error: float) -> int:
+    """How many rules can act together so that, with probability ``1 - error``, they reject at most ``max_rejected`` of good documents.
+
+    ``failures[i]`` of ``total`` held-out good documents fail rule ``i`` and
+    none before it.  The rules join one by one, and an exact binomial test
+    judges the verdict of all so far.  The first failure ends the sequence, so
+    that one error budget covers all its tests.
+    """
+    rejected = 0
+    for i, more in enumerate(failures):
+        rejected += more
+        if not total or binomial_tail(rejected, total, max_rejected) > error:
+            return i
+    return len(failures)
+
+
+def _beside(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Join the rules of each stratum, which are sent to every task where they are few."""
+    return rows.join(F.broadcast(rules) if rules.count() <= FEW_STRATA else rules, "stratum", "left")
+
+
+def _failed(rules: Column) -> Column:
+    """Names of the ``rules`` that a measured text fails, in their order."""
+    share = F.create_map(*[part for rule, ratio in RULES.items() for part in (F.lit(rule), F.expr(f"case when n_words > 0 then {ratio} end"))])
+    return F.transform(F.filter(rules, lambda r: F.coalesce(F.element_at(share, r["rule"]) >= r["cutoff"], F.lit(False))), lambda r: r["rule"])
 
 
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, max_rejected: float = 0.02, error: float = 0.05) -> DataFrame:
-    """``(stratum, cutoffs map<rule, share>)`` from labelled rows; ``error`` is shared by all rules in all strata (Bonferroni)."""
+    """``(stratum, rules array<(rule, cutoff)>)`` from labelled rows.
+
+    One half of them chooses a cutoff per rule and puts the rules in order,
+    those that spare good documents first.  The other half certifies, for each
+    stratum, the verdict of as many rules as it can; ``error`` is shared by
+    all strata (Bonferroni).
+    """
     rated = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    known = measured.join(rated, "doc_id").where("n_words > 0 and not base_failed")
+    known = measured.join(rated, "doc_id").where("n_words > 0 and not base_failed").withColumn("held", F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).withColumn("ok", F.col("quality") == 1).checkpoint()
     level = lambda rule: (F.lit(STEPS) - F.floor(F.expr(RULES[rule]) * STEPS)).cast("int")  # 0: rejected by the most lenient cutoff already
-    by_rule = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.greatest(F.lit(0), level(r)).alias("level")) for r in RULES]))
-    held = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
-    good = F.col("quality") == 1
-    counts = known.select("stratum", by_rule.alias("r"), held.alias("held"), good.alias("ok")).groupBy("stratum", "r.rule", "r.level").agg(
-        F.count_if(F.col("ok") & F.col("held")).alias("good_held"), F.count_if(F.col("ok") & ~F.col("held")).alias("good"), F.count_if(~F.col("ok") & ~F.col("held")).alias("bad")
-    ).checkpoint()
-    tests = counts.select("stratum", "rule").distinct().count()
+    by_rule = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.greatest(F.lit(0), level(r)).alias("level")) for r in RULES])).alias("r")
+    counts = known.where("not held").select("stratum", "ok", by_rule).groupBy("stratum", "r.rule", "r.level").agg(F.count_if("ok").alias("good"), F.count_if(~F.col("ok")).alias("bad"))
 
     def select(group: pd.DataFrame) -> pd.DataFrame:
-        cut = choose_cutoff(group, max_rejected, error / max(tests, 1))
-        return pd.DataFrame({"stratum": group.stratum[:1], "rule": group.rule[:1], "cutoff": [cut]})
+        found = {rule: choose_cutoff(levels) for rule, levels in group.groupby("rule")}
+        order = sorted((good, -bad, rule) for rule, (_, good, bad) in ((r, f) for r, f in found.items() if f))
+        rows = [(group.stratum.iloc[0], place, rule, found[rule][0]) for place, (*_, rule) in enumerate(order)]
+        return pd.DataFrame(rows, columns=["stratum", "place", "rule", "cutoff"], dtype=object)
+
+    chosen = counts.groupBy("stratum").applyInPandas(select, "stratum string, place int, rule string, cutoff double").checkpoint()
+    rules = chosen.groupBy("stratum").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "rule", "cutoff"))), lambda r: F.struct(r["rule"].alias("rule"), r["cutoff"].alias("cutoff"))).alias("rules"))
+    first = F.get(_failed(F.col("rules")), F.lit(0)).alias("rule")
+    tested = _beside(known.where("held and ok"), rules).where("rules is not null").select("stratum", "rules", first).groupBy("stratum", "rules", "rule").agg(F.count(F.lit(1)).alias("n"))
+    strata = rules.count()
+
+    @F.pandas_udf("int")
+    def accepted(names: pd.Series, failures: pd.Series) -> pd.Series:
+        rejected = [{f["rule"]: f["n"] for f in found} for found in failures]
+        return pd.Series([certified([r.get(n, 0) for n in rule], sum(r.values()), max_rejected, error / max(strata, 1)) for rule, r in zip(names, rejected)], dtype="int32")
 
-    chosen = counts.groupBy("stratum", "rule").applyInPandas(select, "stratum string, rule string, cutoff double").where("cutoff is not null")
-    return chosen.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    judged = tested.groupBy("stratum", "rules").agg(F.collect_list(F.struct("rule", "n")).alias("failures"))
+    names = F.transform("rules", lambda r: r["rule"])
+    return judged.select("stratum", F.slice("rules", F.lit(1), accepted(names, "failures")).alias("rules")).checkpoint()
 
 
 def assess_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_rejected: float = 0.02, error: float = 0.05) -> DataFrame:
@@ -138,7 +171,8 @@ def assess_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", ma
 
     ``base_failed`` marks texts under twenty words or with over 30 % of their
     words repeated in long windows.  The others are kept unless they reach a
-    learned cutoff of their stratum; strata with too few labelled documents
+    learned cutoff of their stratum; all its rules together reject at most
+    ``max_rejected`` of good documents.  Strata with too few labelled documents
     to certify a cutoff, or with none, reject nothing more.  Null texts have
     no words and fail.  A null stratum is one of its own.
     """
@@ -149,10 +183,8 @@ def assess_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", ma
         .withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"))
         .checkpoint()
     )
-    cutoffs = learn_cutoffs(measured, labels, max_rejected, error)
-    fails = [F.when(F.expr(f"n_words > 0 and {share} >= cutoffs['{rule}']"), F.lit(rule)) for rule, share in RULES.items()]
-    judged = measured.join(cutoffs, "stratum", "left").withColumn("failed_rules", F.array_compact(F.array(*fails)))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)).drop("cutoffs")
+    judged = _beside(measured, learn_cutoffs(measured, labels, max_rejected, error)).withColumn("failed_rules", F.coalesce(_failed(F.col("rules")), F.array().cast("array<string>")))
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)).drop("rules")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:

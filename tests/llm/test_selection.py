@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 import random
 import re
@@ -12,7 +13,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from orderline.llm import importance, mixing, quality_rules, toxicity
+from orderline.llm import importance, mixing, packing, quality_rules, toxicity
+from orderline.llm.queries import word_tokenizer_path
 from orderline.llm.url_filters import judge_captures
 from tests.llm.conftest import prose
 
@@ -186,3 +188,40 @@ def test_importance_equals_a_plain_count(spark):
 
 def test_importance_target_is_bounded(spark, labels):
     assert importance.target_ids(labels, 3).count() == 3
+
+
+def test_quality_counts_equal_plain_ones(rows):
+    for _, text, *_ in rows:
+        text = text or ""
+        words, seen, repeats = re.findall(r"[^\x20\x09-\x0D]+", text), set(), 0
+        for line in text.split("\n"):
+            if re.search(r"[^\x20\x09-\x0D]", line):
+                repeats += line in seen
+                seen.add(line)
+        expected = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), repeats)
+        assert quality_rules.measure(text)[:4] == expected
+
+
+def test_rules_are_certified_together():
+    assert quality_rules.certified([0, 0, 0], 1_000, 0.02, 0.05) == 3
+    assert quality_rules.certified([6, 6, 0], 1_000, 0.02, 0.05) == 3  # 12 of 1,000 are certain to stay under 2 %
+    assert quality_rules.certified([6, 9, 0], 1_000, 0.02, 0.05) == 1  # 15 are not, though each rule by itself would pass
+    assert quality_rules.certified([0], 100, 0.02, 0.05) == 0 == quality_rules.certified([0], 0, 0.02, 0.05)
+
+
+def test_ids_stay_exact_beside_missing_ones(spark):
+    ids = [2**60 + 1, 2**60 + 3, None, -(2**62) - 1]
+    table = spark.createDataFrame([(i, "some words here", "a") for i in ids], "doc_id long, text string, source string")
+    assert {r.doc_id for r in mixing.mix_sources(table).collect()} == set(ids)
+    pieces = packing.pack_documents(table, word_tokenizer_path())
+    assert {r.doc_id for r in pieces.collect()} == set(ids)
+
+
+def test_lexicon_keeps_every_entry_with_evidence(spark):
+    """2,500 made-up insults, each of them frequent among toxic texts only."""
+    rng = random.Random(22)
+    letters = "bcdfghjklmnpqrstvwxz"
+    insults = ["".join(p) + "q" for p in rng.sample(list(itertools.product(letters[:14], repeat=3)), 2_500)]
+    rows = [(i, " ".join(rng.sample(insults, 1_000)) if i % 2 else prose(rng, 50), i % 2) for i in range(160)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert len(toxicity.learn_lexicon(table, table).weights) > 2_000
