@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderline.functions.expressions import clock_micros, percent
+from orderline.functions.expressions import clock_micros, midnight, percent
 
 MICROS_PER_MINUTE = 60_000_000
 WORK = ("pack", "rework")
@@ -85,3 +85,27 @@ def packing_quality(events: DataFrame, employees: DataFrame) -> DataFrame:
     checked = steps.where(F.col("event_type").isin(*CHECKS) & F.col("previous.event_type").isin(*WORK))
     counts = checked.groupBy(F.col("previous.employee_id").alias("employee_id")).agg(F.count(F.lit(1)).alias("checked_work"), F.count_if(F.col("event_type") == "qc_failed").alias("failed_work"))
     return employees.select("employee_id", "hub_id").join(counts, "employee_id").select("employee_id", "hub_id", "checked_work", "failed_work", percent("failed_work", "checked_work").alias("failed_percentage"))
+
+
+def late_causes(late: DataFrame, events: DataFrame, employees: DataFrame) -> DataFrame:
+    """``(order_id, minutes_late, from_step, to_step, wait_minutes, hub_id)``: the longest wait before each late order's first shipment.
+
+    ``late`` holds ``(order_id, order_date, promised_ship_date)``.  The first
+    event waited for is counted from the start of the order date, step
+    ``order``.  Of equal waits the earliest is taken; its hub is that of the
+    employee who ended it.
+    """
+    place = F.struct("event_time", F.col("event_id").isNull().alias("unnumbered"), "event_id")
+    steps = with_previous(events, "event_type", "event_time").withColumn("place", place)
+    shipped = steps.where("event_type = 'ship'").groupBy("order_id").agg(F.min("place").alias("shipped"))
+    way = steps.join(late.join(shipped, "order_id"), "order_id").where("place <= shipped")
+    begun = F.coalesce("previous.event_time", midnight("order_date"))
+    wait = F.struct(
+        (clock_micros(begun) - clock_micros("event_time")).alias("shorter"),  # so that the smallest struct is the longest, then earliest wait
+        "place", F.coalesce("previous.event_type", F.lit("order")).alias("from_step"), F.col("event_type").alias("to_step"), "employee_id",
+    )
+    longest = way.groupBy("order_id", "promised_ship_date", "shipped").agg(F.min(wait).alias("w"))
+    over = clock_micros("shipped.event_time") - clock_micros(midnight("promised_ship_date"))
+    named = longest.select("order_id", _minutes(over).alias("minutes_late"), "w.from_step", "w.to_step", _minutes(-F.col("w.shorter")).alias("wait_minutes"), "w.employee_id")
+    hubs = employees.where("employee_id is not null").select("employee_id", "hub_id")
+    return named.join(hubs, "employee_id", "left").select("order_id", "minutes_late", "from_step", "to_step", "wait_minutes", "hub_id")

@@ -7,12 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderline.operators import cleaning, quality, replay, scd
+from orderline.operators import cleaning, quality, replay, scd, validation
 from orderline.plans.calendar import FIRST_AS_OF, FIRST_NOW, SECOND_AS_OF, SECOND_NOW
-from orderline.plans.dimensions import customer_dimension_merge_reopen
+from orderline.plans.dimensions import customer_dimension_merge_reopen, employee_dimension_merge_reopen
 from orderline.plans.quality import anomaly_rows
 from orderline.plans.silver import clean_inventory
+from orderline.sources.sinks import read_current, replace_table
 from orderline.sources.tables import read_table
+from orderline.sources.workspace import new_run_dir
 
 
 def delivered(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -59,3 +61,23 @@ def kpi_daily_close(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = cleaning.passing_orders(replay.newest_over_time(dated("raw_orders"), "order_id", "order_date", "arrived"))
     ships = replay.newest_over_time(dated("raw_events"), "event_id", "event_time", "arrived").where("event_type = 'ship'")
     return replay.kpi_history(orders, ships, closes[0].union(closes[1]).distinct())
+
+
+def event_fact_load(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the fact table of all validated events, keyed to the customer version of the order date and the employee version of the event's day.
+
+    Customers and employees are those of the reload.  Returns the table as
+    stored; each load writes a new version.
+    """
+    customers = cleaning.customers_clean(read_table(spark, source_dir, "raw_customers_reload"))
+    employees = cleaning.employees_clean(read_table(spark, source_dir, "raw_employees_reload"))
+    orders = validation.orders_valid(cleaning.orders_clean(delivered(spark, source_dir, "raw_orders")), customers)
+    events = validation.events_final(validation.events_valid(cleaning.events_clean(delivered(spark, source_dir, "raw_events")), orders, employees), orders)
+    dated = events.withColumn("day", F.to_date("event_time"))
+    buyers = scd.version_on(orders, customer_dimension_merge_reopen(spark, source_dir), "customer_id", "order_date").select("customer_id", "order_date", "customer_sk")
+    staff = scd.version_on(dated, employee_dimension_merge_reopen(spark, source_dir), "employee_id", "day").select("employee_id", "day", "employee_sk")
+    sold = orders.select("order_id", "customer_id", "order_date").join(buyers, ["customer_id", "order_date"], "left").select("order_id", "customer_sk")
+    facts = dated.join(sold, "order_id").join(staff, ["employee_id", "day"], "left").select("event_id", "order_id", "event_type", "event_time", "customer_sk", "employee_sk")
+    table = f"{folder or new_run_dir(spark, 'gold')}/fact_events"
+    replace_table(facts, table)
+    return read_current(spark, table, facts.schema)

@@ -1,8 +1,8 @@
 """DuckDB reference queries of the jobs over both deliveries (see ``sql_text``)."""
 
-from orderline.plans.dimensions_sql import CUSTOMER_DIMENSION_MERGE_REOPEN_SQL
+from orderline.plans.dimensions_sql import CUSTOMER_DIMENSION_MERGE_REOPEN_SQL, EMPLOYEE_DIMENSION_MERGE_REOPEN_SQL
 from orderline.plans.quality_sql import ANOMALY_DETECTION_SQL
-from orderline.plans.sql_text import EVENT_COLUMNS, ORDER_COLUMNS, latest, pct, with_ctes
+from orderline.plans.sql_text import EVENT_COLUMNS, ORDER_COLUMNS, latest, pct, valid_ctes, with_ctes
 
 
 def delivered(sql: str) -> str:
@@ -55,3 +55,23 @@ KPI_DAILY_CLOSE_SQL = with_ctes(
     },
     f"SELECT close_date, n AS total_orders, {pct('on_time', 'n')} AS sla_score_percentage, {pct('shipped', 'n')} AS shipped_percentage FROM counts",
 )
+
+
+def _version(key: str, sk: str, day: str) -> str:
+    """The surrogate key valid on a day, or that of the first version before it."""
+    table = f"dim_{key}"
+    return f"""(SELECT v.{sk} FROM {table} v WHERE v.{key}_id = e.{key}_id
+        ORDER BY (v.start_date <= {day} AND (v.end_date IS NULL OR v.end_date > {day})) DESC, v.start_date LIMIT 1)"""
+
+
+_RELOADED = {n: delivered(sql).replace("FROM raw_customers)", "FROM raw_customers_reload)").replace("FROM raw_employees)", "FROM raw_employees_reload)") for n, sql in valid_ctes().items()}
+EVENT_FACT_LOAD_SQL = with_ctes(
+    {
+        **_RELOADED,
+        "dim_customer": CUSTOMER_DIMENSION_MERGE_REOPEN_SQL,
+        "dim_employee": EMPLOYEE_DIMENSION_MERGE_REOPEN_SQL,
+        "sold": "SELECT f.*, o.customer_id, o.order_date FROM events_final f JOIN orders_valid o ON o.order_id = f.order_id",
+    },
+    f"""SELECT event_id, order_id, event_type, event_time, {_version('customer', 'customer_sk', 'e.order_date')} AS customer_sk,
+          {_version('employee', 'employee_sk', 'CAST(e.event_time AS DATE)')} AS employee_sk FROM sold e""",
+)

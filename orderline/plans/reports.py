@@ -173,3 +173,11 @@ def process_step_waits(spark: SparkSession, source_dir: str) -> DataFrame:
 def packing_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each employee's packing and rework that failed the quality check behind it."""
     return waits.packing_quality(silver.clean_events(spark, source_dir), silver.clean_employees(spark, source_dir))
+
+
+def late_order_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each order that shipped late, its longest wait and the hub that ended it."""
+    orders, events = silver.clean_orders(spark, source_dir), silver.clean_events(spark, source_dir)
+    late = metrics.sla_status(metrics.ship_time_per_order(orders, events)).where(F.col("sla_status") == metrics.LATE).select("order_id")
+    dated = orders.select("order_id", "order_date", "promised_ship_date").join(late, "order_id", "left_semi")
+    return waits.late_causes(dated, events, silver.clean_employees(spark, source_dir))

@@ -194,3 +194,17 @@ PACKING_QUALITY_SQL = with_ctes(
           {pct("count(*) FILTER (WHERE next_step = 'qc_failed')", 'count(*)')} AS failed_percentage
         FROM work w JOIN employees_clean m ON m.employee_id = w.employee_id WHERE next_step IN ('qc', 'qc_failed') GROUP BY m.employee_id, m.hub_id""",
 )
+
+LATE_ORDER_CAUSES_SQL = _with_ship_times(
+    f"""SELECT order_id, minutes_late, from_step, to_step, wait / 6e7 AS wait_minutes, hub_id FROM (
+          SELECT t.*, m.hub_id, row_number() OVER (PARTITION BY t.order_id ORDER BY wait DESC, place) AS pick FROM (
+            SELECT o.order_id, e.employee_id, e.event_type AS to_step, row_number() OVER w AS place,
+              coalesce(lag(e.event_type) OVER w, 'order') AS from_step,
+              epoch_us(e.event_time) - epoch_us(coalesce(lag(e.event_time) OVER w, CAST(o.order_date AS TIMESTAMP))) AS wait,
+              count(*) FILTER (WHERE e.event_type = 'ship') OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ships_before,
+              (epoch_us(s.ship_time) - epoch_us(CAST(o.promised_ship_date AS TIMESTAMP))) / 6e7 AS minutes_late
+            FROM ({_status(False)}) s JOIN orders_clean o ON o.order_id = s.order_id JOIN events_clean e ON e.order_id = o.order_id AND e.event_time IS NOT NULL
+            WHERE s.sla_status = 'LATE' WINDOW w AS (PARTITION BY o.order_id ORDER BY e.event_time, e.event_id ASC NULLS LAST)
+          ) t LEFT JOIN employees_clean m ON m.employee_id = t.employee_id WHERE ships_before = 0
+        ) WHERE pick = 1"""
+)

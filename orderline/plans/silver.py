@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,3 +133,34 @@ def duplicate_raw_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every raw row: ``(table_name, outcome, row_count)`` for each outcome that occurs.
+
+    Each cleaning and validation step only removes rows, one per key is left
+    by deduplication, and so the outcomes are the differences between the
+    row counts after each step.
+    """
+    orders, events = valid_orders(spark, source_dir), valid_events(spark, source_dir)
+    kept = {
+        "raw_customers": [clean_customers(spark, source_dir)],
+        "raw_employees": [clean_employees(spark, source_dir)],
+        "raw_orders": [clean_orders(spark, source_dir), orders],
+        "raw_inventory": [clean_inventory(spark, source_dir)],
+        "raw_events": [clean_events(spark, source_dir), events, validation.events_final(events, orders)],
+    }
+    sizes = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("table_name"), F.lit(f"step{i}").alias("step"), "n") for t, steps in kept.items() for i, df in enumerate(steps)]
+    steps = reduce(DataFrame.union, sizes).groupBy("table_name").agg(*[F.max(F.when(F.col("step") == f"step{i}", F.col("n"))).alias(f"step{i}") for i in range(3)])
+    counts = duplicate_raw_keys(spark, source_dir).join(steps, "table_name")
+    valid = F.coalesce("step1", "step0")
+    outcomes = {
+        "repeat": F.col("exact_repeats"),
+        "superseded": F.col("raw_rows") - F.col("exact_repeats") - F.col("distinct_keys"),
+        "rejected": F.col("distinct_keys") - F.col("step0"),
+        "orphan": F.col("step0") - valid,
+        "premature": valid - F.coalesce(F.col("step2"), valid),
+        "kept": F.coalesce(F.col("step2"), valid),
+    }
+    rows = F.explode(F.array(*[F.struct(F.lit(name).alias("outcome"), n.alias("row_count")) for name, n in outcomes.items()])).alias("o")
+    return counts.select("table_name", rows).select("table_name", "o.outcome", "o.row_count").where("row_count > 0")

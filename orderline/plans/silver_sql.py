@@ -3,6 +3,9 @@
 from orderline.plans.sql_text import (
     CUSTOMER_COLUMNS,
     EMPLOYEE_COLUMNS,
+    EVENT_COLUMNS,
+    INVENTORY_COLUMNS,
+    ORDER_COLUMNS,
     clean_ctes,
     day_first,
     latest,
@@ -81,3 +84,30 @@ DUPLICATE_RAW_KEYS_SQL = "\nUNION ALL\n".join(
         ("raw_events", "event_id"),
     ]
 )
+
+
+def _outcomes(table: str, latest: str, clean: str, columns: list[str], valid: str = "", final: str = "") -> str:
+    """Label each raw row by itself: copies are numbered, and the kept row of a key is found again in the tables after it."""
+    listed, same = ", ".join(columns), lambda other: " AND ".join(f"x.{c} IS NOT DISTINCT FROM r.{c}" for c in columns)
+    among = lambda other: f"EXISTS (SELECT 1 FROM {other} x WHERE {same(other)})"
+    steps = f"WHEN NOT {among(latest)} THEN 'superseded' WHEN NOT {among(clean)} THEN 'rejected' "
+    steps += f"WHEN NOT {among(valid)} THEN 'orphan' " if valid else ""
+    steps += f"WHEN NOT {among(final)} THEN 'premature' " if final else ""
+    copies = f"(SELECT {listed}, row_number() OVER (PARTITION BY {listed}) AS copy FROM {table})"
+    return f"SELECT '{table}' AS table_name, CASE WHEN copy > 1 THEN 'repeat' {steps}ELSE 'kept' END AS outcome FROM {copies} r"
+
+
+LOAD_RECONCILIATION_SQL = with_ctes(
+    valid_ctes(),
+    "SELECT table_name, outcome, count(*) AS row_count FROM ("
+    + " UNION ALL ".join(
+        [
+            _outcomes("raw_customers", "customers_clean", "customers_clean", CUSTOMER_COLUMNS),
+            _outcomes("raw_employees", "employees_clean", "employees_clean", EMPLOYEE_COLUMNS),
+            _outcomes("raw_orders", "orders_latest", "orders_clean", ORDER_COLUMNS, "orders_valid"),
+            _outcomes("raw_inventory", "inventory_latest", "inventory_clean", INVENTORY_COLUMNS),
+            _outcomes("raw_events", "events_latest", "events_clean", EVENT_COLUMNS, "events_valid", "events_final"),
+        ]
+    )
+    + ") GROUP BY table_name, outcome",
+)

@@ -7,6 +7,7 @@ import pytest
 from orderline.plans import (
     access,
     access_sql,
+    catch_up,
     deliveries,
     deliveries_sql,
     dimensions,
@@ -66,6 +67,9 @@ PAIRS = [
     (reports.stock_transfer_plan, reports_sql.STOCK_TRANSFER_PLAN_SQL),
     (reports.process_step_waits, reports_sql.PROCESS_STEP_WAITS_SQL),
     (reports.packing_quality, reports_sql.PACKING_QUALITY_SQL),
+    (reports.late_order_causes, reports_sql.LATE_ORDER_CAUSES_SQL),
+    (silver.load_reconciliation, silver_sql.LOAD_RECONCILIATION_SQL),
+    (deliveries.event_fact_load, deliveries_sql.EVENT_FACT_LOAD_SQL),
     (deliveries.kpi_daily_close, deliveries_sql.KPI_DAILY_CLOSE_SQL),
     (deliveries.customer_version_at_order, deliveries_sql.CUSTOMER_VERSION_AT_ORDER_SQL),
     (deliveries.anomaly_follow_up, deliveries_sql.ANOMALY_FOLLOW_UP_SQL),
@@ -103,6 +107,7 @@ PAIRS = [
     (loads.gold_refresh, loads_sql.GOLD_REFRESH_SQL),
     (loads.end_to_end_refresh, loads_sql.END_TO_END_REFRESH_SQL),
     (loads.next_day_refresh, loads_sql.NEXT_DAY_REFRESH_SQL),
+    (catch_up.catch_up_refresh, loads_sql.CATCH_UP_REFRESH_SQL),
     (streams.bronze_incremental_load, jobs_sql.BRONZE_INCREMENTAL_LOAD_SQL),
     (streams.clean_events_stream, jobs_sql.CLEAN_EVENTS_STREAM_SQL),
     (streams.throughput_stream, jobs_sql.THROUGHPUT_STREAM_SQL),
