@@ -8,6 +8,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -21,19 +22,25 @@ from orderline.sources.workspace import ensure_checkpoint_dir
 CAPACITY = 4096
 END_ID = 1
 RANKS = 1 << 44  # above any number of pieces of one length
-MEMO_ENTRIES = 400_000  # per memo; a full memo starts anew
-_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+MEMO_ENTRIES = 400_000  # per memo
+_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\x80-\U0010ffff]+|[0-9]|[\x00-/:-`{-\x7f]+")  # all characters above ASCII are letters here
 _PIECE_SCHEMA = "doc_id string, piece int, start long, length long, ids_crc32 long"
 
 
 class _Memo(dict):
-    def __init__(self, make):
-        self.make = make
+    """Remembers what ``make`` gives; when it is full, entries used since the last time it was full stay within reach."""
+
+    def __init__(self, make, entries: int = MEMO_ENTRIES // 2):
+        self.make, self.entries, self.older = make, entries, {}
 
     def __missing__(self, key):
-        if len(self) >= MEMO_ENTRIES:
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= self.entries:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.make(key)
+        self[key] = value
         return value
 
 
@@ -46,8 +53,10 @@ class WordTokenizer:
 
     Such a tokenizer never joins characters across white space, so a text's
     ids are those of its words in turn, and each distinct word is tokenised
-    once.  Plain ASCII words skip the normaliser: for them it only lower-cases.
-    Words that hold the name of an added token, such as ``<|endoftext|>``, go
+    once.  Words of ASCII characters and of letters that the tokenizer only
+    lower-cases are cut into pieces here, and each distinct piece is
+    tokenised once.  All others go through the tokenizer's own steps.  Words
+    that hold the name of an added token, such as ``<|endoftext|>``, go
     through the whole tokenizer, which gives that token's own id.
     """
 
@@ -55,21 +64,31 @@ class WordTokenizer:
         tokenizer = Tokenizer.from_str(definition)
         self._encode, self._normalize, self._split, self._merge = tokenizer.encode, tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
         names = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        self._added = {*names, *map(self._normalize, names)}
+        self._added = re.compile("|".join(map(re.escape, {*names, *map(self._normalize, names)})) or r"(?!)")
+        self._lower = _Memo(self._lower_letter)
         self._piece = _Memo(self._piece_ids)
         self._word = _Memo(self._word_ids)
 
+    def _lower_letter(self, code: int) -> str:
+        """A character in lower case; a space if it is neither ASCII nor what the tokenizer takes for a letter."""
+        low = self._normalize(chr(code))
+        return low if code < 128 or len(self._split(f"a{low}a")) == 1 else " "
+
     def _piece_ids(self, piece: str) -> bytes:
-        return _packed([t.id for t in self._merge(piece)])
+        parts = [piece] if piece.isascii() else [p for p, _ in self._split(piece)]
+        return _packed([t.id for p in parts for t in self._merge(p)])
 
     def _word_ids(self, word: bytes) -> bytes:
         text = word.decode()
-        plain = text.isascii() and text.isprintable()
-        normal = text.lower() if plain else self._normalize(text)
-        if any(name in text or name in normal for name in self._added):
+        normal = text.lower() if text.isascii() else text.translate(self._lower) if is_normalized("NFC", text) else " "
+        plain = normal.isprintable() and " " not in normal
+        if not plain:
+            normal = self._normalize(text)
+        if self._added.search(normal) or not plain and self._added.search(text):
             return _packed(self._encode(text, add_special_tokens=False).ids)
-        pieces = _PIECES.findall(normal) if plain else [p for p, _ in self._split(normal)]
-        return b"".join([self._piece[p] for p in pieces])
+        if plain:
+            return b"".join([self._piece[p] for p in _PIECES.findall(normal)])
+        return _packed([t.id for p, _ in self._split(normal) for t in self._merge(p)])
 
     def ids(self, text: str | None) -> bytes:
         return b"".join(map(self._word.__getitem__, words_of(text)))
