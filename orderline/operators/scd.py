@@ -272,6 +272,25 @@ def reopen_changed(dim: DataFrame, changes: DataFrame, as_of: dt.date) -> DataFr
     return dim.unionByName(keyed.select(*dim.columns))
 
 
+def customer_history(customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """``(customer_id, from_seq, to_seq, ...)``: every version that the captured changes gave each customer, in turn.
+
+    A clean customer's first version has no ``from_seq``, and the last one of
+    each customer no ``to_seq``.  A change that leaves the values as they were,
+    NULL read as '' or 0, opens no version; a repeated change row is such a
+    change.  DELETE rows and rows without a customer are ignored.
+    """
+    values = [c for c in CUSTOMER_VALUES if c != "customer_id"]
+    upserts = changes.where(F.col("action").isin("INSERT", "UPDATE"))
+    first = customers.select("customer_id", F.lit(None).cast("long").alias("from_seq"), *values)
+    rows = first.union(upserts.select("customer_id", "change_seq", *values)).where("customer_id is not null")
+    in_turn = Window.partitionBy("customer_id").orderBy(F.col("from_seq").asc_nulls_first())
+    plain = F.struct(*[F.coalesce(c, F.lit(0 if c == "phone" else "")).alias(c) for c in values])
+    before = rows.withColumn("_plain", plain).withColumn("_before", F.lag("_plain").over(in_turn))
+    opened = before.where("_before is null or _before <> _plain")
+    return opened.select("customer_id", "from_seq", F.lead("from_seq").over(in_turn).alias("to_seq"), *values)
+
+
 def version_on(dates: DataFrame, dim: DataFrame, business_key: str, date: str) -> DataFrame:
     """The version of each key that was valid on each day of ``dates(business_key, date)``: the distinct pairs and the version's columns.
 

@@ -71,6 +71,11 @@ def customer_change_reopen(spark: SparkSession, source_dir: str, as_of: dt.date
     )
 
 
+def customer_history_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every customer, also those between two merges, from the captured changes."""
+    return scd.customer_history(silver.clean_customers(spark, source_dir), read_table(spark, source_dir, "customers_stream"))
+
+
 def customer_segment_merge(spark: SparkSession, source_dir: str, as_of: dt.date = RELOAD_AS_OF) -> DataFrame:
     """The scheduled merge tracking only the segment."""
     return scd.merge_customer_segments(customer_dimension_seed(spark, source_dir), _reloaded_customers(spark, source_dir), as_of)

@@ -141,3 +141,17 @@ CUSTOMER_DIMENSION_STREAM_SQL = (
     + CUSTOMER_CHANGE_REOPEN_SQL
     + ") WHERE current_flag = 'Y' AND customer_id IS NOT NULL"
 )
+
+# Each change against all versions before it: it counts if the values before it differ.
+CUSTOMER_HISTORY_REBUILD_SQL = with_ctes(
+    {
+        **clean_ctes(),
+        "versions": f"""SELECT NULL::BIGINT AS from_seq, {_CUSTOMER_VALUES} FROM customers_clean WHERE customer_id IS NOT NULL
+            UNION SELECT change_seq, {_CUSTOMER_VALUES} FROM customers_stream WHERE action IN ('INSERT', 'UPDATE') AND customer_id IS NOT NULL""",
+        "kept": """SELECT * FROM versions v WHERE (coalesce(customer_name, ''), coalesce(email, ''), coalesce(phone, 0), coalesce(segment, ''), coalesce(city, ''), coalesce(state, ''))
+            IS DISTINCT FROM (SELECT max_by((coalesce(b.customer_name, ''), coalesce(b.email, ''), coalesce(b.phone, 0), coalesce(b.segment, ''), coalesce(b.city, ''), coalesce(b.state, '')), coalesce(b.from_seq, -1))
+              FROM versions b WHERE b.customer_id = v.customer_id AND coalesce(b.from_seq, -1) < coalesce(v.from_seq, -1))""",
+    },
+    """SELECT customer_id, from_seq, (SELECT min(n.from_seq) FROM kept n WHERE n.customer_id = k.customer_id AND n.from_seq > coalesce(k.from_seq, -1)) AS to_seq,
+         customer_name, email, phone, segment, city, state FROM kept k""",
+)

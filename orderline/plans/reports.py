@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderline.operators import metrics, replenishment, waits
+from orderline.operators import backlog, metrics, replenishment, waits
 from orderline.operators.trails import STEPS, event_sequences, trail_summaries
 from orderline.plans import silver
 from orderline.plans.calendar import FIRST_AS_OF, FIRST_NOW
@@ -181,3 +181,13 @@ def late_order_causes(spark: SparkSession, source_dir: str) -> DataFrame:
     late = metrics.sla_status(metrics.ship_time_per_order(orders, events)).where(F.col("sla_status") == metrics.LATE).select("order_id")
     dated = orders.select("order_id", "order_date", "promised_ship_date").join(late, "order_id", "left_semi")
     return waits.late_causes(dated, events, silver.clean_employees(spark, source_dir))
+
+
+def order_backlog_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many orders waited after each process step at the close of every order day."""
+    return backlog.backlog_by_day(silver.clean_orders(spark, source_dir), silver.clean_events(spark, source_dir))
+
+
+def late_order_forecast(spark: SparkSession, source_dir: str, now: dt.datetime = FIRST_NOW) -> DataFrame:
+    """When each unshipped order should ship, and whether that misses its promise."""
+    return backlog.late_forecast(silver.clean_orders(spark, source_dir), silver.clean_events(spark, source_dir), now)

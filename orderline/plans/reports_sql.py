@@ -208,3 +208,33 @@ LATE_ORDER_CAUSES_SQL = _with_ship_times(
           ) t LEFT JOIN employees_clean m ON m.employee_id = t.employee_id WHERE ships_before = 0
         ) WHERE pick = 1"""
 )
+
+# Every order at every close.
+ORDER_BACKLOG_BY_DAY_SQL = with_ctes(
+    {
+        **clean_ctes(),
+        "open_at": """SELECT d.close_date, o.order_id, coalesce(last(e.event_type ORDER BY e.event_time, e.event_id NULLS LAST), 'none') AS last_step
+            FROM (SELECT DISTINCT order_date AS close_date FROM orders_clean) d JOIN orders_clean o ON o.order_date <= d.close_date
+            LEFT JOIN events_clean e ON e.order_id = o.order_id AND CAST(e.event_time AS DATE) <= d.close_date
+            GROUP BY d.close_date, o.order_id HAVING NOT coalesce(bool_or(e.event_type = 'ship'), false)""",
+    },
+    "SELECT close_date, last_step, count(*) AS open_orders FROM open_at GROUP BY close_date, last_step",
+)
+
+LATE_ORDER_FORECAST_SQL = with_ctes(
+    {
+        **clean_ctes(),
+        "steps": """SELECT order_id, 'order' AS step, CAST(order_date AS TIMESTAMP) AS stamp, 0 AS place FROM orders_clean
+            UNION ALL SELECT order_id, event_type, event_time, row_number() OVER (PARTITION BY order_id ORDER BY event_time, event_id NULLS LAST)
+            FROM events_clean WHERE event_time IS NOT NULL AND order_id IN (SELECT order_id FROM orders_clean)""",
+        "ships": "SELECT order_id, min(place) AS place, min(stamp) AS stamp FROM steps WHERE step = 'ship' GROUP BY order_id",
+        "typical": """SELECT step, quantile_disc(epoch_us(h.stamp) - epoch_us(s.stamp), 0.5) AS wait
+            FROM steps s JOIN ships h ON h.order_id = s.order_id AND s.place < h.place GROUP BY step""",
+        "last_steps": "SELECT * FROM steps s WHERE NOT EXISTS (SELECT 1 FROM steps n WHERE n.order_id = s.order_id AND n.place > s.place)",
+        "due": """SELECT o.order_id, o.promised_ship_date, l.step AS last_step,
+              CASE WHEN t.wait IS NOT NULL AND l.stamp IS NOT NULL THEN greatest(l.stamp + to_microseconds(t.wait), TIMESTAMP '2024-07-01') END AS expected_ship_time
+            FROM orders_clean o JOIN last_steps l ON l.order_id IS NOT DISTINCT FROM o.order_id LEFT JOIN typical t ON t.step = l.step
+            WHERE NOT EXISTS (SELECT 1 FROM ships h WHERE h.order_id = o.order_id)""",
+    },
+    "SELECT *, expected_ship_time > CAST(promised_ship_date AS TIMESTAMP) AS expected_late FROM due",
+)

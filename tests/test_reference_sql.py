@@ -68,6 +68,8 @@ PAIRS = [
     (reports.process_step_waits, reports_sql.PROCESS_STEP_WAITS_SQL),
     (reports.packing_quality, reports_sql.PACKING_QUALITY_SQL),
     (reports.late_order_causes, reports_sql.LATE_ORDER_CAUSES_SQL),
+    (reports.order_backlog_by_day, reports_sql.ORDER_BACKLOG_BY_DAY_SQL),
+    (reports.late_order_forecast, reports_sql.LATE_ORDER_FORECAST_SQL),
     (silver.load_reconciliation, silver_sql.LOAD_RECONCILIATION_SQL),
     (deliveries.event_fact_load, deliveries_sql.EVENT_FACT_LOAD_SQL),
     (deliveries.kpi_daily_close, deliveries_sql.KPI_DAILY_CLOSE_SQL),
@@ -98,6 +100,7 @@ PAIRS = [
     (dimensions.customer_segment_merge, dimensions_sql.CUSTOMER_SEGMENT_MERGE_SQL),
     (dimensions.customer_change_merge, dimensions_sql.CUSTOMER_CHANGE_MERGE_SQL),
     (dimensions.customer_change_reopen, dimensions_sql.CUSTOMER_CHANGE_REOPEN_SQL),
+    (dimensions.customer_history_rebuild, dimensions_sql.CUSTOMER_HISTORY_REBUILD_SQL),
     (dimensions.employee_dimension_merge, dimensions_sql.EMPLOYEE_DIMENSION_MERGE_SQL),
     (dimensions.employee_dimension_merge_reopen, dimensions_sql.EMPLOYEE_DIMENSION_MERGE_REOPEN_SQL),
     (dimensions.customer_table_changes, dimensions_sql.CUSTOMER_TABLE_CHANGES_SQL),
