@@ -93,7 +93,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     ensure_checkpoint_dir(docs.sparkSession)
     prints = with_identity(docs, "doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).withColumn("node", F.col("fingerprint")).checkpoint()
-    found = connected_components(links_within(nodes, max_bits))
+    found = connected_components(links_within(nodes, max_bits).checkpoint())  # both of its first steps read the links
     grouped = nodes.join(found, "node", "left").select("fingerprint", "first_id", F.coalesce("component", "node").alias("component")).checkpoint()
     ids = grouped.groupBy("component").agg(F.min("first_id").alias("component_id")).checkpoint()
     named = grouped.join(ids, "component").select("fingerprint", "component", "component_id").checkpoint()
