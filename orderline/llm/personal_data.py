@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import groupby
 
 from pyspark.ml.classification import GBTClassifier
@@ -36,7 +35,6 @@ WRITTEN_OUT = r"(?i)[(\[]at[)\]]\x20?[a-z0-9-]+(?:\.[a-z0-9]|\x20?[(\[]dot[)\]])
 NO_PHONE = r"^(?:(?:19|20)[0-9]{2}[./-][0-9]{1,2}[./-][0-9]{1,2}(?![0-9])|[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2}(?![0-9])|[0-9]+\.[0-9]+$|[0-9]{1,3}(?:\.[0-9]{1,3}){3}$)"
 SPELLINGS = [("(at)", "."), (" [at] ", "."), (" (at) ", " (dot) "), ("[at]", "[dot]")]  # of @ and of the dots after it
 
-SAMPLE_ROWS = 20_000  # candidates that the trees are grown on, at most
 COUNTEREXAMPLE, CONFIRMED, BARE_PHONE, SPELLED_EMAIL = range(4)  # what the trees learn from
 
 
@@ -130,26 +128,31 @@ def _tree(node) -> tuple | float:
     return node.split().featureIndex(), node.split().threshold(), _tree(node.leftChild()), _tree(node.rightChild())
 
 
-def calibrated_cutoff(held_out: list[tuple[float, bool]], precision: float) -> float:
-    """Smallest margin from which on at least ``precision`` of the held-out candidates are personal data, one wrong one added; equal margins count together."""
+def calibrated_cutoff(held_out: list[tuple[float, bool]], precision: float, counts: list[int] | None = None) -> float:
+    """Smallest margin from which on at least ``precision`` of the held-out candidates are personal data, one wrong one added; equal margins count together.
+
+    ``counts`` says how many candidates each entry stands for, one by default.
+    """
     best, right, wrong = float("inf"), 0, 1
-    for margin, equal in groupby(sorted(held_out, reverse=True), key=lambda x: x[0]):
-        labels = [label for _, label in equal]
-        right, wrong = right + sum(labels), wrong + len(labels) - sum(labels)
+    counted = sorted(zip(held_out, counts or [1] * len(held_out)), reverse=True)
+    for margin, equal in groupby(counted, key=lambda x: x[0][0]):
+        for (_, label), n in equal:
+            right, wrong = right + n * label, wrong + n * (not label)
         if right >= precision * (right + wrong):
             best = margin
     return best
 
 
-def train_spans(docs: DataFrame, precision: float = 0.99, sample_rows: int = SAMPLE_ROWS) -> SpanModel | None:
+def train_spans(docs: DataFrame, precision: float = 0.99) -> SpanModel | None:
     """Trees that tell personal data from other candidates; None where one of the two is missing.
 
     They learn from candidates that a fixed format confirms, and from these
     spelled as no fixed format allows, in their own context.  Candidates that
     may be personal data without proof teach nothing; all others are
-    counterexamples.  At most ``sample_rows`` of them, drawn by hash, take
-    part, half of these counterexamples.  Half of the sample grows the trees,
-    the other half sets the cutoff.
+    counterexamples.  Every candidate takes part: those with equal features are
+    one row with their number.  Half of them, drawn by hash, grow the trees,
+    where counterexamples weigh as much as the rest together; the other half
+    sets the cutoff.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -161,17 +164,20 @@ def train_spans(docs: DataFrame, precision: float = 0.99, sample_rows: int = SAM
     proven = F.filter("spans", lambda s: s["touched"] | ~unproven(pieces, s))
     judged = [F.transform(proven, lambda s: example(s, F.when(s["touched"], CONFIRMED).otherwise(COUNTEREXAMPLE)))]
     judged += [F.transform(spans, lambda s: example(s, F.lit(kind))) for kind, spans in respelled({k: F.col(k) for k in known}).items()]
-    rows = found.select(F.explode(F.concat(*judged)).alias("s")).select("s.*").distinct().checkpoint()
-    share = {COUNTEREXAMPLE: sample_rows // 2, CONFIRMED: sample_rows // 6, BARE_PHONE: sample_rows // 6, SPELLED_EMAIL: sample_rows // 6}
-    sides = [rows.where(F.col("kind") == kind).orderBy("draw").limit(n) for kind, n in share.items()]
-    sample = reduce(DataFrame.union, sides).withColumn("label", (F.col("kind") != COUNTEREXAMPLE).cast("double")).withColumn("features", array_to_vector("values")).checkpoint()
-    growing = sample.where("draw % 2 = 0")
-    if growing.select("label").distinct().count() < 2:
+    rows = found.select(F.explode(F.concat(*judged)).alias("s")).select("s.*").distinct()
+    counted = rows.groupBy("values", "kind", (F.col("draw") % 2 == 0).alias("grows")).agg(F.count(F.lit(1)).alias("n"))
+    counted = counted.withColumn("label", (F.col("kind") != COUNTEREXAMPLE).cast("double")).checkpoint()
+    totals = {r.kind: r.n for r in counted.where("grows").groupBy("kind").agg(F.sum("n").alias("n")).collect()}  # four kinds
+    if COUNTEREXAMPLE not in totals or len(totals) < 2:
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=3).fit(growing)
+    share = {kind: (1 if kind == COUNTEREXAMPLE else 1 / (len(totals) - 1)) * sum(totals.values()) / n for kind, n in totals.items()}
+    weight = F.col("n") * F.element_at(F.create_map(*[F.lit(x) for pair in share.items() for x in pair]), F.col("kind"))
+    growing = counted.where("grows").select("n", "label", weight.alias("weight"), array_to_vector("values").alias("features"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=3, weightCol="weight").fit(growing)
     trees = [(w, _tree(t._call_java("rootNode"))) for w, t in zip(model.treeWeights, model.trees)]
-    held = sample.where("draw % 2 <> 0").select(SpanModel(trees, 0).margin(F.col("values")).alias("margin"), "label").collect()
-    return SpanModel(trees, calibrated_cutoff([(r.margin, r.label == 1) for r in held], precision))
+    margins = counted.where("not grows").select(SpanModel(trees, 0).margin(F.col("values")).alias("margin"), "label", "n")
+    held = margins.groupBy("margin", "label").agg(F.sum("n").alias("n")).collect()  # the trees have few leaves, so few different margins
+    return SpanModel(trees, calibrated_cutoff([(r.margin, r.label == 1) for r in held], precision, [r.n for r in held]))
 
 
 def find_personal_data(docs: DataFrame, precision: float = 0.99) -> DataFrame:

@@ -100,11 +100,28 @@ def test_trees_add_what_no_fixed_format_confirms(spark):
     assert right >= 570 and sum(map(len, added)) - right <= 6
 
 
+def test_trees_learn_from_every_candidate(spark, monkeypatch):
+    # invented numbers: half of 24,000 orders and 24,000 phone numbers grow the trees, none is left out
+    learned = []
+
+    class Counting(personal_data.GBTClassifier):
+        def fit(self, rows):
+            learned.extend(rows.groupBy("label").agg(F.sum("n").alias("n")).collect())
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Counting)
+    texts = spark.range(24_000).select(F.format_string("order %d went out, call +1 264 55%05d", F.col("id") + 10**8, "id").alias("text"))
+    assert personal_data.train_spans(texts) is not None
+    orders, phones = [r.n for r in sorted(learned)]
+    assert 11_000 < orders < 13_000 and phones > 11_000
+
+
 def test_cutoff_keeps_precision():
     held = [(i / 100, i >= 40) for i in range(200)]
     assert 0.3 < personal_data.calibrated_cutoff(held, 0.95) < 0.41
     assert personal_data.calibrated_cutoff([(1.0, False)], 0.5) == float("inf")
     assert personal_data.calibrated_cutoff([(2.0, True)] * 200 + [(1.0, False)] * 50, 0.95) == 2.0
+    assert personal_data.calibrated_cutoff([(2.0, True), (1.0, False)], 0.95, [200, 50]) == 2.0
 
 
 def test_spans_are_compared_in_one_sweep(spark):
