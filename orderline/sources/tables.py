@@ -22,6 +22,7 @@ CSV_FORMAT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+CSV_FILE_ROWS = 500_000  # per file that is written, so that the task reading it stays small
 CSV_OPTIONS = {**CSV_FORMAT, "multiLine": "true", "emptyValue": "", "nullValue": None, "mode": "FAILFAST", "enforceSchema": "false"}
 
 
@@ -37,9 +38,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options: st
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files that ``read_csv`` reads back unchanged."""
-    df.write.options(**CSV_FORMAT, emptyValue='""').csv(path)
+def write_csv(df: DataFrame, path: str, file_rows: int = CSV_FILE_ROWS) -> None:
+    """Write ``df`` as CSV files of at most ``file_rows`` rows that ``read_csv`` reads back unchanged."""
+    df.write.options(**CSV_FORMAT, emptyValue='""', maxRecordsPerFile=file_rows).csv(path)
 
 
 def read_table(

@@ -85,6 +85,16 @@ def test_odd_values_survive_master_files(spark):
     assert wh.bronze("raw_customers").count() == len(rows)
 
 
+def test_large_tables_become_several_files(spark):
+    """One task reads a whole file, so a file stays small whatever one task writes."""
+    folder = f"{scratch()}/events_master.csv"
+    orders = golden.tables(spark)["orders"].coalesce(1)
+    write_csv(orders, folder, file_rows=3)
+    found = read_csv(spark, folder, RAW_TABLES["raw_orders"])
+    assert _rows(found) == _rows(orders)
+    assert max(r["count"] for r in found.groupBy(F.input_file_name()).count().collect()) == 3
+
+
 def test_value_of_another_type_fails_the_load(spark):
     folder = _staged({"raw_orders": golden.ORDERS.replace("\n", "\nfirst,", 1)})
     with pytest.raises(Exception, match="(?i)malformed|parse"):
