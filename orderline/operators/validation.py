@@ -6,6 +6,8 @@ and never multiply rows.  Equality never matches NULL keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +20,15 @@ def orders_valid(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return orders.join(known, "customer_id", "left_semi").select(*orders.columns)
 
 
-def events_valid(events: DataFrame, orders: DataFrame, employees: DataFrame) -> DataFrame:
-    """Clean events of a valid order that a known employee recorded."""
-    kept = events.join(orders.select("order_id"), "order_id", "left_semi")
-    kept = kept.join(employees.select("employee_id"), "employee_id", "left_semi")
-    return kept.select(*events.columns)
+def events_valid(events: DataFrame, orders: DataFrame, employees: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Clean events of a valid order that a known employee recorded.
+
+    ``carry`` names columns of the order that each event takes along, so that
+    later steps need not look up the order again.
+    """
+    kept = events.join(employees.select("employee_id"), "employee_id", "left_semi")
+    kept = kept.join(orders.select("order_id", *carry), "order_id", "inner" if carry else "left_semi")
+    return kept.select(*events.columns, *carry)
 
 
 def _with_order_date(events: DataFrame, orders: DataFrame) -> DataFrame:
@@ -30,8 +36,10 @@ def _with_order_date(events: DataFrame, orders: DataFrame) -> DataFrame:
     return events.join(dates, "order_id", "left")
 
 
-def events_final(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """Valid events stamped at or after 00:00 of their order's order date."""
+def events_final(events: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    """Valid events stamped at or after 00:00 of their order's order date; without ``orders``, the events carry ``order_date`` themselves."""
+    if orders is None:
+        return events.where(F.col("event_time") >= midnight("order_date")).drop("order_date")
     dates = orders.select(F.col("order_id").alias("_oid"), F.col("order_date").alias("_order_date"))
     cond = (F.col("order_id") == F.col("_oid")) & (F.col("event_time") >= midnight("_order_date"))
     return events.join(dates, cond, "left_semi").select(*events.columns)

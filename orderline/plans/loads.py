@@ -101,12 +101,11 @@ def refresh_silver(wh: Warehouse, now: dt.datetime = FIRST_NOW, run_id: str | No
     }
     written = wh.replace_all("silver", clean)
     orders_valid = wh.replace("silver", "orders_valid", validation.orders_valid(written["orders_clean"], written["customers_clean"]))
-    events_valid = wh.replace(
-        "silver",
-        "events_valid",
-        validation.events_valid(written["events_clean"], orders_valid, written["employees_clean"]),
-    )
-    events_final = wh.replace("silver", "events_final", validation.events_final(events_valid, orders_valid))
+    # events meet their orders once: both tables are written from the joined rows
+    dated = validation.events_valid(written["events_clean"], orders_valid, written["employees_clean"], carry=["order_date"]).persist()
+    events_valid = wh.replace("silver", "events_valid", dated.drop("order_date"))
+    events_final = wh.replace("silver", "events_final", validation.events_final(dated))
+    dated.unpersist()
     written.update(orders_valid=orders_valid, events_valid=events_valid, events_final=events_final)
     wh.append("logs", "data_lineage", quality.lineage("orders_clean", written["orders_clean"], now), run_id or run_id_of(now))
     republish(wh)

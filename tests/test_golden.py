@@ -61,6 +61,9 @@ def test_validation(w):
     assert ids(w["events_valid"], "event_id") == [1, 2, 3, 4, 5, 6, 8]
     assert ids(validation.events_final(w["events_valid"], w["orders_valid"]), "event_id") == [1, 2, 3, 4, 6, 8]
     assert ids(validation.events_premature(w["events_valid"], w["orders_valid"]), "event_id") == [5]
+    dated = validation.events_valid(w["events_clean"], w["orders_valid"], w["employees_clean"], carry=["order_date"])
+    assert ids(dated, "event_id") == [1, 2, 3, 4, 5, 6, 8]
+    assert ids(validation.events_final(dated), "event_id") == [1, 2, 3, 4, 6, 8]
     orphans = {r.event_id: (r.missing_order, r.missing_employee) for r in validation.events_orphaned(w["events_clean"], w["orders_valid"], w["employees_clean"]).collect()}
     assert orphans == {7: (False, True), 9: (True, False)}
 
