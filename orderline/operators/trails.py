@@ -1,21 +1,23 @@
 """Per-order process trails: the event types of an order in time order.
 
 A trail is built in two levels so that no group has to be gathered whole in
-one task.  Level one groups an order's events into chunks -- one per clock
-minute, and events without a time by ranges of event ids -- and folds each
+one task.  Level one groups an order's events into chunks -- one per week, or
+per clock minute where the order id is missing, and events without a time by
+ranges of event ids -- and folds each
 chunk's events in trail order (time, NULLs last, then event id).  Level two
 folds the chunk summaries of an order in chunk order.  Chunks are contiguous
 in the trail order, so the two folds give the same result as one fold over
 the whole trail, but a hot group -- the events with a NULL order id, or an
 order id reused by a scanner -- is split across as many tasks as it has
-minutes, and its untimed events across id ranges.
+minutes or weeks, and its untimed events across id ranges.  Most orders take
+one chunk, so level two moves about one row per order.
 
 The sequence check is a small automaton over the four steps pick, pack, qc,
-ship.  Each hour is summarised by its transition table (the state reached
+ship.  Each chunk is summarised by its transition table (the state reached
 from each start state), and tables compose in order, so the check never
-needs the trail text.  How far one event advances from each state is
-computed per row before the shuffle, in generated code; the folds only add
-and look up small integers.
+needs the trail text.  Events are shuffled as they are, with few columns; how
+far one event advances from each state is then computed per row, in generated
+code, and the folds only add and look up small integers.
 """
 
 from __future__ import annotations
@@ -58,7 +60,10 @@ def _advance(event_type: Column, start: int, exact: bool) -> Column:
 
 
 def _events(events: DataFrame, text: bool, check: bool, exact: bool) -> DataFrame:
-    """Project each event to its order, its hour bucket and what the folds need."""
+    """Project each event to its order, its chunk and what the folds need, with each chunk in one partition."""
+    chunk_start = F.when(F.col("order_id").isNull(), minute_start("event_time")).otherwise(F.trunc(F.col("event_time").cast("date"), "week").cast("timestamp_ntz"))
+    untimed_range = F.when(F.col("event_time").isNull(), F.floor(F.col("event_id") / UNTIMED_ID_RANGE))
+    events = events.select("order_id", "event_id", "event_type", "event_time").repartition("order_id", chunk_start, untimed_range)
     fields = [
         F.col("event_time").isNull().alias("t_null"),
         F.col("event_time").alias("t"),
@@ -69,10 +74,9 @@ def _events(events: DataFrame, text: bool, check: bool, exact: bool) -> DataFram
         fields.append(F.col("event_type").alias("type"))
     if check:
         fields.append(F.array(*[_advance(F.col("event_type"), s, exact) for s in _IDENTITY]).alias("adv"))
-    untimed_range = F.when(F.col("event_time").isNull(), F.floor(F.col("event_id") / UNTIMED_ID_RANGE))
     return events.select(
         "order_id",
-        minute_start("event_time").alias("_minute"),
+        chunk_start.alias("_start"),
         untimed_range.alias("_ids"),
         F.struct(*fields).alias("_e"),
         F.when(F.col("event_type") == "ship", F.col("event_time")).alias("_ship_time"),
@@ -97,15 +101,15 @@ def trail_summaries(
     ``total_events`` and ``ship_time`` (earliest ship event time), from the
     same two aggregations.
     """
-    per_chunk = _events(events, text, check, exact_steps).groupBy("order_id", "_minute", "_ids").agg(
+    per_chunk = _events(events, text, check, exact_steps).groupBy("order_id", "_start", "_ids").agg(
         F.array_sort(F.collect_list("_e")).alias("_evs"),
         F.count(F.lit(1)).alias("_n"),
         F.min("_ship_time").alias("_ship"),
         F.sum("_typed").alias("_typed"),
     )
     chunk = [
-        F.col("_minute").isNull().alias("m_null"),
-        F.col("_minute").alias("m"),
+        F.col("_start").isNull().alias("s_null"),
+        F.col("_start").alias("s"),
         F.col("_ids").isNull().alias("i_null"),
         F.col("_ids").alias("i"),
     ]

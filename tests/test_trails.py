@@ -83,3 +83,13 @@ def test_trails_do_not_depend_on_the_session_zone(spark):
         assert shift.first()[0] == 3
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_events_of_an_order_are_shuffled_once_and_narrow(spark):
+    """A made-up order handled over a morning is one chunk; events without an order keep one per minute."""
+    rows = [(i, order, 7, "pick", dt.datetime(2024, 1, 3, 8 + i, i), "a remark") for i in range(3) for order in (1, None)]
+    events = trails._events(spark.createDataFrame(rows, RAW_EVENTS), text=True, check=True, exact=False)
+    chunks = events.groupBy("order_id").agg(F.count_distinct("_start").alias("n")).collect()
+    assert {r.order_id: r.n for r in chunks} == {1: 1, None: 3}
+    plan = trails.trail_summaries(spark.createDataFrame(rows, RAW_EVENTS))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
