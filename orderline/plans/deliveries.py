@@ -72,12 +72,13 @@ def event_fact_load(spark: SparkSession, source_dir: str, folder: str | None = N
     customers = cleaning.customers_clean(read_table(spark, source_dir, "raw_customers_reload"))
     employees = cleaning.employees_clean(read_table(spark, source_dir, "raw_employees_reload"))
     orders = validation.orders_valid(cleaning.orders_clean(delivered(spark, source_dir, "raw_orders")), customers)
-    events = validation.events_final(validation.events_valid(cleaning.events_clean(delivered(spark, source_dir, "raw_events")), orders, employees), orders)
-    dated = events.withColumn("day", F.to_date("event_time"))
     buyers = scd.version_on(orders, customer_dimension_merge_reopen(spark, source_dir), "customer_id", "order_date").select("customer_id", "order_date", "customer_sk")
+    sold = orders.join(buyers, ["customer_id", "order_date"], "left")
+    events = validation.events_valid(cleaning.events_clean(delivered(spark, source_dir, "raw_events")), sold, employees, carry=["order_date", "customer_sk"])
+    dated = validation.events_final(events).select("event_id", "order_id", "employee_id", "event_type", "event_time", "customer_sk", F.to_date("event_time").alias("day")).persist()
     staff = scd.version_on(dated, employee_dimension_merge_reopen(spark, source_dir), "employee_id", "day").select("employee_id", "day", "employee_sk")
-    sold = orders.select("order_id", "customer_id", "order_date").join(buyers, ["customer_id", "order_date"], "left").select("order_id", "customer_sk")
-    facts = dated.join(sold, "order_id").join(staff, ["employee_id", "day"], "left").select("event_id", "order_id", "event_type", "event_time", "customer_sk", "employee_sk")
+    facts = dated.join(staff, ["employee_id", "day"], "left").select("event_id", "order_id", "event_type", "event_time", "customer_sk", "employee_sk")
     table = f"{folder or new_run_dir(spark, 'gold')}/fact_events"
     replace_table(facts, table)
+    dated.unpersist()
     return read_current(spark, table, facts.schema)

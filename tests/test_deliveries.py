@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderline.operators import cleaning, metrics, replay, replenishment, scd, waits
 from orderline.plans import deliveries, reports, silver
+from orderline.sources.sinks import replace_table
 from tests.conftest import data_dir
 
 
@@ -99,3 +100,15 @@ def test_version_on_the_day_of_a_change(spark):
 def test_transfers_of_a_hand_made_stock(spark):
     stock = spark.createDataFrame([(1, 1, 10, 0), (1, 2, 0, 4), (1, 3, 3, 9), (1, 4, 5, 5), (1, 5, 7, 0), (2, 1, 0, 3), (None, 1, 9, 0), (2, None, 9, 0)], "sku_id long, warehouse_id long, on_hand_qty long, reserved_qty long")
     assert {tuple(r) for r in replenishment.stock_transfers(stock).collect()} == {(1, 1, 2, 4), (1, 1, 3, 6)}
+
+
+def test_facts_are_made_from_events_validated_once(spark, monkeypatch):
+    plans = []
+
+    def noted(facts, table):
+        plans.append(facts._jdf.queryExecution().optimizedPlan().toString())
+        return replace_table(facts, table)
+
+    monkeypatch.setattr(deliveries, "replace_table", noted)
+    assert deliveries.event_fact_load(spark, data_dir("sf0.001")).count() > 0
+    assert plans[0].count("InMemoryRelation") == 2  # the events, and their look-up of employee versions
