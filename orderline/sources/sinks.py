@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from orderline.functions.expressions import wall_clock
 
 _COMMITTED = "_SUCCESS"
+_PACKED = "zstd"  # smaller files than Spark's default compression
 
 
 def _fs(spark: SparkSession, path: str):
@@ -55,7 +56,7 @@ def replace_table(df: DataFrame, table_dir: str) -> int:
     spark = df.sparkSession
     existing = [int(n[2:]) for n in _children(spark, table_dir) if n.startswith("v=") and n[2:].isdigit()]
     version = max(existing, default=0) + 1
-    df.write.mode("error").parquet(f"{table_dir}/v={version}")
+    df.write.mode("error").parquet(f"{table_dir}/v={version}", compression=_PACKED)
     return version
 
 
@@ -81,7 +82,7 @@ def append_rows(df: DataFrame, log_dir: str, run_id: str, now: dt.datetime | Non
     """
     if stamp is not None and now is not None:
         df = df.withColumn(stamp, F.coalesce(F.col(stamp), wall_clock(now)))
-    df.write.mode("overwrite").parquet(f"{log_dir}/run={run_id}")
+    df.write.mode("overwrite").parquet(f"{log_dir}/run={run_id}", compression=_PACKED)
 
 
 def committed_runs(spark: SparkSession, log_dir: str) -> list[str]:

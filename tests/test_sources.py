@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import types as T
 
 from orderline.plans import loads
 from orderline.sources.bronze import single_file_glob
 from orderline.sources.schemas import RAW_TABLES, schema_of
+from orderline.sources.sinks import append_rows, replace_table
 from orderline.sources.tables import check_declared_schema
+from tests.arrivals import scratch
 from tests.conftest import data_dir
 
 
@@ -30,3 +34,11 @@ def test_declared_schema_check():
         check_declared_schema(T.StructType([T.StructField("order_id", T.IntegerType()), T.StructField("status", T.StringType())]), declared, "int id")
     with pytest.raises(ValueError, match="differ"):
         check_declared_schema(schema_of("status string, order_id bigint"), declared, "reordered")
+
+
+def test_replaced_and_appended_tables_are_packed(spark):
+    folder = scratch()
+    replace_table(spark.range(9), f"{folder}/replaced")
+    append_rows(spark.range(9), f"{folder}/log", "first")
+    for table in ("replaced/v=1", "log/run=first"):
+        assert any(name.endswith(".zstd.parquet") for name in os.listdir(f"{folder}/{table}"))
