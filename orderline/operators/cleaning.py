@@ -51,7 +51,8 @@ def order_rule_flags(orders: DataFrame) -> dict[str, F.Column]:
     }
 
 
-def _passes_order_rules() -> F.Column:
+def passes_order_rules() -> F.Column:
+    """Items >= 1, value >= 0 and promise >= order date; NULL where one is unknown."""
     return (
         (F.col("item_count") >= 1)
         & (F.col("order_value") >= 0)
@@ -61,7 +62,7 @@ def _passes_order_rules() -> F.Column:
 
 def passing_orders(orders: DataFrame) -> DataFrame:
     """Order rows with items >= 1, value >= 0 and promise >= order date."""
-    return orders.filter(_passes_order_rules())
+    return orders.filter(passes_order_rules())
 
 
 def orders_clean(raw: DataFrame) -> DataFrame:
@@ -69,6 +70,17 @@ def orders_clean(raw: DataFrame) -> DataFrame:
     return passing_orders(orders_latest(raw))
 
 
+def orders_failing(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """Newest order rows that fail a rule, given the clean orders of the same ``raw`` rows.
+
+    An order whose newest row passes is among the clean ones, so the newest
+    of the failing rows alone are looked up there.
+    """
+    latest = orders_latest(raw.filter(~F.coalesce(passes_order_rules(), F.lit(False))))
+    passed = clean.select(F.col("order_id").alias("_oid"))
+    return latest.join(passed, F.col("order_id").eqNullSafe(F.col("_oid")), "left_anti")
+
+
 def orders_rejected(raw: DataFrame) -> DataFrame:
     """Newest order rows failing at least one rule, with one flag per rule."""
     latest = orders_latest(raw)
@@ -103,9 +115,14 @@ def events_latest(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw, ["event_id"], "event_time")
 
 
+def passes_event_rules() -> F.Column:
+    """The type is exactly one of the six steps; NULL without a type."""
+    return F.col("event_type").isin(*EVENT_TYPES)
+
+
 def events_clean(raw: DataFrame) -> DataFrame:
     """Newest row per event, kept when its type is exactly one of the six steps."""
-    return events_latest(raw).filter(F.col("event_type").isin(*EVENT_TYPES))
+    return events_latest(raw).filter(passes_event_rules())
 
 
 def events_rejected(raw: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from orderline.operators import changes, scd
 from orderline.plans import loads
 from orderline.plans.calendar import SECOND_AS_OF, SECOND_NOW
 from orderline.plans.warehouse import Warehouse, row_counts
-from orderline.sources.sinks import read_version
+from orderline.sources.sinks import committed_runs, read_version
 from orderline.sources.workspace import new_run_dir
 
 ADDED = {"raw_orders_next": "raw_orders", "raw_events_next": "raw_events"}
@@ -62,6 +62,8 @@ def _load(wh: Warehouse, source_dir: str) -> None:
 
 def _capture(refresh: Refresh) -> None:
     for name, key in KEYS.items():
+        if refresh.run_id in committed_runs(refresh.wh.spark, refresh.wh.path("changes", f"{name}_changes")):
+            continue  # stored by the silver refresh
         rows = changes.table_changes(refresh.old("silver", f"{name}_clean"), refresh.wh.current("silver", f"{name}_clean"), [key])
         refresh.wh.append("changes", f"{name}_changes", rows, refresh.run_id)
 
@@ -76,7 +78,7 @@ def refresh_steps(refresh: Refresh, source_dir: str, as_of: dt.date, now: dt.dat
     wh, run_id = refresh.wh, refresh.run_id
     return {
         "bronze": lambda: _load(wh, source_dir),
-        "silver": lambda: loads.refresh_silver(wh, now, run_id),
+        "silver": lambda: loads.refresh_silver(wh, now, run_id, refresh.versions),
         "changes": lambda: _capture(refresh),
         "anomalies": lambda: loads.log_anomalies(wh, as_of, now, run_id),
         "exceptions": lambda: loads.log_exceptions(wh, now, run_id),

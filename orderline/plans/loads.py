@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from orderline.operators.trails import event_sequences
 from orderline.plans.calendar import FIRST_AS_OF, FIRST_NOW, RELOAD_AS_OF
 from orderline.plans.warehouse import Warehouse, column_profile, row_counts
 from orderline.sources.schemas import ANOMALY_LOG, DATA_LINEAGE, EXCEPTION_LOG, MASTER_FILES, RAW_TABLES
-from orderline.sources.sinks import committed_runs
+from orderline.sources.sinks import committed_runs, read_version
 from orderline.sources.tables import list_files
 from orderline.sources.workspace import new_run_dir
 
@@ -27,6 +28,11 @@ SILVER_TABLES = [
     "events_valid",
     "events_final",
 ]
+# Silver tables whose bronze table grows by deliveries: that table, the key, the recency column and the rules.
+GROWING = {
+    "orders_clean": ("raw_orders", "order_id", "order_date", cleaning.passes_order_rules),
+    "events_clean": ("raw_events", "event_id", "event_time", cleaning.passes_event_rules),
+}
 GOLD_VIEWS = [
     "kpi_sla_score",
     "kpi_throughput_rate",
@@ -86,12 +92,27 @@ def run_id_of(now: dt.datetime) -> str:
     return f"run-{now:%Y%m%dT%H%M%S%f}"
 
 
-def refresh_silver(wh: Warehouse, now: dt.datetime = FIRST_NOW, run_id: str | None = None) -> DataFrame:
+def _next_version(wh: Warehouse, table: str, version: int) -> DataFrame | None:
+    """The rows and changes that follow a version of a growing silver table; None where it must be built anew."""
+    raw, key, recency, passes = GROWING[table]
+    added = wh.bronze_since(raw, table, version)
+    if added is None:
+        return None
+    failing = wh.bronze(raw).where(~F.coalesce(passes(), F.lit(False)))
+    return changes.newest_changes(read_version(wh.spark, wh.path("silver", table), version), added.unionByName(failing), key, recency, passes())
+
+
+def refresh_silver(wh: Warehouse, now: dt.datetime = FIRST_NOW, run_id: str | None = None, before: Mapping[str, int] | None = None) -> DataFrame:
     """Rebuild the eight silver tables from bronze and log the clean order count.
 
     The clean tables are written first and the validated ones are computed
-    from what was written, so each deduplication runs once per refresh.
+    from what was written, so each deduplication runs once per refresh.  With
+    ``before``, the table versions that the refresh starts from, clean orders
+    and events follow from these and the bronze rows loaded since, and their
+    change rows are stored along with them.
     """
+    run_id = run_id or run_id_of(now)
+    loaded = {n: wh.bronze_loads(raw) for n, (raw, *_) in GROWING.items()}  # what arrives from now on counts as new next time
     clean = {
         "customers_clean": cleaning.customers_clean(wh.bronze("raw_customers")),
         "employees_clean": cleaning.employees_clean(wh.bronze("raw_employees")),
@@ -99,7 +120,14 @@ def refresh_silver(wh: Warehouse, now: dt.datetime = FIRST_NOW, run_id: str | No
         "inventory_clean": cleaning.inventory_clean(wh.bronze("raw_inventory")),
         "events_clean": cleaning.events_clean(wh.bronze("raw_events")),
     }
+    followed = {n: rows.persist() for n in GROWING if before and (rows := _next_version(wh, n, before[n])) is not None}
+    clean |= {n: rows.where("kept").drop("kept", "action", "is_update") for n, rows in followed.items()}
     written = wh.replace_all("silver", clean)
+    for name, loads in loaded.items():
+        wh.note_sources(name, loads)
+    for name, rows in followed.items():
+        wh.append("changes", name.replace("_clean", "_changes"), rows.where("action IS NOT NULL").drop("kept"), run_id)
+        rows.unpersist()
     orders_valid = wh.replace("silver", "orders_valid", validation.orders_valid(written["orders_clean"], written["customers_clean"]))
     # events meet their orders once: both tables are written from the joined rows
     dated = validation.events_valid(written["events_clean"], orders_valid, written["employees_clean"], carry=["order_date"]).persist()
@@ -107,7 +135,7 @@ def refresh_silver(wh: Warehouse, now: dt.datetime = FIRST_NOW, run_id: str | No
     events_final = wh.replace("silver", "events_final", validation.events_final(dated))
     dated.unpersist()
     written.update(orders_valid=orders_valid, events_valid=events_valid, events_final=events_final)
-    wh.append("logs", "data_lineage", quality.lineage("orders_clean", written["orders_clean"], now), run_id or run_id_of(now))
+    wh.append("logs", "data_lineage", quality.lineage("orders_clean", written["orders_clean"], now), run_id)
     republish(wh)
     return row_counts({n: written[n] for n in SILVER_TABLES})
 
@@ -130,7 +158,7 @@ def log_anomalies(wh: Warehouse, as_of: dt.date, now: dt.datetime, run_id: str)
 def log_exceptions(wh: Warehouse, now: dt.datetime, run_id: str) -> DataFrame:
     rows = quality.exceptions(
         wh.current("silver", "orders_clean"),
-        cleaning.orders_latest(wh.bronze("raw_orders")),
+        cleaning.orders_failing(wh.bronze("raw_orders"), wh.current("silver", "orders_clean")),
         wh.current("silver", "customers_clean"),
         now,
     )

@@ -3,6 +3,7 @@
 Every table lives under ``root``.  Silver tables and dimensions are replaced
 by writing a new version; logs and change tables are appended per run id;
 bronze tables are appended per stream batch, or replaced by a full delivery.
+``sources`` notes which bronze loads a silver version was built from.
 Stream progress lives under ``_streams``.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from orderline.sources.bronze import read_bronze, run_bronze_load, single_file_glob
 from orderline.sources.schemas import INPUT_TABLES
-from orderline.sources.sinks import append_rows, committed_versions, read_current, read_log, replace_table
+from orderline.sources.sinks import append_rows, committed_runs, committed_versions, read_current, read_log, replace_table
 from orderline.sources.tables import table_path
 
 
@@ -48,6 +49,20 @@ class Warehouse:
             return self.current("bronze", name, INPUT_TABLES[name])
         return read_bronze(self.spark, f"{self.root}/bronze", name, INPUT_TABLES)
 
+    def bronze_loads(self, name: str) -> list[str]:
+        return committed_runs(self.spark, self.path("bronze", name))
+
+    def note_sources(self, table: str, loads: list[str]) -> None:
+        """Remember that the newest version of a silver table holds these bronze loads."""
+        append_rows(self.spark.createDataFrame([(load,) for load in loads], "load string"), self.path("sources", table), f"v{self.version('silver', table)}")
+
+    def bronze_since(self, name: str, table: str, version: int) -> DataFrame | None:
+        """The bronze rows that a version of a silver table has not seen; None where that is not known."""
+        if committed_versions(self.spark, self.path("bronze", name)) or f"v{version}" not in committed_runs(self.spark, self.path("sources", table)):
+            return None
+        seen = self.spark.read.schema("load string").parquet(f"{self.path('sources', table)}/run=v{version}")
+        return read_log(self.spark, self.path("bronze", name), INPUT_TABLES[name], without=[r.load for r in seen.collect()])  # one row per load
+
     # replaced tables (silver, dimensions)
     def replace(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         replace_table(df, self.path(layer, name))

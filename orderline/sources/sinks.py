@@ -13,6 +13,7 @@ Parquet has no transactions, so tables are folders of versions:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from pyspark.sql import types as T
 from orderline.functions.expressions import wall_clock
 
 _COMMITTED = "_SUCCESS"
-_PACKED = "zstd"  # smaller files than Spark's default compression
+# smaller files than with Spark's defaults: the second page format stores numbers by their differences
+_PACKED = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -56,7 +58,7 @@ def replace_table(df: DataFrame, table_dir: str) -> int:
     spark = df.sparkSession
     existing = [int(n[2:]) for n in _children(spark, table_dir) if n.startswith("v=") and n[2:].isdigit()]
     version = max(existing, default=0) + 1
-    df.write.mode("error").parquet(f"{table_dir}/v={version}", compression=_PACKED)
+    df.write.mode("error").options(**_PACKED).parquet(f"{table_dir}/v={version}")
     return version
 
 
@@ -82,7 +84,7 @@ def append_rows(df: DataFrame, log_dir: str, run_id: str, now: dt.datetime | Non
     """
     if stamp is not None and now is not None:
         df = df.withColumn(stamp, F.coalesce(F.col(stamp), wall_clock(now)))
-    df.write.mode("overwrite").parquet(f"{log_dir}/run={run_id}", compression=_PACKED)
+    df.write.mode("overwrite").options(**_PACKED).parquet(f"{log_dir}/run={run_id}")
 
 
 def committed_runs(spark: SparkSession, log_dir: str) -> list[str]:
@@ -96,9 +98,10 @@ def last_run(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(f"{log_dir}/run={runs[-1]}") if runs else spark.createDataFrame([], schema)
 
 
-def read_log(spark: SparkSession, log_dir: str, schema: T.StructType, without: str | None = None) -> DataFrame:
-    """Every committed run of a log but ``without``; an absent log reads as empty."""
-    runs = [run for run in committed_runs(spark, log_dir) if run != without]
+def read_log(spark: SparkSession, log_dir: str, schema: T.StructType, without: str | Iterable[str] = ()) -> DataFrame:
+    """Every committed run of a log but the one or those named by ``without``; an absent log reads as empty."""
+    left_out = {without} if isinstance(without, str) else set(without)
+    runs = [run for run in committed_runs(spark, log_dir) if run not in left_out]
     if not runs:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{log_dir}/run={run}" for run in runs])

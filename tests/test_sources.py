@@ -42,3 +42,11 @@ def test_replaced_and_appended_tables_are_packed(spark):
     append_rows(spark.range(9), f"{folder}/log", "first")
     for table in ("replaced/v=1", "log/run=first"):
         assert any(name.endswith(".zstd.parquet") for name in os.listdir(f"{folder}/{table}"))
+
+
+def test_numbers_are_stored_by_their_differences(spark):
+    folder = scratch()
+    replace_table(spark.range(100_000).coalesce(1), f"{folder}/replaced")
+    part = next(n for n in os.listdir(f"{folder}/replaced/v=1") if n.endswith(".parquet"))
+    assert os.path.getsize(f"{folder}/replaced/v=1/{part}") < 20_000  # 8 bytes each else, before compression
+    assert spark.read.parquet(f"{folder}/replaced/v=1").agg({"id": "sum"}).first()[0] == 4_999_950_000
